@@ -33,7 +33,7 @@ def spark(scratch_dir: str) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch_dir, "warehouse"))
-        .config("wagewise.output.dir", os.path.join(scratch_dir, "output"))
+        .config("spark.wagewise.output.dir", os.path.join(scratch_dir, "output"))
         .config("spark.checkpoint.dir", os.path.join(scratch_dir, "checkpoints"))
         .getOrCreate()
     )

@@ -92,21 +92,19 @@ def pearson_from_sums(n, sxy, sxx, syy):
 def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every unordered column pair over rows where both are non-NULL.
 
-    One pass: a single global aggregation of regression co-moments per pair.
+    Pairs are expanded inside the scan stage and aggregated per pair, so the
+    shuffle carries one partial co-moment row per pair and task.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}"), F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy{i}"),
-                 F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx{i}"), F.regr_syy(F.col(b), F.col(a)).alias(f"syy{i}")]
-    sums = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                              F.col(f"n{i}").cast("long").alias("n"),
-                              pearson_from_sums(F.col(f"n{i}"), F.col(f"sxy{i}"), F.col(f"sxx{i}"),
-                                                F.col(f"syy{i}")).alias("pearson"))
-                     for i, (a, b) in enumerate(pairs)])
-    return sums.select(F.explode(rows).alias("r")).select("r.*")
+    pair = ["column_a", "column_b"]
+    sums = pair_long(df, columns, "double").groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxy("b", "a").alias("sxy"),
+        F.regr_sxx("b", "a").alias("sxx"), F.regr_syy("b", "a").alias("syy"))
+    every_pair = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    all_pairs = df.sparkSession.createDataFrame(every_pair, "column_a string, column_b string")
+    out = all_pairs.join(sums, on=pair, how="left")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    return out.select(*pair, n.cast("long").alias("n"),
+                      pearson_from_sums(n, F.col("sxy"), F.col("sxx"), F.col("syy")).alias("pearson"))
 
 
 def pair_long(df: DataFrame, columns: Sequence[str], cast: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Jobs never pick a machine-local folder. Lineage cuts and streaming
 checkpoints go under the cluster's ``spark.checkpoint.dir``; tables, CSV
-exports and stores go under ``wagewise.output.dir`` when set, else under the
+exports and stores go under ``spark.wagewise.output.dir`` when set, else under the
 SQL warehouse. Each run writes into a fresh sub-folder of those roots.
 """
 
@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "wagewise.output.dir"
+OUTPUT_DIR_CONF = "spark.wagewise.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
