@@ -11,6 +11,7 @@ from wagewise.functions.numbers import (
     NUMBER_PATTERN,
     benchmark_diff,
     benchmark_ratio,
+    cast_decimal,
     fails_number_rule,
     is_number_text,
     money_text,
@@ -37,6 +38,7 @@ __all__ = [
     "benchmark_diff",
     "benchmark_ratio",
     "blank_to_null",
+    "cast_decimal",
     "characters",
     "clean_text",
     "fails_number_rule",

@@ -35,6 +35,11 @@ def fails_number_rule(col: Column) -> Column:
     return (trimmed != F.lit("")) & ~is_number_text(trimmed)
 
 
+def cast_decimal(col: Column, precision: int = 38, scale: int = 10) -> Column:
+    """Strict cast to an exact decimal with explicit precision and scale."""
+    return col.cast(f"decimal({precision},{scale})")
+
+
 def round_half_up(col: Column, scale: int = 2) -> Column:
     """Round exactly to ``scale`` decimals, halves away from zero, as a double."""
     return F.round(col.cast(EXACT_DECIMAL), scale).cast("double")

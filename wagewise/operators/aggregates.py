@@ -76,6 +76,44 @@ def weighted_mean(df: DataFrame, keys: Sequence[str], value: str, weight: str =
                           .alias(name or f"weighted_{value}"))
 
 
+def representative_label(col: str) -> Column:
+    """The smallest text of a group (binary order) stands for the group."""
+    return F.min(col)
+
+
+def attach_smallest_label(aggregated: DataFrame, rows: DataFrame, keys: Sequence[str], label: str,
+                          name: str) -> DataFrame:
+    """Add the smallest ``label`` text per key to an aggregate computed from ``rows``.
+
+    A text ``min`` inside a large aggregation forces sort-based aggregation of
+    every input row. Here the labels are first reduced to distinct
+    (key, label) pairs by a hash aggregation, whose size is bounded by the
+    label variants per key; only those are sorted, and the result joins back
+    null-safely on the key (a key without any label gets NULL).
+    """
+    distinct_pairs = rows.select(*keys, label).where(F.col(label).isNotNull()).distinct()
+    # The repartition keeps the hash distinct from being folded into the min
+    # (a min ignores repeats); the min then runs on distinct pairs only, and
+    # its grouping reuses this partitioning instead of shuffling again.
+    labels = distinct_pairs.repartition(*keys).groupBy(*keys).agg(F.min(label).alias(name))
+    labels = labels.select(*[F.col(k).alias(f"_label_{k}") for k in keys], name)
+    cond = None
+    for k in keys:
+        term = aggregated[k].eqNullSafe(labels[f"_label_{k}"])
+        cond = term if cond is None else cond & term
+    joined = aggregated.join(labels, cond, "left")
+    return joined.drop(*[f"_label_{k}" for k in keys])
+
+
+def ordered_concat(order: Column, value: Column, separator: str = ", ") -> Column:
+    """Aggregate joining the values in ``order`` with ``separator``; NULL values are skipped.
+
+    For small groups only (the collected list is held per group).
+    """
+    ordered = F.array_sort(F.collect_list(F.when(value.isNotNull(), F.struct(order.alias("o"), value.alias("v")))))
+    return F.array_join(F.transform(ordered, lambda s: s["v"]), separator)
+
+
 def group_totals(df: DataFrame, keys: Sequence[str], measure: str, prefix: str | None = None) -> DataFrame:
     """Sum and mean of a measure per key; an all-NULL group sums to NULL."""
     p = prefix or measure

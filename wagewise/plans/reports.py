@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wagewise.functions.codes import major_group, parent_code
 from wagewise.functions.numbers import money_text, parse_number
-from wagewise.operators.aggregates import mean_by_key
+from wagewise.operators.aggregates import mean_by_key, ordered_concat
 from wagewise.operators.cleaning import EmptyInputError, require_rows, resolve_column
 from wagewise.operators.ranking import measure_order, rank_small, top_k
 from wagewise.plans.layers import curated_wages, raw_skills
@@ -89,14 +89,13 @@ def wage_headlines(by_group: DataFrame, top_codes: DataFrame, n_codes: int = 5)
                                       "avg_annual_mean_wage", "rank"))
     first_group = (F.col("kind") == "group") & (F.col("rank") == 1)
     first_code = (F.col("kind") == "code") & (F.col("rank") == 1)
-    leading = F.array_sort(F.collect_list(F.when((F.col("kind") == "code") & (F.col("rank") <= n_codes),
-                                                 F.struct("rank", "code"))))
     return tagged.agg(
         F.max(F.when(first_group, F.col("code"))).alias("top_group"),
         money_text(F.max(F.when(first_group, F.col("avg_annual_mean_wage")))).alias("top_group_wage"),
         F.max(F.when(first_code, F.col("code"))).alias("top_code"),
         money_text(F.max(F.when(first_code, F.col("avg_annual_mean_wage")))).alias("top_code_wage"),
-        F.array_join(F.transform(leading, lambda s: s["code"]), ", ").alias("top_codes"),
+        ordered_concat(F.col("rank"), F.when((F.col("kind") == "code") & (F.col("rank") <= n_codes),
+                                             F.col("code"))).alias("top_codes"),
     )
 
 

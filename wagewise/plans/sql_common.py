@@ -64,3 +64,37 @@ def with_layers(body: str) -> str:
     return (f"WITH curated AS ({CURATED_WAGES_SQL}),\n"
             f"raw_skills AS ({RAW_SKILLS_SQL}),\n"
             f"children AS ({CHILDREN_SQL})\n{body}")
+
+
+def _lower_strings_sql(table: str, columns: list[tuple[str, str]], clean: bool) -> str:
+    out = []
+    for name, kind in columns:
+        if kind == "string":
+            out.append(f"{clean_text_sql(f'lower({name})') if clean else f'lower({name})'} AS {name}")
+        else:
+            out.append(name)
+    return "SELECT " + ", ".join(out) + f" FROM {table}"
+
+
+# Landed column names and types, in table order.
+WAGE_TABLE_COLUMNS = [("source_file", "string"), ("sheet_row", "int"), ("loaded_at", "timestamp")] + [
+    (c, "string") for c in (
+        "area", "area_title", "area_type", "prim_state", "naics", "naics_title", "i_group", "own_code",
+        "occ_code", "occ_title", "o_group", "tot_emp", "emp_prse", "jobs_1000", "loc_quotient", "pct_total",
+        "pct_rpt", "h_mean", "a_mean", "mean_prse", "h_pct10", "h_pct25", "h_median", "h_pct75", "h_pct90",
+        "a_pct10", "a_pct25", "a_median", "a_pct75", "a_pct90", "annual", "hourly")]
+SKILL_TABLE_COLUMNS = [
+    ("onet_soc_code", "string"), ("title", "string"), ("element_id", "string"), ("element_name", "string"),
+    ("scale_id", "string"), ("data_value", "double"), ("n", "int"), ("standard_error", "double"),
+    ("lower_ci_bound", "double"), ("upper_ci_bound", "double"), ("recommend_suppress", "string"),
+    ("not_relevant", "string"), ("rating_date", "string"), ("domain_source", "string"),
+    ("source_file", "string"), ("loaded_at", "timestamp")]
+
+# Raw layers: every text value lower-cased. Curated skills: also trimmed, blanks NULL.
+RAW_WAGE_LAYER_SQL = _lower_strings_sql("wage_estimates", WAGE_TABLE_COLUMNS, clean=False)
+RAW_SKILL_LAYER_SQL = _lower_strings_sql("skill_ratings", SKILL_TABLE_COLUMNS, clean=False)
+CURATED_SKILLS_SQL = _lower_strings_sql("skill_ratings", SKILL_TABLE_COLUMNS, clean=True)
+RENAMED_SKILLS_SQL = RAW_SKILL_LAYER_SQL.replace(
+    "lower(onet_soc_code) AS onet_soc_code", "lower(onet_soc_code) AS soc_code").replace(
+    "lower(title) AS title", "lower(title) AS occupation_title").replace(
+    "lower(element_name) AS element_name", "lower(element_name) AS skill_name")

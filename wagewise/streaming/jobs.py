@@ -55,7 +55,7 @@ def stream_state_vs_weighted(spark: SparkSession, source: str, schema: StructTyp
                              checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain per-state partial sums as wage files land; returns the comparison over all of them."""
     stream = landing_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    partials = state_partials(curate_wage_frame(raw_layer(stream)))
+    partials = state_partials(curate_wage_frame(raw_layer(stream)), label_in_aggregate=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, output_path, batch_id)
