@@ -46,18 +46,43 @@ def normalized(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
+def _sort_key(row, digits: int):
+    return tuple("" if v is None else (f"{v:.{digits}f}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
 def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6, ordered: bool = False) -> None:
-    """Same columns and the same multiset of rows (or the same sequence when ``ordered``)."""
+    """Same columns and the same multiset of rows (or the same sequence when ``ordered``).
+
+    Floats match within a relative 1e-9 (absolute 1e-6), so results that only
+    differ in summation order compare equal.
+    """
     cols, expected = duckdb_rows(data_dir, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = [tuple(r) for r in spark_df.collect()]
-    if ordered:
-        assert [tuple(_norm(v, digits) for v in r) for r in got] == \
-            [tuple(_norm(v, digits) for v in r) for r in expected]
-        return
-    g, e = normalized(got, digits), normalized(expected, digits)
-    if g != e:
-        missing = list((e - g).elements())[:5]
-        extra = list((g - e).elements())[:5]
-        raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; "
-                             f"missing {missing}; unexpected {extra}")
+    got = [tuple(_norm(v, 12) for v in r) for r in spark_df.collect()]
+    exp = [tuple(_norm(v, 12) for v in r) for r in expected]
+    assert len(got) == len(exp), f"{len(got)} rows vs {len(exp)} expected"
+    if not ordered:
+        got = sorted(got, key=lambda r: _sort_key(r, 2))
+        exp = sorted(exp, key=lambda r: _sort_key(r, 2))
+    for g, e in zip(got, exp):
+        if not all(_close(a, b) for a, b in zip(g, e)):
+            raise AssertionError(f"row differs: got {g}, expected {e}")
+
+
+def assert_frames_close(actual, expected) -> None:
+    """Two DataFrames hold the same rows, floats within a relative 1e-9 (absolute 1e-6)."""
+    cols = actual.columns
+    got = sorted(([_norm(v, 12) for v in r] for r in actual.select(*cols).collect()), key=lambda r: _sort_key(r, 2))
+    exp = sorted(([_norm(v, 12) for v in r] for r in expected.select(*cols).collect()), key=lambda r: _sort_key(r, 2))
+    assert len(got) == len(exp), f"{len(got)} rows vs {len(exp)} expected"
+    for g, e in zip(got, exp):
+        if not all(_close(a, b) for a, b in zip(g, e)):
+            raise AssertionError(f"row differs: got {g}, expected {e}")

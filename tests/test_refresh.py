@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from tests.oracle import assert_frames_close
 from wagewise.plans import refresh, views
 from wagewise.plans.layers import curated_wages, raw_skills
 
@@ -35,7 +36,7 @@ def test_refresh_builds_tables_views_and_is_rerunnable(spark, sf_small):
 def test_published_view_equals_dataframe_job(spark, sf_small, name, job):
     refresh.run_publish_views(spark, sf_small)
     expected = job(curated_wages(spark, sf_small), raw_skills(spark, sf_small))
-    assert _rows(spark.table(f"curated.{name}")) == _rows(expected)
+    assert_frames_close(spark.table(f"curated.{name}"), expected)
 
 
 def test_view_is_persistent(spark, sf_small):

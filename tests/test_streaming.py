@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_frames_close
 from wagewise.plans import revisions, views
 from wagewise.plans.ingest import wage_archive_rows
 from wagewise.plans.layers import curate_skill_frame, curated_wages, raw_layer
@@ -48,7 +49,7 @@ def test_wage_landing_late_files_and_restart(spark, sf_small, tmp_path):
     _land(landed, landing, late_first[half:], groups=3, prefix="late")
     result = jobs.stream_wage_landing(spark, f"{landing}/*", landed.schema, store, cp, max_files_per_trigger=2)
     expected = revisions.latest_versions(revisions.clean_wage_rows(landed))
-    assert _rows(result) == _rows(expected)
+    assert_frames_close(result, expected)
 
 
 def test_state_vs_weighted_stream_equals_batch(spark, sf_small, tmp_path):
@@ -59,7 +60,7 @@ def test_state_vs_weighted_stream_equals_batch(spark, sf_small, tmp_path):
     jobs.stream_state_vs_weighted(spark, f"{landing}/*", landed.schema, out, cp, max_files_per_trigger=2)
     _land(landed, landing, names[5:], groups=3, prefix="more")
     result = jobs.stream_state_vs_weighted(spark, f"{landing}/*", landed.schema, out, cp, max_files_per_trigger=7)
-    assert _rows(result) == _rows(views.state_vs_weighted(curated_wages(spark, sf_small)))
+    assert_frames_close(result, views.state_vs_weighted(curated_wages(spark, sf_small)))
 
 
 def test_skill_landing_exactly_once(spark, sf_small, tmp_path):
@@ -85,4 +86,4 @@ def test_archive_stream_decodes_each_file_once(spark, sf_mid, tmp_path):
     stream = landing_stream(spark, f"{landing}/*", landed.schema, max_files_per_trigger=1)
     result = jobs.stream_landed_archives(spark, stream, out, cp)
     expected = wage_archive_rows(landed.where(F.lower("path").endswith(".zip")))
-    assert _rows(result) == _rows(expected)
+    assert_frames_close(result, expected)

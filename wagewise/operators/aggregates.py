@@ -81,28 +81,40 @@ def representative_label(col: str) -> Column:
     return F.min(col)
 
 
-def attach_smallest_label(aggregated: DataFrame, rows: DataFrame, keys: Sequence[str], label: str,
-                          name: str) -> DataFrame:
-    """Add the smallest ``label`` text per key to an aggregate computed from ``rows``.
-
-    A text ``min`` inside a large aggregation forces sort-based aggregation of
-    every input row. Here the labels are first reduced to distinct
-    (key, label) pairs by a hash aggregation, whose size is bounded by the
-    label variants per key; only those are sorted, and the result joins back
-    null-safely on the key (a key without any label gets NULL).
+def labelled_aggregate(rows: DataFrame, keys: Sequence[str], label: str, name: str,
+                       sums: Mapping[str, Column] | None = None, counts: Mapping[str, Column] | None = None,
+                       means: Mapping[str, Column] | None = None) -> DataFrame:
+    """Group by ``keys``: the smallest ``label`` text plus sums, counts and means, in one scan.
+
+    A text ``min`` in a large aggregation forces sort-based aggregation of
+    every row. Instead the rows are first hash-aggregated at (keys, label)
+    grain -- the label is a grouping key there, the buffers are sums and
+    counts -- and that result, bounded by the label variants per key, is
+    re-aggregated to the key grain, where the smallest label is taken.
+    Means are carried as sum and count; an empty mean is NULL.
     """
-    distinct_pairs = rows.select(*keys, label).where(F.col(label).isNotNull()).distinct()
-    # The repartition keeps the hash distinct from being folded into the min
-    # (a min ignores repeats); the min then runs on distinct pairs only, and
-    # its grouping reuses this partitioning instead of shuffling again.
-    labels = distinct_pairs.repartition(*keys).groupBy(*keys).agg(F.min(label).alias(name))
-    labels = labels.select(*[F.col(k).alias(f"_label_{k}") for k in keys], name)
-    cond = None
-    for k in keys:
-        term = aggregated[k].eqNullSafe(labels[f"_label_{k}"])
-        cond = term if cond is None else cond & term
-    joined = aggregated.join(labels, cond, "left")
-    return joined.drop(*[f"_label_{k}" for k in keys])
+    sums, counts, means = dict(sums or {}), dict(counts or {}), dict(means or {})
+    first = [F.sum(e).alias(f"_s_{n}") for n, e in sums.items()]
+    first += [F.count(e).alias(f"_c_{n}") for n, e in counts.items()]
+    for n, e in means.items():
+        first += [F.sum(e).alias(f"_ms_{n}"), F.count(e).alias(f"_mc_{n}")]
+    fine = rows.groupBy(*keys, label).agg(*first)
+    second = [F.min(label).alias(name)]
+    second += [F.sum(f"_s_{n}").alias(n) for n in sums]
+    second += [F.sum(f"_c_{n}").alias(n) for n in counts]
+    second += [F.try_divide(F.sum(f"_ms_{n}"), F.sum(f"_mc_{n}")).alias(n) for n in means]
+    return fine.groupBy(*keys).agg(*second)
+
+
+def weighted_partial_parts(value_columns: Sequence[str], weight: str = "tot_emp") -> tuple[dict, dict]:
+    """The sums and counts behind :func:`weighted_partials`, for :func:`labelled_aggregate`."""
+    w = exact(F.col(weight))
+    sums = {"w_sum": w}
+    for v in value_columns:
+        both = F.col(v).isNotNull() & F.col(weight).isNotNull()
+        sums[f"{v}_wsum"] = exact(F.col(v)) * w
+        sums[f"{v}_wden"] = F.when(both, w)
+    return sums, {"w_count": F.col(weight)}
 
 
 def ordered_concat(order: Column, value: Column, separator: str = ", ") -> Column:
@@ -120,11 +132,20 @@ def group_totals(df: DataFrame, keys: Sequence[str], measure: str, prefix: str |
     return df.groupBy(*keys).agg(F.sum(measure).alias(f"{p}_sum"), F.avg(measure).alias(f"{p}_avg"))
 
 
+def exact_mean(col: Column) -> Column:
+    """Mean taken on exact decimals, returned as double.
+
+    Equal inputs give exactly equal means whatever their count, so ranks can
+    break ties by key instead of by rounding noise.
+    """
+    return F.avg(exact(col)).cast("double")
+
+
 def mean_by_key(df: DataFrame, key: Column | str, value: str, name: str = "avg_value") -> DataFrame:
     """Mean per stored or derived key; NULL keys drop, groups with a NULL mean stay."""
     k = F.col(key) if isinstance(key, str) else key
     keyed = df.select(k.alias("_key"), F.col(value).alias("_value")).where(F.col("_key").isNotNull())
-    return keyed.groupBy("_key").agg(F.avg("_value").alias(name))
+    return keyed.groupBy("_key").agg(exact_mean(F.col("_value")).alias(name))
 
 
 def collapse_fanout(df: DataFrame, keys: Sequence[str], constant_columns: Sequence[str]) -> DataFrame:

@@ -92,19 +92,52 @@ def pearson_from_sums(n, sxy, sxx, syy):
 def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every unordered column pair over rows where both are non-NULL.
 
-    Pairs are expanded inside the scan stage and aggregated per pair, so the
-    shuffle carries one partial co-moment row per pair and task.
+    Rows are grouped by their pattern of NULL columns; per pattern one pass
+    sums the mean-centred values and their pairwise products. A pair then
+    adds up the patterns in which both columns are present, which gives the
+    exact pairwise-complete sums without expanding rows into pairs. The
+    column means (one number per column) only centre the values for
+    numerical stability.
     """
-    pair = ["column_a", "column_b"]
-    sums = pair_long(df, columns, "double").groupBy(*pair).agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxy("b", "a").alias("sxy"),
-        F.regr_sxx("b", "a").alias("sxx"), F.regr_syy("b", "a").alias("syy"))
-    every_pair = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    cols = list(columns)
+    means = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    centred = [(F.col(c).cast("double") - F.lit(means[i] if means[i] is not None else 0.0)) for i, c in enumerate(cols)]
+    mask = sum((F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
+               F.lit(0))
+    prepared = df.select(mask.alias("_mask"), *[x.alias(f"c{i}") for i, x in enumerate(centred)])
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(f"c{i}").alias(f"s{i}") for i in range(len(cols))]
+    aggs += [F.sum(F.col(f"c{i}") * F.col(f"c{j}")).alias(f"q{i}_{j}")
+             for i in range(len(cols)) for j in range(i, len(cols))]
+    per_pattern = prepared.groupBy("_mask").agg(*aggs)
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    rows = F.array(*[F.struct(
+        F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"),
+        F.when(((F.col("_mask").bitwiseAND(1 << i)) != 0) & ((F.col("_mask").bitwiseAND(1 << j)) != 0),
+               F.lit(True)).otherwise(F.lit(False)).alias("both"),
+        F.col("n").alias("n"), F.col(f"s{i}").alias("sx"), F.col(f"s{j}").alias("sy"),
+        F.col(f"q{i}_{i}").alias("qxx"), F.col(f"q{j}_{j}").alias("qyy"), F.col(f"q{i}_{j}").alias("qxy"))
+        for i, j in pairs])
+    long = per_pattern.select(F.explode(rows).alias("p")).select("p.*").where("both")
+    sums = long.groupBy("column_a", "column_b").agg(
+        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
+        F.sum("qxx").alias("qxx"), F.sum("qyy").alias("qyy"), F.sum("qxy").alias("qxy"))
+    n = F.col("n").cast("double")
+    sxy = F.col("qxy") - F.col("sx") * F.col("sy") / n
+    # A variance that is rounding noise relative to its sum of squares counts as zero.
+    raw_xx = F.col("qxx") - F.col("sx") * F.col("sx") / n
+    raw_yy = F.col("qyy") - F.col("sy") * F.col("sy") / n
+    sxx = F.when(raw_xx > F.lit(1e-12) * F.col("qxx"), raw_xx).otherwise(F.lit(0.0))
+    syy = F.when(raw_yy > F.lit(1e-12) * F.col("qyy"), raw_yy).otherwise(F.lit(0.0))
+    finished = sums.select("column_a", "column_b", F.col("n"), sxy.alias("sxy"), sxx.alias("sxx"), syy.alias("syy"))
+    every_pair = [(cols[i], cols[j]) for i, j in pairs]
     all_pairs = df.sparkSession.createDataFrame(every_pair, "column_a string, column_b string")
-    out = all_pairs.join(sums, on=pair, how="left")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    return out.select(*pair, n.cast("long").alias("n"),
-                      pearson_from_sums(n, F.col("sxy"), F.col("sxx"), F.col("syy")).alias("pearson"))
+    out = all_pairs.join(finished, on=["column_a", "column_b"], how="left")
+    count = F.coalesce(F.col("n"), F.lit(0))
+    pearson = pearson_from_sums(count, F.col("sxy"), F.col("sxx"), F.col("syy"))
+    return out.select("column_a", "column_b", count.cast("long").alias("n"),
+                      F.when(pearson.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
+                      .alias("pearson"))
 
 
 def pair_long(df: DataFrame, columns: Sequence[str], cast: str | None = None) -> DataFrame:

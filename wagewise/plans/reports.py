@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wagewise.functions.codes import major_group, parent_code
 from wagewise.functions.numbers import money_text, parse_number
-from wagewise.operators.aggregates import mean_by_key, ordered_concat
+from wagewise.operators.aggregates import exact_mean, mean_by_key, ordered_concat
 from wagewise.operators.cleaning import EmptyInputError, require_rows, resolve_column
 from wagewise.operators.ranking import measure_order, rank_small, top_k
 from wagewise.plans.layers import curated_wages, raw_skills
@@ -70,7 +70,7 @@ def top_codes_by_wage(linked: DataFrame, k: int = 10) -> DataFrame:
     code = _code_column(linked)
     wage = _wage_column(linked)
     means = (linked.groupBy(F.col(code).alias(code))
-             .agg(F.avg(_wage_values(linked, wage)).alias("avg_annual_mean_wage")))
+             .agg(exact_mean(_wage_values(linked, wage)).alias("avg_annual_mean_wage")))
     return top_k(means, k, measure_order("avg_annual_mean_wage", [code]))
 
 
@@ -103,7 +103,7 @@ def top_skills_by_parent_wage(linked: DataFrame, k: int = 10) -> DataFrame:
     """Skills ranked by the mean parent wage of the rows that carry them."""
     per_skill = linked.groupBy("skill_id").agg(
         F.count(F.lit(1)).alias("skill_rows"),
-        F.avg(_wage_values(linked, _wage_column(linked))).alias("avg_annual_mean_wage"),
+        exact_mean(_wage_values(linked, _wage_column(linked))).alias("avg_annual_mean_wage"),
     )
     return top_k(per_skill, k, measure_order("avg_annual_mean_wage", ["skill_id"]))
 
@@ -113,7 +113,7 @@ def state_ratio_ranking(comparison: DataFrame) -> DataFrame:
     per_state = comparison.groupBy("prim_state").agg(
         F.count(F.lit(1)).alias("occupations"),
         F.count("ratio_annual_mean_wage").alias("rated"),
-        F.avg("ratio_annual_mean_wage").alias("avg_ratio"),
+        exact_mean(F.col("ratio_annual_mean_wage")).alias("avg_ratio"),
     )
     return rank_small(per_state, measure_order("avg_ratio", ["prim_state"]))
 
@@ -245,29 +245,29 @@ _LINKED = SKILLS_WITH_PARENT_WAGES_SQL.rsplit("ORDER BY", 1)[0]
 AVG_WAGE_BY_MAJOR_GROUP_SQL = f"""
 WITH linked AS ({_LINKED}),
 g AS (SELECT regexp_extract(onet_soc_code, '^([0-9]{{2}})-', 1) AS soc_major_group, a_mean FROM linked)
-SELECT soc_major_group, avg(a_mean) AS avg_annual_mean_wage,
-       CAST(row_number() OVER (ORDER BY avg(a_mean) DESC NULLS LAST, soc_major_group) AS INTEGER) AS rank
+SELECT soc_major_group, avg(CAST(a_mean AS DECIMAL(38,10))) AS avg_annual_mean_wage,
+       CAST(row_number() OVER (ORDER BY avg(CAST(a_mean AS DECIMAL(38,10))) DESC NULLS LAST, soc_major_group) AS INTEGER) AS rank
 FROM g WHERE soc_major_group <> '' GROUP BY soc_major_group"""
 
 TOP_CODES_BY_WAGE_SQL = f"""
 WITH linked AS ({_LINKED})
-SELECT onet_soc_code, avg(a_mean) AS avg_annual_mean_wage,
-       CAST(row_number() OVER (ORDER BY avg(a_mean) DESC NULLS LAST, onet_soc_code) AS INTEGER) AS rank
+SELECT onet_soc_code, avg(CAST(a_mean AS DECIMAL(38,10))) AS avg_annual_mean_wage,
+       CAST(row_number() OVER (ORDER BY avg(CAST(a_mean AS DECIMAL(38,10))) DESC NULLS LAST, onet_soc_code) AS INTEGER) AS rank
 FROM linked GROUP BY onet_soc_code
 ORDER BY rank LIMIT 10"""
 
 TOP_SKILLS_BY_PARENT_WAGE_SQL = f"""
 WITH linked AS ({_LINKED})
-SELECT skill_id, count(*) AS skill_rows, avg(a_mean) AS avg_annual_mean_wage,
-       CAST(row_number() OVER (ORDER BY avg(a_mean) DESC NULLS LAST, skill_id) AS INTEGER) AS rank
+SELECT skill_id, count(*) AS skill_rows, avg(CAST(a_mean AS DECIMAL(38,10))) AS avg_annual_mean_wage,
+       CAST(row_number() OVER (ORDER BY avg(CAST(a_mean AS DECIMAL(38,10))) DESC NULLS LAST, skill_id) AS INTEGER) AS rank
 FROM linked GROUP BY skill_id
 ORDER BY rank LIMIT 10"""
 
 STATE_RATIO_RANKING_SQL = f"""
 WITH cmp AS ({STATE_VS_WEIGHTED_SQL.rsplit("ORDER BY", 1)[0]})
 SELECT prim_state, count(*) AS occupations, count(ratio_annual_mean_wage) AS rated,
-       avg(ratio_annual_mean_wage) AS avg_ratio,
-       CAST(row_number() OVER (ORDER BY avg(ratio_annual_mean_wage) DESC NULLS LAST, prim_state) AS INTEGER) AS rank
+       avg(CAST(ratio_annual_mean_wage AS DECIMAL(38,10))) AS avg_ratio,
+       CAST(row_number() OVER (ORDER BY avg(CAST(ratio_annual_mean_wage AS DECIMAL(38,10))) DESC NULLS LAST, prim_state) AS INTEGER) AS rank
 FROM cmp GROUP BY prim_state"""
 
 SKILL_IMPORTANCE_BY_MAJOR_GROUP_SQL = with_layers("""

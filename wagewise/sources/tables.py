@@ -12,9 +12,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small table stored as one large row group is read by one task, and all
+    per-row work before the first shuffle then runs on one core. Only in that
+    case are rows redistributed round-robin; a large input already has many
+    more splits than cores and is left as it is (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a landed Parquet table; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small_input(df) if spread else df
 
 
 def read_wages(spark: SparkSession, data_dir: str) -> DataFrame:
