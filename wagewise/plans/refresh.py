@@ -112,12 +112,13 @@ VIEW_MANIFEST_SCHEMA = StructType([
 ])
 
 
-def _write_layer_table(spark: SparkSession, df: DataFrame, qualified: str) -> DataFrame:
+def _write_layer_table(spark: SparkSession, df: DataFrame, qualified: str,
+                       partition_by: list[str] | None = None) -> DataFrame:
     """Replace one layer table whole and export it as a headed CSV folder; returns the written table."""
     namespace, _, table = qualified.partition(".")
     ensure_namespace(spark, namespace)
-    write_table(df, qualified, "replace")
-    written = spark.table(qualified)
+    write_table(df, qualified, "replace", partition_by)
+    written = spark.table(qualified).select(*df.columns)
     write_csv(written, new_run_folder(spark, f"exports/{namespace}/{table}"))
     return written
 
@@ -132,7 +133,8 @@ def build_raw_skill_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_wages_table(spark: SparkSession) -> DataFrame:
     """Curated wage table from the raw wage table in the catalog."""
-    return _write_layer_table(spark, curate_wage_frame(spark.table(RAW_WAGES)), CURATED_WAGES)
+    return _write_layer_table(spark, curate_wage_frame(spark.table(RAW_WAGES)), CURATED_WAGES,
+                              partition_by=["prim_state"])
 
 
 def curate_skills_table(spark: SparkSession) -> DataFrame:

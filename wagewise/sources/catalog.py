@@ -45,13 +45,21 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_check_identifier(namespace)} LOCATION '{where}'")
 
 
-def write_table(df: DataFrame, qualified_name: str, mode: str = "replace") -> None:
-    """Create and load a catalog table; 'replace' swaps the whole table, 'fail' refuses if it exists."""
+def write_table(df: DataFrame, qualified_name: str, mode: str = "replace",
+                partition_by: list[str] | None = None) -> None:
+    """Create and load a catalog table; 'replace' swaps the whole table, 'fail' refuses if it exists.
+
+    ``partition_by`` lays the table out in folders by those columns, so that
+    filters on them prune whole folders when the table is read.
+    """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {sorted(WRITE_MODES)}, not {mode!r}")
     if df.isEmpty():
         raise EmptyInputError(f"table {qualified_name} would be empty; nothing to load")
-    df.write.format("parquet").mode(WRITE_MODES[mode]).saveAsTable(qualified_name)
+    writer = df.write.format("parquet").mode(WRITE_MODES[mode])
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(qualified_name)
 
 
 def layer_table_name(name: str) -> str:
