@@ -45,7 +45,7 @@ def test_unicode_trim_matches_python_strip(spark):
     assert _one(spark, unicode_trim, values) == [v.strip() for v in values]
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=100, deadline=None)
 @given(st.lists(st.text(alphabet=st.characters(codec="utf-8", exclude_categories=("Cs",)), max_size=12),
                 min_size=1, max_size=15))
 def test_header_rule_same_in_python_and_spark(spark, headers):

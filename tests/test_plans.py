@@ -66,3 +66,8 @@ def test_flagship_window_is_partitioned(spark, sf_small):
     plan = _plan(views.run_state_vs_weighted(spark, sf_small))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("occ_code" in line for line in windows)
+
+
+def test_top_values_per_column_limit_before_the_shuffle(spark, sf_small):
+    plan = _plan(profiles.run_profile_frequencies(spark, sf_small))
+    assert "WindowGroupLimit" in plan

@@ -56,7 +56,7 @@ def normalize_header_name(name: str) -> str:
 def normalize_header(col: Column) -> Column:
     """Column form of the header rule; matches :func:`normalize_header_name`."""
     out = F.lower(col)
-    out = F.regexp_replace(out, r"(?U)[\s\-/]+", "_")
+    out = F.regexp_replace(out, r"(?U)[\s\x1c-\x1f\-/]+", "_")
     out = F.regexp_replace(out, r"[^a-z0-9_]", "")
     out = F.regexp_replace(out, r"_+", "_")
     return F.btrim(out, F.lit("_"))

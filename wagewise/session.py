@@ -57,12 +57,21 @@ def output_root(spark: SparkSession) -> str:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder; falls back to one under the output root when unset."""
-    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if configured:
         return configured
+    try:
+        context_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        context_dir = None
+    if context_dir:
+        return context_dir
     fallback = _join(output_root(spark), "checkpoints")
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
+    try:
+        spark.sparkContext.setCheckpointDir(fallback)
+    except Exception:
+        pass
+    return fallback
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
