@@ -15,6 +15,7 @@ CASES = [
     (data_checks.run_check_non_numeric, data_checks.CHECK_NON_NUMERIC_SQL),
     (revisions.run_revision_audit, revisions.REVISION_AUDIT_SQL),
     (revisions.run_upsert_wage_revisions, revisions.UPSERT_WAGE_REVISIONS_SQL),
+    (revisions.run_revision_wage_changes, revisions.REVISION_WAGE_CHANGES_SQL),
 ]
 
 

@@ -73,6 +73,32 @@ def revision_audit(cleaned: DataFrame) -> DataFrame:
     return per_key.where(F.col("files") >= 2)
 
 
+def revision_wage_changes(cleaned: DataFrame) -> DataFrame:
+    """For keys landed in two or more files: mean wages at the first and the latest landing.
+
+    First and latest follow the latest-version order (loaded_at, source_file,
+    sheet_row); both are taken in one aggregation per key, with map-side
+    combining, so a key repeated across many files costs one partial row per
+    map task. Changes are latest minus first; a NULL side gives NULL.
+    """
+    rows = cleaned.where(F.col("occ_code").isNotNull())
+    order = F.struct("loaded_at", "source_file", "sheet_row")
+    wages = F.struct("loaded_at", "a_mean", "h_mean")
+    per_key = rows.groupBy(*WAGE_KEY).agg(
+        F.count_distinct("source_file").alias("files"),
+        F.min_by(wages, order).alias("first"),
+        F.max_by(wages, order).alias("last"),
+    )
+    return per_key.where(F.col("files") >= 2).select(
+        *WAGE_KEY, F.col("files").cast("long").alias("files"),
+        F.col("first.loaded_at").alias("first_loaded_at"), F.col("last.loaded_at").alias("latest_loaded_at"),
+        F.col("first.a_mean").alias("first_a_mean"), F.col("last.a_mean").alias("latest_a_mean"),
+        (F.col("last.a_mean") - F.col("first.a_mean")).alias("a_mean_change"),
+        F.col("first.h_mean").alias("first_h_mean"), F.col("last.h_mean").alias("latest_h_mean"),
+        (F.col("last.h_mean") - F.col("first.h_mean")).alias("h_mean_change"),
+    )
+
+
 class RevisionStore:
     """The latest version of every wage key, kept in a folder by appending batches.
 
@@ -154,6 +180,11 @@ def run_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return revision_audit(clean_wage_rows(read_wages(spark, data_dir)))
 
 
+def run_revision_wage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean wages at the first and the latest landing of every revised wage key."""
+    return revision_wage_changes(clean_wage_rows(read_wages(spark, data_dir)))
+
+
 def run_upsert_wage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every landed wage file into a fresh revision store and return its latest-version table."""
     store = RevisionStore(spark, new_run_folder(spark, "revisions"))
@@ -193,6 +224,26 @@ GROUP BY k.area, k.naics, k.own_code, k.occ_code
 HAVING count(DISTINCT k.source_file) >= 2"""
 
 
-# Reference SQL (DuckDB): latest version per key and the revision audit.
+def _changes_sql() -> str:
+    cleaned_cte = _latest_sql().split("ranked AS")[0]
+    key = "area, naics, own_code, occ_code"
+    return f"""{cleaned_cte}
+ordered AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY loaded_at, source_file, sheet_row) AS up,
+                      row_number() OVER (PARTITION BY {key} ORDER BY loaded_at DESC, source_file DESC,
+                                         sheet_row DESC) AS down,
+                      count(DISTINCT source_file) OVER (PARTITION BY {key}) AS files
+            FROM cleaned WHERE occ_code IS NOT NULL)
+SELECT f.area, f.naics, f.own_code, f.occ_code, f.files, f.loaded_at AS first_loaded_at,
+       l.loaded_at AS latest_loaded_at, f.a_mean AS first_a_mean, l.a_mean AS latest_a_mean,
+       l.a_mean - f.a_mean AS a_mean_change, f.h_mean AS first_h_mean, l.h_mean AS latest_h_mean,
+       l.h_mean - f.h_mean AS h_mean_change
+FROM ordered f JOIN ordered l
+  ON f.area IS NOT DISTINCT FROM l.area AND f.naics IS NOT DISTINCT FROM l.naics
+ AND f.own_code IS NOT DISTINCT FROM l.own_code AND f.occ_code = l.occ_code
+WHERE f.up = 1 AND l.down = 1 AND f.files >= 2"""
+
+
+# Reference SQL (DuckDB): latest version per key, the revision audit and the wage changes.
 UPSERT_WAGE_REVISIONS_SQL = _latest_sql()
 REVISION_AUDIT_SQL = _audit_sql()
+REVISION_WAGE_CHANGES_SQL = _changes_sql()
