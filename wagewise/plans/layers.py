@@ -51,23 +51,3 @@ def curated_wages(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw skills (lower-cased, not trimmed), the skill input of the linked views."""
     return raw_layer(read_skills(spark, data_dir))
-
-
-def run_curate_wages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated wage table built from the landed wage rows of a data folder."""
-    return curated_wages(spark, data_dir)
-
-
-def run_curate_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated skill table built from the landed skill rows of a data folder."""
-    return curate_skill_frame(raw_skills(spark, data_dir))
-
-
-def run_build_raw_wage_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw wage layer: landed wage rows lower-cased."""
-    return raw_layer(read_wages(spark, data_dir))
-
-
-def run_build_raw_skill_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw skill layer: landed skill rows lower-cased."""
-    return raw_layer(read_skills(spark, data_dir))
