@@ -47,8 +47,11 @@ def read_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed archives and workbooks as (path, modification_time, length, content)."""
-    return read_table(spark, data_dir, LANDED_FILES_TABLE)
+    """Landed archives and workbooks as (path, modification_time, length, content).
+
+    Not spread here: the decoders distribute whole files by path themselves.
+    """
+    return read_table(spark, data_dir, LANDED_FILES_TABLE, spread=False)
 
 
 def table_scan(spark: SparkSession, qualified_name: str) -> DataFrame:
