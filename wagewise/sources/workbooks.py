@@ -4,7 +4,7 @@ A workbook cannot be split, so parallelism is per landed file: files are
 spread over tasks by a hash of their path, and each task decodes its files
 with ``zipfile`` and a streaming XML parse inside ``mapInPandas``, yielding
 rows in Arrow batches. Nothing but file bytes and decoded rows moves between
-the JVM and the Python workers, and no file passes through the driver.
+the JVM and the Python workers, and no file passes through the Spark driver.
 
 Decoding rules (first tab in workbook order, row 1 as header):
 
