@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from wagewise.plans import views
+from wagewise.plans import area_gaps, views
 
 CASES = [
     (views.run_state_vs_weighted, views.STATE_VS_WEIGHTED_SQL),
@@ -27,3 +27,7 @@ def test_view_matches_reference_sql(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
 def test_view_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_area_type_wage_gap_matches_reference_sql(spark, sf_mid):
+    assert_same_rows(area_gaps.run_area_type_wage_gap(spark, sf_mid), sf_mid, area_gaps.AREA_TYPE_WAGE_GAP_SQL)

@@ -24,17 +24,19 @@ def raw_layer(df: DataFrame) -> DataFrame:
     return lowercase_values(df)
 
 
-def curate_wage_frame(raw_wages: DataFrame) -> DataFrame:
+def curate_wage_frame(raw_wages: DataFrame, keep_text: tuple[str, ...] = ()) -> DataFrame:
     """Curated wage columns from raw wage rows (which must already be lower-cased).
 
     Fails when a selected column is missing. Text is trimmed of outer Unicode
     whitespace and blanks become NULL; measures follow the number rule.
+    ``keep_text`` appends further text columns, cleaned the same way.
     """
-    selected = select_fields(raw_wages, CURATED_WAGE_COLUMNS)
+    columns = [*CURATED_WAGE_COLUMNS, *keep_text]
+    selected = select_fields(raw_wages, columns)
     measures = set(WAGE_MEASURES)
     return selected.select(*[
         (parse_number(F.col(c)) if c in measures else clean_text(F.col(c))).alias(c)
-        for c in CURATED_WAGE_COLUMNS
+        for c in columns
     ])
 
 
