@@ -192,8 +192,22 @@ def workbook_bytes_of(path: str, content: bytes) -> bytes | None:
 # Spark jobs
 # --------------------------------------------------------------------------------------
 
+def ship_code_with_tasks() -> None:
+    """Send this package's code to the Python workers inside each task.
+
+    The decoders below run in Python workers on executors, which may not
+    have this package installed; pickling its functions by value lets them
+    run anywhere the task runs.
+    """
+    import wagewise
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(wagewise)
+
+
 def _spread(landed: DataFrame) -> DataFrame:
     """Spread landed files over tasks by path so each task decodes a few whole files."""
+    ship_code_with_tasks()
     return landed.repartition(F.col("path"))
 
 
