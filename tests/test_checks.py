@@ -73,3 +73,17 @@ def test_revision_store_is_order_and_batch_independent(spark, sf_small, tmp_path
     assert (0 if quarantined is None else quarantined.select("source_file", "sheet_row").distinct().count()) == \
         revisions.clean_wage_rows(landed).where("occ_code IS NULL").select("source_file", "sheet_row").distinct().count()
     assert nulls == 0 or quarantined is not None
+
+
+def test_revision_store_compaction_keeps_the_table(spark, sf_small, tmp_path):
+    landed = spark.read.parquet(f"{sf_small}/wage_estimates.parquet")
+    expected = sorted(map(tuple, revisions.latest_versions(revisions.clean_wage_rows(landed)).collect()))
+    files = sorted(r.source_file for r in landed.select("source_file").distinct().collect())
+    store = revisions.RevisionStore(spark, str(tmp_path / "store"))
+    store.merge(landed.where(landed.source_file.isin(files[::2])))
+    assert store.compact() == 0
+    store.merge(landed.where(landed.source_file.isin(files[1::2])))
+    assert sorted(map(tuple, store.current().collect())) == expected
+    assert store.compact() == 1
+    assert store.compact() == 1
+    assert sorted(map(tuple, store.current().collect())) == expected
