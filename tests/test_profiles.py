@@ -143,3 +143,30 @@ def test_numeric_approx_within_rank_error(spark, sf_mid):
             lo = np.searchsorted(vals, approx[c][name], side="left")
             hi = np.searchsorted(vals, approx[c][name], side="right") - 1
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_heavy_hitters_report_exactly_the_frequent_values(spark, sf_mid):
+    got = {(r.column_name, r.value): r["count"] for r in profiles.run_profile_heavy_hitters(spark, sf_mid).collect()}
+    pdf = spark.read.parquet(f"{sf_mid}/wage_estimates.parquet").toPandas()
+    rows = len(pdf)
+    expected = {}
+    for c in pdf.columns:
+        if pdf[c].dtype != object:
+            continue
+        for value, count in pdf[c].dropna().value_counts().items():
+            if count >= 0.01 * rows:
+                expected[(c, value)] = int(count)
+    assert got == expected
+
+
+def test_profile_sample_head_and_tail(spark, sf_small):
+    sample = profiles.run_profile_sample(spark, sf_small)
+    _, head = duckdb_rows(sf_small, "SELECT source_file, sheet_row FROM wage_estimates "
+                                     "ORDER BY source_file, sheet_row LIMIT 10")
+    _, tail = duckdb_rows(sf_small, "SELECT source_file, sheet_row FROM wage_estimates "
+                                     "ORDER BY source_file DESC, sheet_row DESC LIMIT 10")
+    rows = sample.collect()
+    got_head = [(r.source_file, r.sheet_row) for r in sorted((r for r in rows if r.end == "head"), key=lambda r: r.rank)]
+    got_tail = [(r.source_file, r.sheet_row) for r in sorted((r for r in rows if r.end == "tail"), key=lambda r: r.rank)]
+    assert got_head == [tuple(r) for r in head] and got_tail == [tuple(r) for r in tail]
+    assert sample.columns[:4] == ["end", "rank", "source_file", "sheet_row"]
