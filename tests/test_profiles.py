@@ -170,3 +170,31 @@ def test_profile_sample_head_and_tail(spark, sf_small):
     got_tail = [(r.source_file, r.sheet_row) for r in sorted((r for r in rows if r.end == "tail"), key=lambda r: r.rank)]
     assert got_head == [tuple(r) for r in head] and got_tail == [tuple(r) for r in tail]
     assert sample.columns[:4] == ["end", "rank", "source_file", "sheet_row"]
+
+
+def test_characters_and_histogram_pairs_by_brute_force(spark, sf_small):
+    from collections import Counter
+
+    pdf = spark.read.parquet(f"{sf_small}/wage_estimates.parquet").toPandas()
+    got = {(r.column_name, r.rank): (r.character, r["count"])
+           for r in profiles.run_profile_characters(spark, sf_small).collect()}
+    for c in ("area_title", "naics_title", "occ_title"):
+        counts = Counter(ch for v in pdf[c].dropna() for ch in v)
+        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        assert [got[(c, i + 1)] for i in range(len(top))] == top
+
+    cur = _curated_pandas(sf_small)
+    cells = {(r.x_column, r.y_column, r.x_bin, r.y_bin): r["count"]
+             for r in profiles.run_profile_histogram_pairs(spark, sf_small).collect()}
+    for x, y in profiles.HISTOGRAM_PAIRS:
+        both = cur[[x, y]].dropna().astype(float)
+
+        def bins(s):
+            lo, hi = s.min(), s.max()
+            if lo == hi:
+                return pd.Series(1, index=s.index)
+            w = (hi - lo) / 10
+            return np.clip(np.floor((s - lo) / w).astype(int) + 1, 1, 10)
+
+        expected = Counter(zip(bins(both[x]), bins(both[y])))
+        assert {(a, b): n for (xc, yc, a, b), n in cells.items() if (xc, yc) == (x, y)} == dict(expected)
