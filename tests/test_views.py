@@ -31,3 +31,13 @@ def test_view_on_odd_rows(spark, odd_dir, job, sql):
 
 def test_area_type_wage_gap_matches_reference_sql(spark, sf_mid):
     assert_same_rows(area_gaps.run_area_type_wage_gap(spark, sf_mid), sf_mid, area_gaps.AREA_TYPE_WAGE_GAP_SQL)
+
+
+def test_flagship_schema_is_stable(spark, sf_small):
+    df = views.run_state_vs_weighted(spark, sf_small)
+    assert df.columns == views.STATE_VS_WEIGHTED_COLUMNS
+    types = dict(df.dtypes)
+    assert all(types[c] == "string" for c in ("occ_code", "occ_title", "prim_state"))
+    assert all(types[c] == "double" for c in views.STATE_VS_WEIGHTED_COLUMNS[3:])
+    linked = views.run_skills_with_parent_wages(spark, sf_small)
+    assert linked.columns == views.SKILL_LINK_COLUMNS
