@@ -31,7 +31,7 @@ from wagewise.llm.hashing import joined_bytes, lower_ascii, mix, word_bounds, wo
 from wagewise.sources.workbooks import ship_code_with_tasks
 
 MAX_EDITS = 0.2
-WALKS, SAMPLES, SAMPLED_STEPS = 10, 4, 3
+WALKS, SAMPLES, SAMPLED_STEPS = 6, 4, 3
 BLOCK_BYTES = 4 << 20
 
 LEAK = "array<struct<item_id: long, edits: int, item_words: int, first_word: long>>"

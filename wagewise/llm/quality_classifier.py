@@ -29,6 +29,8 @@ from wagewise.llm.hashing import joined_bytes, word_bounds, word_hashes
 from wagewise.sources.workbooks import ship_code_with_tasks
 
 SAMPLE_ROWS = 20_000
+# Documents that score at least this much are kept.
+KEEP_SCORE = 0.3
 STEPS, STEP_SIZE, DECAY = 2000, 0.05, 1e-4
 
 

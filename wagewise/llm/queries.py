@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagewise.llm import byte_bpe, substring_dedup
+from wagewise.llm import byte_bpe, decontamination, near_dedup, quality_classifier, quality_rules, substring_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +22,11 @@ def _digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text.cast("binary"), F.lit(b"")), 256)
 
 
+def _held_out(folds: int) -> Column:
+    """Whether a document belongs to the fold that training leaves out."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == 0
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, and what they decode to."""
     ranks = byte_bpe.share_ranks(spark)
@@ -35,3 +40,29 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     kept = substring_dedup.remove_repeated_passages(documents, keep_layout=False)
     return kept.select("doc_id", "n_words", "n_removed", _digest(F.col("kept_text")).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, changed or not; clean documents have no row."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, from a model that has not seen the labels of the held-out fifth."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~_held_out(5)).select("doc_id", "quality")
+    model = quality_classifier.train(documents, labels)
+    scored = documents.select("doc_id", _held_out(5).alias("held_out"), quality_classifier.score_column(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality_classifier.KEEP_SCORE).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document; the smallest id of each group is kept."""
+    groups = near_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    judged = quality_rules.judge_documents(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_chars")
