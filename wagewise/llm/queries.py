@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagewise.llm import byte_bpe, decontamination, near_dedup, quality_classifier, quality_rules, substring_dedup
+from wagewise.llm import byte_bpe, decontamination, html_extract, near_dedup, quality_classifier, quality_rules, substring_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
     judged = quality_rules.judge_documents(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_chars")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_extract.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
