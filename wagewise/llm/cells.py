@@ -61,6 +61,28 @@ def bucket_edges(sorted_keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(sorted_keys, inner), [len(sorted_keys)]]).astype(np.int64)
 
 
+class Distinct:
+    """Entries (key, check) in order of place: the distinct ones ascending, each entry's kind, and whether it is the first of it."""
+
+    def __init__(self, keys: np.ndarray, checks: np.ndarray) -> None:
+        order = np.lexsort((checks, keys))
+        fresh = np.ones(len(keys), dtype=bool)
+        fresh[1:] = (keys[order][1:] != keys[order][:-1]) | (checks[order][1:] != checks[order][:-1])
+        self.kind = np.empty(len(keys), dtype=np.int64)
+        self.kind[order] = np.cumsum(fresh) - 1
+        self.at = order[fresh]
+        self.first = np.zeros(len(keys), dtype=bool)
+        self.first[self.at] = True
+        self.keys, self.checks = keys[self.at], checks[self.at]
+
+    def answered(self, answers: list[dict], field: str, kind: type, buckets: int) -> np.ndarray:
+        """What the buckets said about each distinct entry; 0 where they said nothing."""
+        edges, out = bucket_edges(self.keys, buckets), np.zeros(len(self.keys), dtype=kind)
+        for r in answers:
+            out[edges[r["bucket"]]:edges[r["bucket"] + 1]] = np.frombuffer(r[field], kind)
+        return out
+
+
 def packed(flags: np.ndarray) -> bytes:
     return np.packbits(flags).tobytes()
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagewise.llm import byte_bpe, decontamination, html_extract, near_dedup, quality_classifier, quality_rules, substring_dedup
+from wagewise.llm import byte_bpe, decontamination, html_extract, near_dedup, ngram_lm, quality_classifier, quality_rules, substring_dedup, suffix_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_extract.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def earlier_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of 100 bytes that occurred earlier."""
+    kept = suffix_dedup.remove_earlier_strings(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under an n-gram model that has not seen the held-out tenth."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", _held_out(10).alias("held_out"))
+    scored = ngram_lm.score_texts(documents.withColumn("train", ~F.col("held_out")), "train")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
