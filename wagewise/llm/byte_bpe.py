@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 _NO_RANK = 1 << 60
-_CACHED_STRETCHES = 500_000
+_CACHED_STRETCHES = 1_000_000
 _MORE_SPACE = re.compile(r" \s|\s ")
 # The split pattern looks at most this many characters past the end of a match.
 _LOOKAHEAD = 3
@@ -209,11 +209,18 @@ def share_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
 
 
+def _coder(ranks: Broadcast) -> ByteBpe:
+    """The Python worker's coder. It stays with the broadcast, so later tasks of the worker profit from what it has learnt."""
+    if not hasattr(ranks, "coder"):
+        ranks.coder = ByteBpe(ranks.value)
+    return ranks.coder
+
+
 def encode_column(ranks: Broadcast, text: Column) -> Column:
     """Token ids of a text column as array<int>; NULL and empty texts have none."""
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = ByteBpe(ranks.value)
+        coder = _coder(ranks)
         for texts in batches:
             yield pd.Series([coder.encode(t) for t in texts], dtype=object)
     return encode(text)
@@ -223,7 +230,7 @@ def decode_column(ranks: Broadcast, ids: Column) -> Column:
     """The bytes that the token ids stand for."""
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = ByteBpe(ranks.value)
+        coder = _coder(ranks)
         for lists in batches:
             yield pd.Series([coder.decode(i) if i is not None else None for i in lists], dtype=object)
     return decode(ids)
