@@ -23,6 +23,7 @@ import tempfile
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -152,13 +153,17 @@ class _Tokens:
         return asked, seen[asked], Distinct(mix(context[asked] + part * np.uint64(0x9E3779B97F4A7C15)), word)
 
 
-def _sent(cell: int, buckets: int, keys: np.ndarray, schema: str, **columns: np.ndarray) -> pa.Table:
-    edges, rows = bucket_edges(keys, buckets), []
-    for b in np.flatnonzero(np.diff(edges)):
-        rows.append({"bucket": int(b), "cell": cell} | {name: values[edges[b]:edges[b + 1]].tobytes() for name, values in ({"keys": keys} | columns).items()})
+def _sent(cell: int, buckets: range | np.ndarray, edges: np.ndarray, schema: str, **columns: np.ndarray) -> pa.Table:
+    """A row for each of ``buckets``, with its share of every column, compressed."""
+    rows = [{"bucket": int(b), "cell": cell} | {name: zstandard.compress(values[edges[b]:edges[b + 1]].tobytes(), 1) for name, values in columns.items()}
+            for b in buckets]
     return pa.Table.from_pylist(rows, schema=_arrow(schema))
 
 
+def _received(table: pa.Table) -> list[dict]:
+    return [{name: zstandard.decompress(value) if isinstance(value, bytes) else value for name, value in row.items()} for row in table.to_pylist()]
+
+
 def _arrow(schema: str) -> pa.Schema:
     return pa.schema([(name, pa.int64() if kind == "long" else pa.binary()) for name, kind in (c.split() for c in schema.split(", "))])
 
@@ -172,19 +177,19 @@ def _split(rows: list[dict], values: np.ndarray) -> list[np.ndarray]:
 
 
 def _count_words(table: pa.Table) -> pa.Table:
-    """How often each word of a bucket occurs in the training texts."""
-    rows = table.to_pylist()
+    """How often each word of a bucket occurs in the training texts; every cell also learns the bucket's sums."""
+    rows = _received(table)
     keys, counts = _gathered(rows, keys=np.uint64, counts=np.int64)
     _, kind = np.unique(keys, return_inverse=True)
     totals = np.bincount(kind, weights=counts).astype(np.int64)
-    whole = [(int(totals.sum()), int((totals > 0).sum()))] + [(0, 0)] * (len(rows) - 1)
-    return pa.Table.from_pylist([{"cell": r["cell"], "bucket": r["bucket"], "totals": t.tobytes(), "tokens": w[0], "words": w[1]}
-                                 for r, t, w in zip(rows, _split(rows, totals[kind]), whole)], schema=_arrow(_TOTALS))
+    tokens, words = int(totals.sum()), int((totals > 0).sum())
+    return pa.Table.from_pylist([{"cell": r["cell"], "bucket": r["bucket"], "totals": t.tobytes(), "tokens": tokens, "words": words}
+                                 for r, t in zip(rows, _split(rows, totals[kind]))], schema=_arrow(_TOTALS))
 
 
 def _ask_trie(table: pa.Table) -> pa.Table:
     """Build the trie of a bucket's contexts and look up every pair that the cells sent."""
-    rows = table.to_pylist()
+    rows = _received(table)
     keys, checks, counts, totals = _gathered(rows, keys=np.uint64, checks=np.uint32, counts=np.uint32, totals=np.int64)
     pairs = Distinct(keys, checks)
     summed = np.bincount(pairs.kind, weights=counts).astype(np.int64)
@@ -207,10 +212,10 @@ def score_texts(df: DataFrame, train_col: str, id_col: str = "doc_id", text_col:
     def send_words(table: pa.Table) -> pa.Table:
         t = _Tokens(table, text_col, train_col)
         counts = np.bincount(t.words.kind, weights=t.train, minlength=len(t.words.keys)).astype(np.int64)
-        return _sent(table[CELL][0].as_py(), buckets, t.words.keys, _WORDS, counts=counts)
+        # Every bucket hears from every cell, so that each cell gets all sums.
+        return _sent(table[CELL][0].as_py(), range(buckets), bucket_edges(t.words.keys, buckets), _WORDS, keys=t.words.keys, counts=counts)
 
-    words = by_cell.applyInArrow(send_words, _WORDS).groupBy("bucket").applyInArrow(_count_words, _TOTALS).checkpoint()
-    tokens, vocabulary = (n or 0 for n in words.agg(F.sum("tokens"), F.sum("words")).first())
+    words = by_cell.applyInArrow(send_words, _WORDS).groupBy("bucket").applyInArrow(_count_words, _TOTALS)
 
     def send_pairs(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
@@ -218,11 +223,15 @@ def score_texts(df: DataFrame, train_col: str, id_col: str = "doc_id", text_col:
         t = _Tokens(table, text_col, train_col)
         asked, totals, pairs = t.pairs(t.words.answered(answers.to_pylist(), "totals", np.int64, buckets))
         counts = np.bincount(pairs.kind, weights=t.train[asked], minlength=len(pairs.keys)).astype(np.uint32)
-        return _sent(table[CELL][0].as_py(), buckets, pairs.keys, _PAIRS, checks=pairs.checks, counts=counts, totals=totals[pairs.at])
+        edges = bucket_edges(pairs.keys, buckets)
+        return _sent(table[CELL][0].as_py(), np.flatnonzero(np.diff(edges)), edges, _PAIRS,
+                     keys=pairs.keys, checks=pairs.checks, counts=counts, totals=totals[pairs.at])
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         t, told = _Tokens(table, text_col, train_col), answers.to_pylist()
-        totals = t.words.answered([r for r in told if r["totals"] is not None], "totals", np.int64, buckets)
+        counted = [r for r in told if r["totals"] is not None]
+        totals = t.words.answered(counted, "totals", np.int64, buckets)
+        tokens, vocabulary = (sum(r[name] for r in counted) for name in ("tokens", "words"))
         asked, _, pairs = t.pairs(totals)
         codes = [r for r in told if r["seen"] is not None]
         seen, backoff = (pairs.answered(codes, field, np.uint8, buckets)[pairs.kind] for field in ("seen", "backoff"))
@@ -235,7 +244,7 @@ def score_texts(df: DataFrame, train_col: str, id_col: str = "doc_id", text_col:
                          "train_tokens": np.full(len(t.size), tokens), "base_score": per_text[1], "score": per_text[2]})
 
     pairs = by_cell.cogroup(words.groupBy(CELL)).applyInArrow(send_pairs, _PAIRS).groupBy("bucket").applyInArrow(_ask_trie, _CODES)
-    answers = words.select(CELL, "bucket", "totals").unionByName(pairs, allowMissingColumns=True)
+    answers = words.unionByName(pairs, allowMissingColumns=True)
     added = [*[StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")], StructField("base_score", DoubleType()), StructField("score", DoubleType())]
     result = by_cell.cogroup(answers.groupBy(CELL)).applyInArrow(score, StructType([StructField(ROW, cells.rows.schema[ROW].dataType), *added]))
     names = {f.name for f in added}
