@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 _NO_RANK = 1 << 60
-_CACHED_STRETCHES = 1_000_000
+_CACHED_STRETCHES = 600_000
 _MORE_SPACE = re.compile(r" \s|\s ")
 # The split pattern looks at most this many characters past the end of a match.
 _LOOKAHEAD = 3

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagewise.llm.hashing import joined_bytes, lower_ascii, mix, word_bounds, word_hashes
+from wagewise.llm.hashing import in_slices, joined_bytes, lower_ascii, mix, word_bounds, word_hashes
 from wagewise.sources.workbooks import ship_code_with_tasks
 
 MAX_EDITS = 0.2
@@ -192,7 +192,7 @@ def _leaks_in_block(items, text: Column, max_edits: float) -> Column:
     def leaks(texts: pa.Array) -> pa.Array:
         if not cache:
             cache.append(ItemIndex(*items.value, max_edits))
-        return pa.array(cache[0].leaks(texts), _LEAK)
+        return in_slices(lambda some: pa.array(cache[0].leaks(some), _LEAK), texts)
     return leaks(text)
 
 

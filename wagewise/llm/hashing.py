@@ -8,6 +8,8 @@ they depend on the content alone, so every task computes the same values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -82,6 +84,11 @@ def joined_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return whole[starts[0]:starts[-1]], starts - starts[0]
 
 
+def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, rows: int = 1000) -> pa.Array:
+    """``function`` over a batch, a thousand texts at a time: its arrays take many times the memory of the texts."""
+    return pa.concat_arrays([function(texts.slice(at, rows)) for at in range(0, max(1, len(texts)), rows)])
+
+
 def word_bounds(data: np.ndarray, text_starts: np.ndarray,
                 inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the first word of every text (one more entry closes the last).

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagewise.llm.components import connected_components
-from wagewise.llm.hashing import Rolling, joined_bytes, lower_ascii, mix, word_bounds, word_hashes
+from wagewise.llm.hashing import Rolling, in_slices, joined_bytes, lower_ascii, mix, word_bounds, word_hashes
 from wagewise.sources.workbooks import ship_code_with_tasks
 
 SHINGLE_WORDS = 5
@@ -61,8 +61,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def summary_column(text: Column) -> Column:
     """Set size, a 128-bit fingerprint of the set, and the signature of each text."""
-    @F.arrow_udf(_SUMMARY)
-    def summary(texts: pa.Array) -> pa.Array:
+    def summaries(texts: pa.Array) -> pa.Array:
         hashes, first = shingle_sets(texts)
         size = np.diff(first)
         some = np.flatnonzero(size)
@@ -76,6 +75,10 @@ def summary_column(text: Column) -> Column:
                 signature[some, k] = mix(np.minimum.reduceat(hashes * factor, begin)).astype(np.uint16)
         return pa.StructArray.from_arrays([pa.array(size, pa.int64()), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
                                            pa.array([s.tobytes() for s in signature], pa.binary())], fields=list(_SUMMARY_TYPE))
+
+    @F.arrow_udf(_SUMMARY)
+    def summary(texts: pa.Array) -> pa.Array:
+        return in_slices(summaries, texts)
     return summary(text)
 
 

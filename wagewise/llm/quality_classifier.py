@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagewise.llm.hashing import joined_bytes, word_bounds, word_hashes
+from wagewise.llm.hashing import in_slices, joined_bytes, word_bounds, word_hashes
 from wagewise.sources.workbooks import ship_code_with_tasks
 
 SAMPLE_ROWS = 20_000
@@ -108,10 +108,13 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityM
 
 
 def feature_column(text: Column) -> Column:
-    @F.arrow_udf("array<double>")
-    def features(texts: pa.Array) -> pa.Array:
+    def lists(texts: pa.Array) -> pa.Array:
         rows = text_features(texts)
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.ravel()))
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        return in_slices(lists, texts)
     return features(text)
 
 
@@ -130,9 +133,8 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     marked = (documents.join(F.broadcast(trusted.withColumn("good", F.lit(True))), "doc_id", "left")
               .select("text", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce(picked, F.lit(False)).alias("web")))
     sample = marked.where("good or web").select("good", "web", feature_column(F.col("text")).alias("features")).toArrow()
-    features = np.array(sample["features"].to_pylist(), dtype=float).reshape(len(sample), -1)
-    if not len(sample):
-        features = np.zeros((0, text_features(pa.array([""])).shape[1]))
+    width = text_features(pa.array([""])).shape[1]
+    features = np.array(sample["features"].to_pylist(), dtype=float).reshape(-1, width)
     good, web = (np.array(sample[c].to_pylist(), dtype=bool) for c in ("good", "web"))
     return fit(features[good], features[web], prior)
 
@@ -143,5 +145,5 @@ def score_column(model: QualityModel, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(text_features(texts)))
+        return in_slices(lambda some: pa.array(model.score(text_features(some))), texts)
     return score(text)
