@@ -25,6 +25,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from wagewise.llm.byte_bpe import decode_column, encode_column
+from wagewise.session import checkpointed
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNT_ROLE = "assistant"
@@ -64,7 +65,7 @@ def _laid_out(nodes: DataFrame) -> DataFrame:
     """Adds start, the place in the depth-first stream: sorted ranges are summed up on their own, then shifted by the ranges before."""
     ranges = nodes.repartitionByRange("path", "high").withColumn("range", F.spark_partition_id())
     inside = W.partitionBy("range").orderBy("path", "high")
-    summed = ranges.withColumn("upto", F.sum("size").over(inside)).checkpoint()
+    summed = checkpointed(ranges.withColumn("upto", F.sum("size").over(inside)))
     totals = summed.groupBy("range").agg(F.sum("size").alias("total"))
     before = totals.alias("a").join(totals.alias("b"), F.col("b.range") < F.col("a.range"), "left").groupBy("a.range").agg(
         F.coalesce(F.sum("b.total"), F.lit(0)).alias("before"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from wagewise.session import checkpointed
 
 
 def _stars(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -24,10 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round is written to the checkpoint folder, so a lost executor costs one round.
     """
-    edges, seen = edges.select("a", "b").where("a != b").distinct().checkpoint(), None
+    edges, seen = checkpointed(edges.select("a", "b").where("a != b").distinct()), None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select(F.col("b"), F.col("b")).distinct())
         seen = state
-        edges = _stars(_stars(edges, both_ways=True), both_ways=False).checkpoint()
+        edges = checkpointed(_stars(_stars(edges, both_ways=True), both_ways=False))

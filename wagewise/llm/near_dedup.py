@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from wagewise.llm.components import connected_components
 from wagewise.llm.hashing import Rolling, in_slices, joined_bytes, lower_ascii, mix, word_bounds, word_hashes
 from wagewise.sources.workbooks import ship_code_with_tasks
+from wagewise.session import checkpointed
 
 SHINGLE_WORDS = 5
 LINK_PERCENT = 85
@@ -170,9 +171,9 @@ def _link_sets(percent: int):
 def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = LINK_PERCENT) -> DataFrame:
     """Per row of ``df``: id, n_shingles and component_id, the smallest id that links lead to (its own included)."""
     ship_code_with_tasks()
-    rows = df.select(F.col(id_col).alias("id"), summary_column(F.col(text_col)).alias("s")).select("id", "s.*").checkpoint()
+    rows = checkpointed(df.select(F.col(id_col).alias("id"), summary_column(F.col(text_col)).alias("s")).select("id", "s.*"))
     classes = rows.where("n > 0").groupBy("low", "high", "n").agg(F.min_by("signature", "id").alias("signature"), F.min("id").alias("id"))
-    classes = classes.where("id is not null").checkpoint()
+    classes = checkpointed(classes.where("id is not null"))
     keys = classes.select("id", F.explode(key_column(F.col("signature"))).alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     found = _in_blocks(keys.join(shared, "key"), F.ceil(F.col("members") / BLOCK_DOCUMENTS))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from wagewise.session import checkpointed
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -68,7 +69,7 @@ def common_lines(df: DataFrame, host_col: str, text_col: str) -> DataFrame:
 
 def judge_documents(df: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
     """The rows of ``df`` with the text measures, lost_chars (in common lines), base_failed and kept."""
-    common = common_lines(df, host_col, text_col).withColumnRenamed("host", "_host").withColumnRenamed("lines", "_common").checkpoint()
+    common = checkpointed(common_lines(df, host_col, text_col).withColumnRenamed("host", "_host").withColumnRenamed("lines", "_common"))
     held = common.agg(F.sum(F.size("_common"))).first()[0] or 0
     if held <= BROADCAST_LINES:
         common = F.broadcast(common)
