@@ -75,15 +75,11 @@ def test_revision_store_is_order_and_batch_independent(spark, sf_small, tmp_path
     assert nulls == 0 or quarantined is not None
 
 
-def test_revision_store_compaction_keeps_the_table(spark, sf_small, tmp_path):
-    landed = spark.read.parquet(f"{sf_small}/wage_estimates.parquet")
-    expected = sorted(map(tuple, revisions.latest_versions(revisions.clean_wage_rows(landed)).collect()))
-    files = sorted(r.source_file for r in landed.select("source_file").distinct().collect())
-    store = revisions.RevisionStore(spark, str(tmp_path / "store"))
-    store.merge(landed.where(landed.source_file.isin(files[::2])))
-    assert store.compact() == 0
-    store.merge(landed.where(landed.source_file.isin(files[1::2])))
-    assert sorted(map(tuple, store.current().collect())) == expected
-    assert store.compact() == 1
-    assert store.compact() == 1
-    assert sorted(map(tuple, store.current().collect())) == expected
+def test_merging_a_file_in_two_batches_gives_the_same_table(spark, sf_small, tmp_path):
+    rows = spark.read.parquet(f"{sf_small}/wage_estimates.parquet")
+    whole = revisions.RevisionStore(spark, str(tmp_path / "whole"))
+    whole.merge(rows)
+    halves = revisions.RevisionStore(spark, str(tmp_path / "halves"))
+    halves.merge(rows.where("sheet_row % 2 = 0"))
+    halves.merge(rows.where("sheet_row % 2 = 1"))
+    assert halves.current().exceptAll(whole.current()).isEmpty() and whole.current().exceptAll(halves.current()).isEmpty()

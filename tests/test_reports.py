@@ -12,10 +12,6 @@ from wagewise.operators.cleaning import EmptyInputError, MissingColumnError
 from wagewise.plans import reports
 
 CASES = [
-    (reports.run_avg_wage_by_major_group, reports.AVG_WAGE_BY_MAJOR_GROUP_SQL),
-    (reports.run_top_codes_by_wage, reports.TOP_CODES_BY_WAGE_SQL),
-    (reports.run_top_skills_by_parent_wage, reports.TOP_SKILLS_BY_PARENT_WAGE_SQL),
-    (reports.run_state_ratio_ranking, reports.STATE_RATIO_RANKING_SQL),
     (reports.run_skill_importance_by_major_group, reports.SKILL_IMPORTANCE_BY_MAJOR_GROUP_SQL),
     (reports.run_parent_child_coverage, reports.PARENT_CHILD_COVERAGE_SQL),
 ]
@@ -49,6 +45,15 @@ def test_headlines_by_hand(spark):
                        top_codes="11-1011.00, 29-1151.00, 29-1141.00, 29-1141.01, 13-2011.00")]
 
 
+def test_skills_and_states_are_ranked_by_their_means(spark):
+    linked = _linked(spark, [("1", "a", 10.0), ("2", "a", 30.0), ("1", "b", 25.0), ("1", "c", None)])
+    found = [(r.skill_id, r.skill_rows, r.avg_annual_mean_wage, r["rank"]) for r in reports.top_skills_by_parent_wage(linked).orderBy("rank").collect()]
+    assert found == [("b", 1, 25.0, 1), ("a", 2, 20.0, 2), ("c", 1, None, 3)]
+    compared = spark.createDataFrame([("md", 1.5), ("md", 0.5), ("ca", 1.25), ("tx", None)], "prim_state string, ratio_annual_mean_wage double")
+    found = [(r.prim_state, r.occupations, r.rated, r.avg_ratio, r["rank"]) for r in reports.state_ratio_ranking(compared).orderBy("rank").collect()]
+    assert found == [("ca", 1, 1, 1.25, 1), ("md", 2, 2, 1.0, 2), ("tx", 1, 0, None, 3)]
+
+
 def test_money_text_rounds_half_to_even(spark):
     linked = _linked(spark, [("13-2011.00", "s1", 1234.5)])
     row = reports.wage_headlines(reports.avg_wage_by_major_group(linked),

@@ -6,27 +6,69 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from wagewise.plans import area_gaps, views
+from wagewise.schema import PARENT_METRIC_MEASURES, STATE_AVERAGE_NAMES
 
 CASES = [
-    (views.run_state_vs_weighted, views.STATE_VS_WEIGHTED_SQL),
-    (views.run_state_vs_weighted_matched, views.STATE_VS_WEIGHTED_MATCHED_SQL),
     (views.run_weighted_avg_over_children, views.WEIGHTED_AVG_OVER_CHILDREN_SQL),
     (views.run_matched_weight_avg_over_children, views.MATCHED_WEIGHT_AVG_OVER_CHILDREN_SQL),
-    (views.run_state_avg_over_children, views.STATE_AVG_OVER_CHILDREN_SQL),
-    (views.run_state_avg_over_children_by_state, views.STATE_AVG_OVER_CHILDREN_BY_STATE_SQL),
-    (views.run_skills_with_parent_wages, views.SKILLS_WITH_PARENT_WAGES_SQL),
-    (views.run_skills_with_parent_wages_unmatched, views.SKILLS_WITH_PARENT_WAGES_UNMATCHED_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_view_matches_reference_sql(spark, sf_mid, job, sql):
+def test_view_matches_reference_sql(spark, sf_mid, odd_dir, job, sql):
     assert_same_rows(job(spark, sf_mid), sf_mid, sql)
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
-def test_view_on_odd_rows(spark, odd_dir, job, sql):
-    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+def _wages(spark, rows):
+    """Curated wage rows from (code, title, state, employment, annual, hourly, annual flag); other measures are NULL."""
+    named = ["occ_code", "occ_title", "prim_state", "tot_emp", "a_mean", "h_mean", "annual"]
+    texts = {"occ_code", "occ_title", "prim_state", "annual", "hourly"}
+    others = [c for c in dict.fromkeys([*STATE_AVERAGE_NAMES, *PARENT_METRIC_MEASURES, "hourly"]) if c not in named]
+    schema = ", ".join(f"{c} {'string' if c in texts else 'double'}" for c in [*named, *others])
+    return spark.createDataFrame([(*r, *[None] * len(others)) for r in rows], schema)
+
+
+WAGES = [
+    ("11-1011", "chiefs", "md", 100.0, 50.0, 5.0, "true"), ("11-1011", "chief executives", "md", 300.0, 70.0, None, "true"),
+    ("11-1011", "chiefs", "ca", 100.0, 100.0, 9.0, None), ("11-1011", "chiefs", "ca", None, 40.0, 1.0, None),
+    ("00-0000", "all", "md", 900.0, 60.0, 6.0, None), (None, "lost", "md", 5.0, 1.0, 1.0, None),
+]
+
+
+@pytest.mark.parametrize("matched, hourly", [(False, 2.8), (True, 7.0)])
+def test_states_against_the_weighted_wage(spark, matched, hourly):
+    found = {r.prim_state: r for r in views.state_vs_weighted(_wages(spark, WAGES), matched).collect()}
+    assert set(found) == {"md", "ca"}
+    md, ca = found["md"], found["ca"]
+    assert (md.occ_title, md.state_tot_emp, md.state_a_mean, md.state_h_mean) == ("chief executives", 400.0, 60.0, 5.0)
+    # (100 * 50 + 300 * 70 + 100 * 100) / 500, and (100 * 5 + 100 * 9) over 500 or over the 200 with an hourly wage
+    assert (md.total_emp_all_states, md.avg_emp_all_states, md.weighted_annual_mean_wage, md.weighted_hourly_mean_wage) == (500.0, 166.67, 72.0, hourly)
+    assert (md.diff_annual_mean_wage, md.ratio_annual_mean_wage) == (-12.0, 0.83)
+    assert (ca.state_a_mean, ca.diff_annual_mean_wage, ca.ratio_annual_mean_wage) == (70.0, -2.0, 0.97)
+
+
+def test_weighted_wages_round_on_the_exact_quotient_and_huge_cells_stop_nothing(spark):
+    rows = [("1", "t", "md", 199_999_999.0, 0.0, 0.01, None), ("1", "t", "md", 200_000_001.0, 0.01, 0.0, None), ("2", "t", "md", 1e30, 5.0, 5.0, None)]
+    found = {r.occ_code: r for r in views.state_vs_weighted(_wages(spark, rows)).collect()}
+    assert (found["1"].weighted_annual_mean_wage, found["1"].weighted_hourly_mean_wage) == (0.01, 0.0)
+    assert found["2"].state_a_mean == 5.0
+
+
+def test_parent_averages_are_repeated_for_each_child(spark):
+    skills = spark.createDataFrame([("11-1011.00", "a", "s", "n", "im"), ("11-1011.00", "a", "s2", "n", "im"), ("11-1011.03", "b", "s", "n", "lv"), ("99-1.00", "c", "s", "n", "im")],
+                                   "onet_soc_code string, title string, element_id string, element_name string, scale_id string")
+    wages = _wages(spark, WAGES)
+    average = STATE_AVERAGE_NAMES["a_mean"]
+    found = sorted((r.onet_soc_code, r[average], r.annual_flag, r.hourly_flag) for r in views.state_avg_over_children(wages, skills).collect())
+    assert found == [("11-1011.00", 60.0, 1, 0), ("11-1011.03", 60.0, 1, 0)]
+    by_state = views.state_avg_over_children(wages, skills, state=None).collect()
+    assert sorted((r.prim_state, r.onet_soc_code, r[average]) for r in by_state) == [
+        ("ca", "11-1011.00", 70.0), ("ca", "11-1011.03", 70.0), ("md", "11-1011.00", 60.0), ("md", "11-1011.03", 60.0)]
+    linked = [(r.onet_soc_code, r.skill_id, r.oews_occ_title, r.a_mean) for r in views.skills_with_parent_wages(wages, skills).collect()]
+    assert sorted(linked) == [("11-1011.00", "s", "chief executives", 60.0), ("11-1011.00", "s2", "chief executives", 60.0)]
+    kept = views.skills_with_parent_wages(wages, skills, keep_unmatched=True).where("onet_soc_code = '99-1.00'").collect()
+    assert [(r.oews_occ_code, r.prim_state, r.a_mean) for r in kept] == [(None, None, None)]
 
 
 def test_area_type_wage_gap_matches_reference_sql(spark, sf_mid):

@@ -45,6 +45,18 @@ def round_half_up(col: Column, scale: int = 2) -> Column:
     return F.round(col.cast(EXACT_DECIMAL), scale).cast("double")
 
 
+def rounded_ratio(numerator: Column, denominator: Column) -> Column:
+    """Ratio of two exact decimals rounded to cents, halves away from zero, as a double.
+
+    Cents come from whole-number division of the decimals, so no rounding of
+    the quotient comes before. Ratios of 1e15 and more are rounded as doubles.
+    """
+    divisor = F.nullif(denominator, F.lit(0))
+    doubled = F.call_function("div", F.try_multiply(F.abs(numerator), F.lit(200)) + F.abs(divisor), F.abs(divisor) * 2)
+    near = F.try_divide(numerator.cast("double"), divisor.cast("double"))
+    return F.when(F.abs(near) < 1e15, F.signum(near) * doubled / F.lit(100.0)).otherwise(near)
+
+
 def safe_divide(numerator: Column, denominator: Column) -> Column:
     """Ratio that is NULL for a zero or NULL denominator."""
     return F.try_divide(numerator, F.nullif(denominator, F.lit(0)))

@@ -19,22 +19,11 @@ SUM_DECIMAL = "decimal(38,10)"
 
 
 def exact(col: Column) -> Column:
-    """A measure as an exact decimal, recovering the decimal text it was parsed from."""
-    return col.cast(SUM_DECIMAL)
+    """A measure as an exact decimal, recovering the decimal text it was parsed from.
 
-
-def collapse_to_grain(df: DataFrame, keys: Sequence[str], means: Mapping[str, str],
-                      label: tuple[str, str] | None = None) -> DataFrame:
-    """One row per key with the plain mean of each measure (``{output: input}``).
-
-    ``label`` is ``(input, output)``: the smallest text of the group stands for it.
-    Means skip NULLs and are NULL for a group without values.
+    Numbers of 1e28 and more have no such decimal and count as missing.
     """
-    aggs = []
-    if label is not None:
-        aggs.append(F.min(label[0]).alias(label[1]))
-    aggs += [F.avg(src).alias(out) for out, src in means.items()]
-    return df.groupBy(*keys).agg(*aggs)
+    return col.try_cast(SUM_DECIMAL)
 
 
 def weighted_partials(value_columns: Sequence[str], weight: str = "tot_emp") -> list[Column]:
@@ -46,11 +35,11 @@ def weighted_partials(value_columns: Sequence[str], weight: str = "tot_emp") ->
     Sums are exact decimals, so the result does not depend on row order.
     """
     w = exact(F.col(weight))
-    out = [F.sum(w).alias("w_sum"), F.count(F.col(weight)).alias("w_count")]
+    out = [F.try_sum(w).alias("w_sum"), F.count(F.col(weight)).alias("w_count")]
     for v in value_columns:
         both = F.col(v).isNotNull() & F.col(weight).isNotNull()
-        out.append(F.sum(exact(F.col(v)) * w).alias(f"{v}_wsum"))
-        out.append(F.sum(F.when(both, w)).alias(f"{v}_wden"))
+        out.append(F.try_sum(F.try_multiply(exact(F.col(v)), w)).alias(f"{v}_wsum"))
+        out.append(F.try_sum(F.when(both, w)).alias(f"{v}_wden"))
     return out
 
 
@@ -63,24 +52,6 @@ def finish_weighted_mean(numerator: Column, denominator: Column) -> Column:
     return safe_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def weighted_mean(df: DataFrame, keys: Sequence[str], value: str, weight: str = "tot_emp",
-                  matched_weights: bool = False, name: str | None = None) -> DataFrame:
-    """Employment-weighted mean of ``value`` per key.
-
-    By default the divisor counts every row with a weight, also rows whose
-    value is NULL; ``matched_weights`` counts only rows having the value.
-    """
-    partial = df.groupBy(*keys).agg(*weighted_partials([value], weight))
-    den = F.col(f"{value}_wden") if matched_weights else F.col("w_sum")
-    return partial.select(*keys, finish_weighted_mean(F.col(f"{value}_wsum"), den)
-                          .alias(name or f"weighted_{value}"))
-
-
-def representative_label(col: str) -> Column:
-    """The smallest text of a group (binary order) stands for the group."""
-    return F.min(col)
-
-
 def labelled_aggregate(rows: DataFrame, keys: Sequence[str], label: str, name: str,
                        sums: Mapping[str, Column] | None = None, counts: Mapping[str, Column] | None = None,
                        means: Mapping[str, Column] | None = None) -> DataFrame:
@@ -94,13 +65,13 @@ def labelled_aggregate(rows: DataFrame, keys: Sequence[str], label: str, name: s
     Means are carried as sum and count; an empty mean is NULL.
     """
     sums, counts, means = dict(sums or {}), dict(counts or {}), dict(means or {})
-    first = [F.sum(e).alias(f"_s_{n}") for n, e in sums.items()]
+    first = [F.try_sum(e).alias(f"_s_{n}") for n, e in sums.items()]
     first += [F.count(e).alias(f"_c_{n}") for n, e in counts.items()]
     for n, e in means.items():
         first += [F.sum(e).alias(f"_ms_{n}"), F.count(e).alias(f"_mc_{n}")]
     fine = rows.groupBy(*keys, label).agg(*first)
     second = [F.min(label).alias(name)]
-    second += [F.sum(f"_s_{n}").alias(n) for n in sums]
+    second += [F.try_sum(f"_s_{n}").alias(n) for n in sums]
     second += [F.sum(f"_c_{n}").alias(n) for n in counts]
     second += [F.try_divide(F.sum(f"_ms_{n}"), F.sum(f"_mc_{n}")).alias(n) for n in means]
     return fine.groupBy(*keys).agg(*second)
@@ -112,7 +83,7 @@ def weighted_partial_parts(value_columns: Sequence[str], weight: str = "tot_emp"
     sums = {"w_sum": w}
     for v in value_columns:
         both = F.col(v).isNotNull() & F.col(weight).isNotNull()
-        sums[f"{v}_wsum"] = exact(F.col(v)) * w
+        sums[f"{v}_wsum"] = F.try_multiply(exact(F.col(v)), w)
         sums[f"{v}_wden"] = F.when(both, w)
     return sums, {"w_count": F.col(weight)}
 
@@ -126,12 +97,6 @@ def ordered_concat(order: Column, value: Column, separator: str = ", ") -> Colum
     return F.array_join(F.transform(ordered, lambda s: s["v"]), separator)
 
 
-def group_totals(df: DataFrame, keys: Sequence[str], measure: str, prefix: str | None = None) -> DataFrame:
-    """Sum and mean of a measure per key; an all-NULL group sums to NULL."""
-    p = prefix or measure
-    return df.groupBy(*keys).agg(F.sum(measure).alias(f"{p}_sum"), F.avg(measure).alias(f"{p}_avg"))
-
-
 def exact_mean(col: Column) -> Column:
     """Mean taken on exact decimals, returned as double.
 
@@ -146,8 +111,3 @@ def mean_by_key(df: DataFrame, key: Column | str, value: str, name: str = "avg_v
     k = F.col(key) if isinstance(key, str) else key
     keyed = df.select(k.alias("_key"), F.col(value).alias("_value")).where(F.col("_key").isNotNull())
     return keyed.groupBy("_key").agg(exact_mean(F.col("_value")).alias(name))
-
-
-def collapse_fanout(df: DataFrame, keys: Sequence[str], constant_columns: Sequence[str]) -> DataFrame:
-    """Remove join repeats by taking MAX of values that are constant within each group."""
-    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in constant_columns])

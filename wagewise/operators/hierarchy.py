@@ -45,19 +45,3 @@ def join_child_to_parent(children: DataFrame, parents: DataFrame, code_column: s
     joined = keyed.join(parents, keyed["_parent_code"] == parents[parent_key],
                         "left" if keep_unmatched else "inner")
     return joined.drop("_parent_code")
-
-
-def join_to_benchmark(fine: DataFrame, coarse: DataFrame, key: str = "occ_code") -> DataFrame:
-    """Join a fine aggregate to a coarse aggregate of the same table on the coarse key."""
-    return fine.join(coarse, on=key, how="inner")
-
-
-def join_three_way(aggregate: DataFrame, children: DataFrame, detail: DataFrame,
-                   key: str = "occ_code") -> DataFrame:
-    """Aggregate joined to children and to detail rows.
-
-    The detail leg adds no column and only repeats rows, so it is a semi join:
-    it keeps codes that have detail rows without multiplying them.
-    """
-    linked = join_parent_to_children(aggregate, children, key)
-    return linked.join(detail.select(key), on=key, how="left_semi")

@@ -198,7 +198,7 @@ def cramers_v(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     joined = cells.join(rows_tot, on=[*pair, "a"]).join(cols_tot, on=[*pair, "b"])
     per_pair = joined.groupBy(*pair).agg(
         F.sum("o").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("r_tot") * F.col("c_tot"))).alias("phi"),
+        F.sum(F.col("o").cast("double") / F.col("r_tot") * (F.col("o").cast("double") / F.col("c_tot"))).alias("phi"),
         F.count_distinct("a").alias("r"),
         F.count_distinct("b").alias("c"),
     )

@@ -43,15 +43,15 @@ def area_type_wage_gap(rows: DataFrame) -> DataFrame:
         in_side = F.col("area_type") == F.lit(code)
         return [
             F.sum(F.when(in_side, w)).alias(f"{prefix}_emp"),
-            F.sum(F.when(in_side, exact(F.col("a_mean")) * w)).alias(f"{prefix}_a_num"),
-            F.sum(F.when(in_side, exact(F.col("h_mean")) * w)).alias(f"{prefix}_h_num"),
+            *[F.sum(F.when(in_side, exact(F.col(wage)) * w)).alias(f"{prefix}_{wage[0]}_num") for wage in ("a_mean", "h_mean")],
+            *[F.sum(F.when(in_side & F.col(wage).isNotNull(), w)).alias(f"{prefix}_{wage[0]}_emp") for wage in ("a_mean", "h_mean")],
         ]
 
     sums = keyed.groupBy("occ_code", "prim_state").agg(*side(METRO, "metro"), *side(NONMETRO, "nonmetro"))
-    metro_a = finish_weighted_mean(F.col("metro_a_num"), F.col("metro_emp"))
-    metro_h = finish_weighted_mean(F.col("metro_h_num"), F.col("metro_emp"))
-    non_a = finish_weighted_mean(F.col("nonmetro_a_num"), F.col("nonmetro_emp"))
-    non_h = finish_weighted_mean(F.col("nonmetro_h_num"), F.col("nonmetro_emp"))
+    metro_a = finish_weighted_mean(F.col("metro_a_num"), F.col("metro_a_emp"))
+    metro_h = finish_weighted_mean(F.col("metro_h_num"), F.col("metro_h_emp"))
+    non_a = finish_weighted_mean(F.col("nonmetro_a_num"), F.col("nonmetro_a_emp"))
+    non_h = finish_weighted_mean(F.col("nonmetro_h_num"), F.col("nonmetro_h_emp"))
     return sums.select(
         "occ_code", "prim_state",
         F.col("metro_emp").cast("double").alias("metro_tot_emp"),
@@ -78,7 +78,7 @@ def _gap_sql() -> str:
 
     def wmean(code: str, col: str) -> str:
         return (f"sum(CASE WHEN area_type = '{code}' THEN {col} * tot_emp END) / "
-                f"nullif(sum(CASE WHEN area_type = '{code}' THEN tot_emp END), 0)")
+                f"nullif(sum(CASE WHEN area_type = '{code}' AND {col} IS NOT NULL THEN tot_emp END), 0)")
 
     return f"""
 WITH rows AS ({base}),

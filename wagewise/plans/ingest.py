@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wagewise.functions.text import normalize_header
 from wagewise.operators.cleaning import EmptyInputError
 from wagewise.schema import SKILL_SHEET_COLUMNS, WAGE_SHEET_COLUMNS
-from wagewise.session import new_run_folder
+from wagewise.session import checkpointed, new_run_folder
 from wagewise.sources.catalog import ensure_namespace
 from wagewise.sources.csv_io import write_csv
 from wagewise.sources.tables import read_landed_files
@@ -55,10 +55,11 @@ def _ingest(spark: SparkSession, landed: DataFrame, rows: DataFrame, table: str,
             require_rows: bool) -> DataFrame:
     ensure_namespace(spark, RAW_NAMESPACE)
     qualified = f"{RAW_NAMESPACE}.{table}"
-    rows.write.format("parquet").mode("overwrite").saveAsTable(qualified)
-    written = spark.table(qualified)
-    if require_rows and written.isEmpty():
+    decoded = checkpointed(rows)
+    if require_rows and decoded.isEmpty():
         raise EmptyInputError(f"no {kind} rows were decoded from the landed files")
+    decoded.write.format("parquet").mode("overwrite").option("path", new_run_folder(spark, f"tables/{qualified}")).saveAsTable(qualified)
+    written = spark.table(qualified)
     write_csv(written, new_run_folder(spark, f"exports/raw/{table}"))
     quarantine = quarantine_reasons(landed)
     quarantine.write.format("parquet").mode("overwrite").saveAsTable(f"{RAW_NAMESPACE}.{table}_quarantine")

@@ -22,12 +22,10 @@ from wagewise.operators.ranking import measure_order, rank_small, top_k
 from wagewise.plans.layers import curated_wages, raw_skills
 from wagewise.plans.sql_common import with_layers
 from wagewise.plans.views import (
-    SKILLS_WITH_PARENT_WAGES_SQL,
-    STATE_VS_WEIGHTED_SQL,
     skill_link_rows,
     state_vs_weighted,
 )
-from wagewise.sources.csv_io import write_csv
+from wagewise.sources.csv_io import count_csv_rows, write_csv
 from wagewise.session import new_run_folder
 
 # Candidate names of the wage and code columns of a linked view, in preference order.
@@ -184,8 +182,7 @@ def export_wage_reports(spark: SparkSession, linked: DataFrame, output_dir: str)
     write_csv(detail, paths["detail"])
     write_csv(by_group.orderBy("rank"), paths["avg_wage_by_major_group"], single_file=True)
     write_csv(top_codes.orderBy("rank"), paths["top_codes_by_wage"], single_file=True)
-    counts = [(name, spark.read.option("header", "true").option("multiLine", "true").csv(path).count())
-              for name, path in paths.items()]
+    counts = [(name, count_csv_rows(spark, path)) for name, path in paths.items()]
     manifest = spark.createDataFrame(counts, EXPORT_MANIFEST_SCHEMA)
     return ReportExport(manifest, paths, wage_headlines(by_group, top_codes))
 
@@ -240,36 +237,6 @@ def run_export_wage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------------------
 
-_LINKED = SKILLS_WITH_PARENT_WAGES_SQL.rsplit("ORDER BY", 1)[0]
-
-AVG_WAGE_BY_MAJOR_GROUP_SQL = f"""
-WITH linked AS ({_LINKED}),
-g AS (SELECT regexp_extract(onet_soc_code, '^([0-9]{{2}})-', 1) AS soc_major_group, a_mean FROM linked)
-SELECT soc_major_group, avg(CAST(a_mean AS DECIMAL(38,10))) AS avg_annual_mean_wage,
-       CAST(row_number() OVER (ORDER BY avg(CAST(a_mean AS DECIMAL(38,10))) DESC NULLS LAST, soc_major_group) AS INTEGER) AS rank
-FROM g WHERE soc_major_group <> '' GROUP BY soc_major_group"""
-
-TOP_CODES_BY_WAGE_SQL = f"""
-WITH linked AS ({_LINKED})
-SELECT onet_soc_code, avg(CAST(a_mean AS DECIMAL(38,10))) AS avg_annual_mean_wage,
-       CAST(row_number() OVER (ORDER BY avg(CAST(a_mean AS DECIMAL(38,10))) DESC NULLS LAST, onet_soc_code) AS INTEGER) AS rank
-FROM linked GROUP BY onet_soc_code
-ORDER BY rank LIMIT 10"""
-
-TOP_SKILLS_BY_PARENT_WAGE_SQL = f"""
-WITH linked AS ({_LINKED})
-SELECT skill_id, count(*) AS skill_rows, avg(CAST(a_mean AS DECIMAL(38,10))) AS avg_annual_mean_wage,
-       CAST(row_number() OVER (ORDER BY avg(CAST(a_mean AS DECIMAL(38,10))) DESC NULLS LAST, skill_id) AS INTEGER) AS rank
-FROM linked GROUP BY skill_id
-ORDER BY rank LIMIT 10"""
-
-STATE_RATIO_RANKING_SQL = f"""
-WITH cmp AS ({STATE_VS_WEIGHTED_SQL.rsplit("ORDER BY", 1)[0]})
-SELECT prim_state, count(*) AS occupations, count(ratio_annual_mean_wage) AS rated,
-       avg(CAST(ratio_annual_mean_wage AS DECIMAL(38,10))) AS avg_ratio,
-       CAST(row_number() OVER (ORDER BY avg(CAST(ratio_annual_mean_wage AS DECIMAL(38,10))) DESC NULLS LAST, prim_state) AS INTEGER) AS rank
-FROM cmp GROUP BY prim_state"""
-
 SKILL_IMPORTANCE_BY_MAJOR_GROUP_SQL = with_layers("""
 , g AS (SELECT regexp_extract(onet_soc_code, '^([0-9]{2})-', 1) AS soc_major_group, element_id, data_value
         FROM raw_skills WHERE scale_id = 'im')

@@ -104,10 +104,7 @@ class RevisionStore:
 
     Layout under ``path``: ``log/batch=N`` per-batch winners, ``files/batch=N``
     the source files merged by batch N (written last, so it marks the batch
-    as committed), ``quarantine/batch=N`` rows without an occupation code,
-    and after a compaction ``snapshots/upto=N`` (the table as of batch N)
-    with ``snapshot_marks`` recording the finished snapshots. Reads start from
-    the latest finished snapshot and add only the batches after it.
+    as committed) and ``quarantine/batch=N`` rows without an occupation code.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -131,26 +128,21 @@ class RevisionStore:
         last = files.agg(F.max("batch")).first()[0]
         return 0 if last is None else int(last) + 1
 
-    def merge(self, landed: DataFrame, batch_id: int | None = None, skip_merged: bool = True) -> int:
-        """Merge landed wage rows; files already merged are skipped. Returns the batch id used.
+    def merge(self, landed: DataFrame, batch_id: int | None = None) -> int:
+        """Merge landed wage rows, in any batches; returns the batch id used.
 
-        Re-running the same batch id after a stop overwrites that batch's
-        partitions with the same rows, so nothing is counted twice.
+        Rows merged twice change nothing, since each key keeps its latest
+        version. Re-running a batch id after a stop overwrites that batch.
         """
         batch = self.next_batch_id() if batch_id is None else batch_id
-        incoming = landed
-        done = self.merged_files() if skip_merged else None
-        if done is not None:
-            incoming = incoming.join(done.where(F.col("batch") != batch).select("source_file"),
-                                     on="source_file", how="left_anti")
-        cleaned = clean_wage_rows(incoming)
+        cleaned = clean_wage_rows(landed)
         writer_opts = {"partitionOverwriteMode": "dynamic"}
         winners = latest_versions(cleaned, keep_sheet_row=True).withColumn("batch", F.lit(batch))
         winners.write.mode("overwrite").options(**writer_opts).partitionBy("batch").parquet(f"{self.path}/log")
         quarantined = cleaned.where(F.col("occ_code").isNull()).withColumn("batch", F.lit(batch))
         quarantined.write.mode("overwrite").options(**writer_opts).partitionBy("batch") \
             .parquet(f"{self.path}/quarantine")
-        files = incoming.select("source_file").distinct().withColumn("batch", F.lit(batch))
+        files = landed.select("source_file").distinct().withColumn("batch", F.lit(batch))
         files.write.mode("overwrite").options(**writer_opts).partitionBy("batch").parquet(f"{self.path}/files")
         return batch
 
@@ -158,53 +150,11 @@ class RevisionStore:
         """The latest-version table: the per-key maximum over the committed batches."""
         return latest_versions(self._versions())
 
-    def _snapshot_upto(self) -> int | None:
-        marks = self._read("snapshot_marks")
-        if marks is None:
-            return None
-        last = marks.agg(F.max("upto")).first()[0]
-        return None if last is None else int(last)
-
     def _versions(self) -> DataFrame:
-        kept = [*LATEST_COLUMNS, "sheet_row"]
-        parts = []
-        upto = self._snapshot_upto()
-        if upto is not None:
-            snapshot = self.spark.read.parquet(f"{self.path}/snapshots").where(F.col("upto") == upto)
-            parts.append(snapshot.select(*kept))
-        logged = self._read("log")
-        files = self.merged_files()
-        if logged is not None and files is not None:
-            committed = files.select("batch").distinct()
-            rows = logged.join(committed, on="batch", how="left_semi")
-            if upto is not None:
-                rows = rows.where(F.col("batch") > upto)
-            parts.append(rows.select(*kept))
-        if not parts:
+        logged, files = self._read("log"), self.merged_files()
+        if logged is None or files is None:
             raise ValueError(f"nothing has been merged into {self.path}")
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return union
-
-    def compact(self) -> int | None:
-        """Fold every committed batch into a snapshot; returns the last batch it covers.
-
-        The snapshot is appended as a new partition and then marked finished;
-        a compaction stopped before its mark is simply ignored by reads, and
-        repeating it adds only rows that the per-key maximum collapses.
-        """
-        files = self.merged_files()
-        if files is None:
-            return None
-        upto = files.agg(F.max("batch")).first()[0]
-        if upto is None or upto == self._snapshot_upto():
-            return upto
-        table = latest_versions(self._versions(), keep_sheet_row=True).withColumn("upto", F.lit(int(upto)))
-        table.write.mode("append").partitionBy("upto").parquet(f"{self.path}/snapshots")
-        self.spark.createDataFrame([(int(upto),)], "upto int").write.mode("append") \
-            .parquet(f"{self.path}/snapshot_marks")
-        return int(upto)
+        return logged.join(files.select("batch").distinct(), on="batch", how="left_semi").select(*LATEST_COLUMNS, "sheet_row")
 
     def quarantined(self) -> DataFrame | None:
         """Rows set aside because their cleaned occupation code is NULL."""

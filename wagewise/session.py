@@ -11,19 +11,18 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.wagewise.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "wagewise", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "wagewise",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on, UTC time and no web UI."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -56,22 +55,18 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; falls back to one under the output root when unset."""
-    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if configured:
-        return configured
-    try:
-        context_dir = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        context_dir = None
-    if context_dir:
-        return context_dir
-    fallback = _join(output_root(spark), "checkpoints")
-    try:
-        spark.sparkContext.setCheckpointDir(fallback)
-    except Exception:
-        pass
-    return fallback
+    """The cluster's checkpoint folder; one under the output root where none is set."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or context.getCheckpointDir() or _join(output_root(spark), "checkpoints")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed and written once to the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:

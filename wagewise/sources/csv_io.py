@@ -52,6 +52,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
+def count_csv_rows(spark: SparkSession, path: str) -> int:
+    """Data rows of a folder written by :func:`write_csv`."""
+    return spark.read.options(**_READ_OPTIONS).csv(path).count()
+
+
 def csv_sink(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, str]:
     """Write each named table as its own CSV folder; empty tables are skipped with a warning."""
     written = {}

@@ -21,10 +21,12 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Za-z]+)(\d+)$")
 
+# What reading a damaged archive, sheet or cell raises.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, OSError, EOFError, RuntimeError)
+
 # Quarantine reasons for landed files that yield no sheet rows.
 UNREADABLE = "unreadable"
 NO_WORKBOOK = "no_workbook"
@@ -128,12 +133,15 @@ def sheet_rows(workbook_bytes: bytes) -> Iterator[tuple[int, dict[int, str | Non
         sheet_path = _first_sheet_path(book)
         shared = _shared_strings(book)
         stream = book.open(sheet_path)
-    except (zipfile.BadZipFile, KeyError, OSError, ValueError, EOFError, ElementTree.ParseError) as exc:
+    except _DAMAGE as exc:
         raise UnreadableWorkbook(str(exc)) from exc
+    number = 0
     try:
         for _, elem in ElementTree.iterparse(stream, events=("end",)):
             if elem.tag != f"{_MAIN}row":
                 continue
+            # Rows and cells without a reference follow the one before.
+            number = int(elem.get("r") or number + 1)
             cells: dict[int, str | None] = {}
             next_col = 1
             for cell in elem.iter(f"{_MAIN}c"):
@@ -141,24 +149,20 @@ def sheet_rows(workbook_bytes: bytes) -> Iterator[tuple[int, dict[int, str | Non
                 match = _CELL_REF.match(ref) if ref else None
                 col = _column_index(match.group(1)) if match else next_col
                 next_col = col + 1
-                if row_is_header(elem):
+                if number == 1:
                     cells[col] = _raw_cell_text(cell, shared)
                 else:
                     cells[col] = _cell_value(cell, shared)
             if cells:
-                yield int(elem.get("r")), cells
+                yield number, cells
             elem.clear()
-    except (ElementTree.ParseError, zipfile.BadZipFile, OSError, EOFError) as exc:
+    except _DAMAGE as exc:
         raise UnreadableWorkbook(str(exc)) from exc
     finally:
         stream.close()
         book.close()
 
 
-def row_is_header(row) -> bool:
-    return row.get("r") == "1"
-
-
 def _raw_cell_text(cell, shared: list[str]) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
@@ -184,8 +188,11 @@ def workbook_bytes_of(path: str, content: bytes) -> bytes | None:
     member = first_workbook_member(members)
     if member is None:
         return None
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        return archive.read(member)
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            return archive.read(member)
+    except _DAMAGE as exc:
+        raise UnreadableWorkbook(str(exc)) from exc
 
 
 # --------------------------------------------------------------------------------------
@@ -247,12 +254,18 @@ def decode_sheets(landed: DataFrame, columns: Sequence[str], chunk_rows: int = 1
 
     Header names are normalised; cells under a header outside ``columns`` are
     dropped and columns without a header are NULL. Files that cannot be
-    opened, or archives without a workbook, give no rows. A file whose
+    opened, are damaged anywhere, or hold no workbook give no rows at all: a
+    file's rows leave the task only once its last one has been read. A file whose
     headers are empty or collide after normalisation fails the job.
     """
     cols = list(columns)
     schema = ", ".join(["path string", "sheet_row int", *[f"{c} string" for c in cols]])
 
+    types = pa.schema([("path", pa.string()), ("sheet_row", pa.int32()), *[(c, pa.string()) for c in cols]])
+
+    def packed(rows: list[list]) -> pa.Table:
+        return pa.Table.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types.types)], schema=types)
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
@@ -262,6 +275,7 @@ def decode_sheets(landed: DataFrame, columns: Sequence[str], chunk_rows: int = 1
                         continue
                     rows = sheet_rows(book)
                     out: list[list] = []
+                    read: list[pa.Table] = []
                     positions: dict[int, str] = {}
                     for number, cells in rows:
                         if number == 1:
@@ -276,12 +290,13 @@ def decode_sheets(landed: DataFrame, columns: Sequence[str], chunk_rows: int = 1
                                 record[2 + cols.index(name)] = text
                         out.append(record)
                         if len(out) >= chunk_rows:
-                            yield pd.DataFrame(out, columns=["path", "sheet_row", *cols])
+                            read.append(packed(out))
                             out = []
-                    if out:
-                        yield pd.DataFrame(out, columns=["path", "sheet_row", *cols])
+                    read.append(packed(out))
                 except UnreadableWorkbook:
                     continue
+                for chunk in read:
+                    yield chunk.to_pandas()
 
     files = _spread(landed.select("path", "content"))
     return files.mapInPandas(decode, schema)
@@ -346,8 +361,8 @@ def quarantine_reasons(landed: DataFrame) -> DataFrame:
                     if book is None:
                         out.append((path, NO_WORKBOOK, length))
                         continue
-                    has_rows = any(number > 1 for number, _ in sheet_rows(book))
-                    if not has_rows:
+                    # Read to the end: damage may come late in a sheet.
+                    if not sum(number > 1 for number, _ in sheet_rows(book)):
                         out.append((path, EMPTY_SHEET, length))
                 except UnreadableWorkbook:
                     out.append((path, UNREADABLE, length))

@@ -45,7 +45,7 @@ def stream_wage_landing(spark: SparkSession, source: str, schema: StructType, st
     stream = landing_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, batch_id=batch_id, skip_merged=False)
+        store.merge(batch, batch_id=batch_id)
 
     run_until_caught_up(for_each_batch(stream, merge, checkpoint))
     return store.current()
