@@ -87,3 +87,11 @@ def test_archive_stream_decodes_each_file_once(spark, sf_mid, tmp_path):
     result = jobs.stream_landed_archives(spark, stream, out, cp)
     expected = wage_archive_rows(landed.where(F.lower("path").endswith(".zip")))
     assert_frames_close(result, expected)
+
+
+def test_registered_streams_resume_where_they_stopped(spark, sf_small):
+    for job in (jobs.run_stream_wage_landing, jobs.run_stream_skill_landing, jobs.run_stream_landed_archives, jobs.run_stream_state_vs_weighted):
+        first = job(spark, sf_small).count()
+        folders = spark.sparkContext.getCheckpointDir()
+        assert first > 0 and folders
+        assert job(spark, sf_small).count() == first

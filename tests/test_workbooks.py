@@ -8,7 +8,9 @@ skipped cells.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -111,6 +113,34 @@ def test_decode_round_trip(landed):
     assert not any(p in ("in/broken.zip", "in/notes.zip", "in/empty.zip") for p, _ in rows)
 
 
+def test_a_damaged_file_gives_no_rows_and_stops_no_other(spark):
+    header = WAGE_ROWS[0]
+
+    def broken_after(rows: int) -> bytes:
+        """A sheet whose XML ends in the middle of a row (made up for the test)."""
+        book = make_workbook([header, *((n, [("A", "24", "n")]) for n in range(2, rows + 2))])
+        with zipfile.ZipFile(io.BytesIO(book)) as z:
+            members = [(i.filename, z.read(i)) for i in z.infolist()]
+        return make_archive([("b.xlsx", make_archive([(n, d.replace(b"</sheetData></worksheet>", b"<row r=") if "sheet1" in n else d) for n, d in members]))])
+
+    good = make_archive([("g.xlsx", make_workbook(WAGE_ROWS))])
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("d.xlsx", make_workbook(WAGE_ROWS))
+    damaged = bytearray(buf.getvalue())
+    damaged[60:90] = bytes(30)
+    plain = make_workbook(WAGE_ROWS)
+    with zipfile.ZipFile(io.BytesIO(plain)) as z:
+        members = [(i.filename, re.sub(rb' r="[A-Z]*[0-9]+"', b"", z.read(i))) for i in z.infolist()]
+    files = {"good.zip": good, "5000.zip": broken_after(5000), "25000.zip": broken_after(25000), "bytes.zip": bytes(damaged),
+             "plain.zip": make_archive([("p.xlsx", make_archive(members))])}
+    landed = spark.createDataFrame([(p, datetime(2025, 1, 1), len(c), c) for p, c in files.items()],
+                                   "path string, modification_time timestamp, length bigint, content binary")
+    found = Counter(r.path for r in ingest.wage_archive_rows(landed).collect())
+    assert found == {"good.zip": 3, "plain.zip": 3}
+    assert {r.path: r.reason for r in workbooks.quarantine_reasons(landed).collect()} == {p: "unreadable" for p in ("5000.zip", "25000.zip", "bytes.zip")}
+
+
 def test_quarantine_reasons(landed):
     got = {r.path: r.reason for r in workbooks.quarantine_reasons(landed).collect()}
     assert got == {"in/empty.zip": "empty_sheet", "in/notes.zip": "no_workbook", "in/broken.zip": "unreadable",

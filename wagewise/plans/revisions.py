@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from wagewise.functions.numbers import parse_number
 from wagewise.functions.text import clean_text
 from wagewise.schema import CURATED_WAGE_COLUMNS, WAGE_KEY, WAGE_MEASURES
-from wagewise.session import new_run_folder
+from wagewise.session import lasting_folder
 from wagewise.sources.tables import read_wages
 
 log = logging.getLogger(__name__)
@@ -172,8 +172,8 @@ def run_revision_wage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_upsert_wage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every landed wage file into a fresh revision store and return its latest-version table."""
-    store = RevisionStore(spark, new_run_folder(spark, "revisions"))
+    """Merge the landed wage files into the data folder's revision store and return its latest-version table."""
+    store = RevisionStore(spark, lasting_folder(spark, "revisions", data_dir))
     store.merge(read_wages(spark, data_dir))
     return store.current()
 

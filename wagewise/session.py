@@ -8,6 +8,7 @@ SQL warehouse. Each run writes into a fresh sub-folder of those roots.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
 
@@ -74,6 +75,6 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return _join(output_root(spark), purpose, run_id())
 
 
-def new_checkpoint_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    return _join(checkpoint_root(spark), purpose, run_id())
+def lasting_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder of one job over one source, the same on every call, so that the job resumes where it stopped."""
+    return _join(checkpoint_root(spark), purpose, hashlib.sha256(source.encode()).hexdigest()[:16])

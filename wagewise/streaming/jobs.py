@@ -24,7 +24,8 @@ from wagewise.plans.ingest import wage_archive_rows
 from wagewise.plans.layers import curate_skill_frame, curate_wage_frame, raw_layer
 from wagewise.plans.revisions import RevisionStore
 from wagewise.plans.views import finish_state_vs_weighted, sort_by_keys, state_partials
-from wagewise.session import new_checkpoint_folder, new_run_folder
+from wagewise.schema import WAGE_SHEET_COLUMNS
+from wagewise.session import lasting_folder
 from wagewise.sources.tables import table_path
 from wagewise.sources.workbooks import quarantine_reasons
 from wagewise.streaming.landing import for_each_batch, landing_stream, run_until_caught_up
@@ -90,7 +91,8 @@ def stream_landed_archives(spark: SparkSession, stream: DataFrame, output_path:
         _write_batch(quarantine_reasons(zips), f"{output_path}/quarantine", batch_id)
 
     run_until_caught_up(for_each_batch(stream, ingest, checkpoint))
-    return spark.read.parquet(f"{output_path}/rows").drop("batch")
+    columns = ", ".join(["path string", "sheet_row int", *[f"{c} string" for c in WAGE_SHEET_COLUMNS]])
+    return spark.read.schema(columns).parquet(f"{output_path}/rows").drop("batch")
 
 
 def landing_pattern(data_dir: str, name: str) -> str:
@@ -99,28 +101,28 @@ def landing_pattern(data_dir: str, name: str) -> str:
 
 
 def run_stream_wage_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed wage rows of a data folder into a fresh latest-version store."""
+    """Stream the landed wage rows of a data folder into the data folder's latest-version store; a later call reads only new files."""
     source = landing_pattern(data_dir, "wage_estimates")
     schema = spark.read.parquet(table_path(data_dir, "wage_estimates")).schema
-    return stream_wage_landing(spark, source, schema, new_run_folder(spark, "streams/wage_store"),
-                               new_checkpoint_folder(spark, "streams/wage_landing"))
+    return stream_wage_landing(spark, source, schema, lasting_folder(spark, "streams/wage_store", source),
+                               lasting_folder(spark, "streams/wage_landing_progress", source))
 
 
 def run_stream_state_vs_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed wage rows of a data folder through the state comparison."""
     source = landing_pattern(data_dir, "wage_estimates")
     schema = spark.read.parquet(table_path(data_dir, "wage_estimates")).schema
-    out = stream_state_vs_weighted(spark, source, schema, new_run_folder(spark, "streams/state_partials"),
-                                   new_checkpoint_folder(spark, "streams/state_vs_weighted"))
+    out = stream_state_vs_weighted(spark, source, schema, lasting_folder(spark, "streams/state_partials", source),
+                                   lasting_folder(spark, "streams/state_vs_weighted_progress", source))
     return sort_by_keys(out, ["occ_code", "prim_state"])
 
 
 def run_stream_skill_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed skill rows of a data folder into a fresh curated skill table."""
+    """Stream the landed skill rows of a data folder into its curated skill table; a later call reads only new files."""
     source = landing_pattern(data_dir, "skill_ratings")
     schema = spark.read.parquet(table_path(data_dir, "skill_ratings")).schema
-    return stream_skill_landing(spark, source, schema, new_run_folder(spark, "streams/curated_skills"),
-                                new_checkpoint_folder(spark, "streams/skill_landing"))
+    return stream_skill_landing(spark, source, schema, lasting_folder(spark, "streams/curated_skills", source),
+                                lasting_folder(spark, "streams/skill_landing_progress", source))
 
 
 def run_stream_landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +130,5 @@ def run_stream_landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     source = landing_pattern(data_dir, "landed_files")
     schema = spark.read.parquet(table_path(data_dir, "landed_files")).schema
     stream = landing_stream(spark, source, schema)
-    return stream_landed_archives(spark, stream, new_run_folder(spark, "streams/archives"),
-                                  new_checkpoint_folder(spark, "streams/landed_archives"))
+    return stream_landed_archives(spark, stream, lasting_folder(spark, "streams/archives", source),
+                                  lasting_folder(spark, "streams/landed_archives_progress", source))
