@@ -17,15 +17,15 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagewise.llm.hashing import in_slices, mix
 from wagewise.sources.workbooks import ship_code_with_tasks
 
 # Splits a text into contractions, words, numbers, punctuation and white space.
@@ -33,10 +33,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 _NO_RANK = 1 << 60
-_CACHED_STRETCHES = 600_000
+_CACHED_STRETCHES = 400_000
 _MORE_SPACE = re.compile(r" \s|\s ")
 # The split pattern looks at most this many characters past the end of a match.
 _LOOKAHEAD = 3
+# Pieces up to this many bytes are encoded together, so many at a time.
+_SHORT, _TOGETHER = 32, 16_384
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,17 +48,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-class _Stretches(dict):
-    """Token ids, as bytes, of stretches of text that follow a space; encoded when first asked for."""
-
-    def __init__(self, coder: ByteBpe) -> None:
-        self._coder = coder
-
-    def __missing__(self, stretch: str) -> bytes:
-        self[stretch] = found = self._coder.encode_afresh(" " + stretch)
-        return found
-
-
 class _Apart(dict):
     """Whether two neighbouring tokens survive the merging of their bytes; found out when first asked for."""
 
@@ -69,8 +61,8 @@ class _Apart(dict):
         """
         coder, (left, right), before = self._coder, pair, _NO_RANK
         while coder.ranks.get(coder.bytes_of[left] + coder.bytes_of[right], _NO_RANK) >= before:
-            halves = coder.halves_of(max(left, right))
-            if halves is None:
+            halves = coder.halves[max(left, right)].tolist()
+            if halves[0] < 0:
                 self[pair] = True
                 return True
             # Of equal merges the left one comes first, so the right one is undone first.
@@ -79,32 +71,118 @@ class _Apart(dict):
         return False
 
 
+def token_halves(ranks: dict[bytes, int]) -> np.ndarray:
+    """For each token, the two tokens whose merge makes it; -1 for a single byte."""
+    halves = np.full((max(ranks.values()) + 1, 2), -1, dtype=np.int64)
+    for data, token in ranks.items():
+        parts = [data[i:i + 1] for i in range(len(data))]
+        while len(parts) > 2:
+            pairs = [ranks.get(a + b, _NO_RANK) for a, b in zip(parts, parts[1:])]
+            at = pairs.index(min(pairs))
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        if len(parts) == 2:
+            halves[token] = ranks[parts[0]], ranks[parts[1]]
+    return halves
+
+
+class _ManyPieces:
+    """The prefix table of thousands of short pieces at once: one row a piece, filled in a column (prefix length) at a time."""
+
+    def __init__(self, bytes_of: list[bytes], halves: np.ndarray) -> None:
+        self._halves = halves
+        self._values = mix(np.arange(1, 257, dtype=np.uint64))
+        self.size = np.array([len(t) for t in bytes_of], dtype=np.int64)
+        self._power = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(self.size.max(), _BASE)]))
+        data, ends = np.frombuffer(b"".join(bytes_of), dtype=np.uint8), np.cumsum(self.size)
+        self._hash = np.zeros(len(bytes_of), dtype=np.uint64)
+        for at in range(int(self.size.max())):
+            longer = np.flatnonzero(self.size > at)
+            self._hash[longer] = self._hash[longer] * _BASE + self._values[data[(ends - self.size)[longer] + at]]
+        self._known = np.zeros(1 << 20, dtype=bool)
+        self._known[self._hash >> np.uint64(44)] = True
+        # Each table has a place for every token that found none in the tables before it.
+        self._tables, rest, shift = [], np.arange(len(bytes_of)), 42
+        while len(rest):
+            table = np.zeros(1 << 18, dtype=np.int32)
+            place = self._place(self._hash[rest], shift)
+            table[place] = rest
+            self._tables.append((shift, table))
+            rest, shift = rest[table[place] != rest], shift - 3
+
+    @staticmethod
+    def _place(hashes: np.ndarray, shift: int) -> np.ndarray:
+        return (hashes >> np.uint64(shift)) & np.uint64((1 << 18) - 1)
+
+    def _tokens(self, hashes: np.ndarray) -> np.ndarray:
+        """The token with each hash; -1 where there is none."""
+        out = np.full(hashes.shape, -1, dtype=np.int64)
+        flat, hashes = out.reshape(-1), hashes.reshape(-1)
+        at = np.flatnonzero(self._known[hashes >> np.uint64(44)])
+        asked = hashes[at]
+        for shift, table in self._tables:
+            token = table[self._place(asked, shift)]
+            found = self._hash[token] == asked
+            flat[at[found]] = token[found]
+            at, asked = at[~found], asked[~found]
+        return out
+
+    def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """As ``_Apart``, for many pairs."""
+        apart, asked, before = np.zeros(len(left), dtype=bool), np.arange(len(left)), np.full(len(left), _NO_RANK)
+        while len(asked):
+            merged = self._tokens(self._hash[left] * self._power[self.size[right]] + self._hash[right])
+            going = np.where(merged < 0, _NO_RANK, merged) >= before
+            whole = self._halves[np.maximum(left, right), 0] < 0
+            apart[asked[going & whole]] = True
+            go = going & ~whole
+            asked, left, right = asked[go], left[go], right[go]
+            undo_left = left > right
+            before = np.where(undo_left, left, right + 1)
+            left, right = np.where(undo_left, self._halves[left, 1], left), np.where(undo_left, right, self._halves[right, 0])
+        return apart
+
+    def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all pieces (the longest first) end to end, and how many each has."""
+        sizes = np.array([len(p) for p in pieces])
+        width = int(sizes[0])
+        data = np.zeros((len(pieces), width), dtype=np.uint8)
+        data[np.arange(width) < sizes[:, None]] = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        last, stretch = np.full((len(pieces), width + 1), -1, dtype=np.int64), np.zeros((len(pieces), width), dtype=np.uint64)
+        for end in range(1, width + 1):
+            rows = int(np.searchsorted(-sizes, -end, side="right"))
+            stretch[:rows, :end] = stretch[:rows, :end] * _BASE + self._values[data[:rows, end - 1]][:, None]
+            token, missing = self._tokens(stretch[:rows, :end]), np.arange(rows)
+            possible = token >= 0
+            while len(missing):
+                start = possible[missing].argmax(1)
+                found = token[missing, start]
+                valid = start == 0
+                valid[~valid] = self._apart(last[missing[~valid], start[~valid]], found[~valid])
+                last[missing[valid], end] = found[valid]
+                missing, start = missing[~valid], start[~valid]
+                possible[missing, start] = False
+        steps, row, at = [], np.arange(len(pieces)), sizes
+        while at.any():
+            steps.append(np.where(at > 0, last[row, at], -1))
+            at = at - np.where(at > 0, self.size[steps[-1]], 0)
+        tokens = np.column_stack(steps[::-1])
+        return tokens[tokens >= 0], (tokens >= 0).sum(1)
+
+
 class ByteBpe:
-    """Encoder and decoder for one set of ranks; keeps what it has learnt about pieces and token pairs."""
+    """Encoder and decoder for one set of ranks; keeps what it has learnt about words and token pairs."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, halves: np.ndarray | None = None) -> None:
         self.ranks = ranks
         self.split = regex.compile(pattern)
         self.bytes_of = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.bytes_of[rank] = token
+        self.halves = token_halves(ranks) if halves is None else halves
         self._longest = max(map(len, self.ranks))
         self._apart = _Apart(self)
-        self._halves: dict[int, tuple[int, int] | None] = {}
-        self._after_space = _Stretches(self)
-
-    def halves_of(self, token: int) -> tuple[int, int] | None:
-        """The two tokens whose merge makes this one; None for a single byte."""
-        known = self._halves.get(token, False)
-        if known is False:
-            data = self.bytes_of[token]
-            parts = [data[i:i + 1] for i in range(len(data))]
-            while len(parts) > 2:
-                pairs = [self.ranks.get(a + b, _NO_RANK) for a, b in zip(parts, parts[1:])]
-                at = pairs.index(min(pairs))
-                parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            known = self._halves[token] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
-        return known
+        self._many = _ManyPieces(self.bytes_of, self.halves)
+        self._after_space: dict[str, bytes] = {}
 
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of every prefix of ``data``, the shortest first.
@@ -130,29 +208,67 @@ class ByteBpe:
             end -= len(self.bytes_of[last[end - 1]])
         return out[::-1]
 
-    def piece_tokens(self, piece: str) -> list[int]:
-        """The tokens of one match of the split pattern; a piece that is itself a token stays whole."""
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        return [whole] if whole is not None else self.read_off(self.last_tokens(data))
+    def _pieces(self, pieces: list[str]) -> tuple[bytes, np.ndarray]:
+        """Token ids of matches of the split pattern, as bytes end to end, and where each match's begin.
 
-    def encode_afresh(self, text: str) -> bytes:
-        return np.array([t for piece in self.split.findall(text) for t in self.piece_tokens(piece)], dtype=np.int32).tobytes()
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The token ids of a text; NULL has none.
+        A match that is itself a token stays whole.
+        """
+        kinds = dict.fromkeys(pieces)
+        whole, short, tokens, counts, order = [], [], [], [], []
+        for piece in kinds:
+            data = piece.encode()
+            token = self.ranks.get(data)
+            if token is not None:
+                whole.append(token)
+                order.append(piece)
+            elif len(data) <= _SHORT:
+                short.append((data, piece))
+            else:
+                tokens.append(self.read_off(self.last_tokens(data)))
+                counts.append([len(tokens[-1])])
+                kinds[piece] = len(counts) - 1
+        long = len(counts)
+        tokens.append(whole)
+        counts.append(np.ones(len(whole), dtype=np.int64))
+        short.sort(key=lambda s: len(s[0]), reverse=True)
+        for at in range(0, len(short), _TOGETHER):
+            found, count = self._many.encode([data for data, _ in short[at:at + _TOGETHER]])
+            tokens.append(found)
+            counts.append(count)
+        kinds.update(zip([*order, *(piece for _, piece in short)], range(long, long + len(order) + len(short))))
+        flat, size = np.concatenate(tokens).astype(np.int32), np.concatenate(counts).astype(np.int64)
+        kind = np.fromiter(map(kinds.__getitem__, pieces), np.int64, len(pieces))
+        bounds = np.concatenate([[0], np.cumsum(size[kind])])
+        begin = (np.cumsum(size) - size)[kind]
+        return flat[np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], size[kind])].tobytes(), 4 * bounds
+
+    def _learn(self, stretches: list[str]) -> None:
+        """Encode stretches of text that each follow a space. A piece that begins with a space begins the next of them."""
+        pieces = self.split.findall("".join([" " + s for s in stretches]))
+        ids, bounds = self._pieces(pieces)
+        edges = bounds[[*(i for i, piece in enumerate(pieces) if piece[0] == " "), len(pieces)]].tolist()
+        self._after_space.update(zip(stretches, (ids[a:b] for a, b in zip(edges, edges[1:]))))
+
+    def encode_many(self, texts: list[str | None]) -> list[bytes]:
+        """The token ids of each text, as the bytes of 32-bit numbers; NULL has none.
 
         The split pattern always cuts before a single space between two other
         characters, so what stands between such spaces is encoded once and looked up after that.
         """
-        if not text:
-            return np.zeros(0, dtype=np.int32)
-        if _MORE_SPACE.search(text) or text[0] == " " or text[-1] == " ":
-            return np.frombuffer(self.encode_afresh(text), dtype=np.int32)
-        first, *rest = text.split(" ")
+        cut = [[t] if _MORE_SPACE.search(t) or t[:1] == " " or t[-1:] == " " else t.split(" ") for t in (t or "" for t in texts)]
         if len(self._after_space) > _CACHED_STRETCHES:
             self._after_space.clear()
-        return np.frombuffer(self.encode_afresh(first) + b"".join(map(self._after_space.__getitem__, rest)), dtype=np.int32)
+        asked = set().union(*(parts[1:] for parts in cut)).difference(self._after_space)
+        if asked:
+            self._learn(list(asked))
+        heads = [self.split.findall(parts[0]) for parts in cut]
+        ids, bounds = self._pieces([piece for head in heads for piece in head])
+        edges = bounds[np.cumsum([0, *map(len, heads)])].tolist()
+        return [ids[a:b] + b"".join(map(self._after_space.__getitem__, parts[1:])) for a, b, parts in zip(edges, edges[1:], cut)]
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The token ids of one text."""
+        return np.frombuffer(self.encode_many([text])[0], dtype=np.int32)
 
     def decode(self, ids: np.ndarray | list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, np.asarray(ids).tolist()))
@@ -206,33 +322,36 @@ def share_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
     ``path`` is a rank file, by default the 50k vocabulary in the folder that TOKENIZER_DIR names.
     """
     ship_code_with_tasks()
-    return spark.sparkContext.broadcast(read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
+    ranks = read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return spark.sparkContext.broadcast((ranks, token_halves(ranks)))
 
 
 def _coder(ranks: Broadcast) -> ByteBpe:
     """The Python worker's coder. It stays with the broadcast, so later tasks of the worker profit from what it has learnt."""
     if not hasattr(ranks, "coder"):
-        ranks.coder = ByteBpe(ranks.value)
+        ranks.coder = ByteBpe(ranks.value[0], halves=ranks.value[1])
     return ranks.coder
 
 
 def encode_column(ranks: Broadcast, text: Column) -> Column:
     """Token ids of a text column as array<int>; NULL and empty texts have none."""
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(ranks)
-        for texts in batches:
-            yield pd.Series([coder.encode(t) for t in texts], dtype=object)
+    def encoded(texts: pa.Array) -> pa.Array:
+        found = _coder(ranks).encode_many(texts.to_pylist())
+        ends = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), dtype=np.int32))
+
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return in_slices(encoded, texts)
     return encode(text)
 
 
 def decode_column(ranks: Broadcast, ids: Column) -> Column:
     """The bytes that the token ids stand for."""
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(ranks)
-        for lists in batches:
-            yield pd.Series([coder.decode(i) if i is not None else None for i in lists], dtype=object)
+    @F.arrow_udf("binary")
+    def decode(lists: pa.Array) -> pa.Array:
+        bytes_of = _coder(ranks).decode
+        return pa.array([bytes_of(i.values.to_numpy()) if i.is_valid else None for i in lists], pa.binary())
     return decode(ids)
 
 
