@@ -130,6 +130,31 @@ def test_missing_patterns_and_alerts_run(spark, sf_small):
     assert any(r.alert == "high_correlation" and r.other_column for r in alerts)
 
 
+def test_alerts_and_missing_patterns_by_hand(spark):
+    rows = [(float(i), 2.0 * i, 0.0 if i < 5 else 1.0, None if i < 4 else 7.0, None) for i in range(10)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double")
+    alerts = {(r.column_name, r.alert, r.other_column): r.value for r in prof.profile_alerts(df, ["a", "b", "c"]).collect()}
+    assert {k: v for k, v in alerts.items() if k[1] != "high_correlation"} == {
+        ("a", "unique", None): None, ("b", "unique", None): None, ("a", "zeros", None): 0.1, ("b", "zeros", None): 0.1,
+        ("c", "zeros", None): 0.5, ("d", "constant", None): None, ("d", "missing", None): 0.4, ("e", "empty", None): None, ("e", "missing", None): 1.0}
+    assert alerts["a", "high_correlation", "b"] == pytest.approx(1.0)
+    patterns = {tuple(r.missing_columns): (r.rows, r.share) for r in prof.profile_missing_patterns(df).collect()}
+    assert patterns == {("d", "e"): (4, 0.4), ("e",): (6, 0.6)}
+
+
+def test_small_variations_correlate_and_constants_do_not(spark):
+    # Only the row without a partner makes b large; within the pair's rows it varies little, and c not at all.
+    rows = [(float(i), 1.0 + i * 5e-6, 3.1) for i in range(20)] + [(None, 1e3, 9e9)]
+    found = {(r.column_a, r.column_b): r.pearson for r in prof.profile_correlations(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()}
+    assert found["a", "b"] == pytest.approx(1.0, abs=1e-3)
+    assert found["a", "c"] is None
+
+
+def test_repeated_rows_are_listed_once_with_their_count(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (1, "x"), (2, "y"), (2, "y"), (2, "y")], "a int, b string")
+    assert sorted(tuple(r) for r in prof.profile_duplicate_rows(df).collect()) == [(1, None, 2), (2, "y", 3)]
+
+
 def test_numeric_approx_within_rank_error(spark, sf_mid):
     exact = {r.column_name: r for r in profiles.run_profile_numeric(spark, sf_mid).collect()}
     approx = {r.column_name: r for r in profiles.run_profile_numeric_approx(spark, sf_mid).collect()}

@@ -205,13 +205,20 @@ def profile_frequencies(df: DataFrame, columns: Sequence[str] | None = None, k:
 
 def profile_heavy_hitters(df: DataFrame, columns: Sequence[str] | None = None,
                           min_share: float = 0.01) -> DataFrame:
-    """Every value whose count is at least ``min_share`` of all rows, per column."""
-    counts = _value_counts(df, list(columns or _text_columns(df)))
-    totals = counts.groupBy("column_name").agg(F.sum("count").alias("_rows"))
-    joined = counts.where(F.col("value").isNotNull()).join(F.broadcast(totals), on="column_name")
-    return joined.where(F.col("count") >= F.lit(min_share) * F.col("_rows")).select(
-        "column_name", "value", F.col("count").cast("long").alias("count"),
-        (F.col("count") / F.col("_rows")).alias("share"))
+    """Every value whose count is at least ``min_share`` of all rows, per column.
+
+    A frequent-items sketch names the candidates (it misses none, and holds at
+    most ``2 / min_share`` a column); only those are counted exactly.
+    """
+    cols = list(columns or _text_columns(df))
+    rows = df.count()
+    sketch = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).freqItems(cols, min_share / 2)
+    per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_freqItems").alias("items")) for c in cols])
+    candidates = sketch.select(F.explode(per_column).alias("c")).select("c.column_name", F.explode("c.items").alias("value"))
+    counts = _long_text(df, cols).join(F.broadcast(candidates), on=["column_name", "value"]) \
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    return counts.where(F.col("count") >= min_share * rows).select(
+        "column_name", "value", "count", F.try_divide(F.col("count"), F.lit(rows)).alias("share"))
 
 
 def _bin_stats(long: DataFrame, bins: int) -> DataFrame:
@@ -278,9 +285,10 @@ def profile_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _top_tokens(df: DataFrame, columns: Sequence[str], tokens, name: str, k: int) -> DataFrame:
-    long = _long_text(df, columns).where(F.col("value").isNotNull())
-    exploded = long.select("column_name", F.explode(tokens(F.col("value"))).alias(name))
-    counts = exploded.groupBy("column_name", name).agg(F.count(F.lit(1)).alias("count"))
+    """Each distinct value is split once and its tokens count as often as the value occurs."""
+    values = _value_counts(df, columns).where(F.col("value").isNotNull())
+    exploded = values.select("column_name", "count", F.explode(tokens(F.col("value"))).alias(name))
+    counts = exploded.groupBy("column_name", name).agg(F.sum("count").alias("count"))
     top = top_k_per_group(counts, ["column_name"], k, [F.col("count").desc(), F.col(name).asc()])
     return top.select("column_name", "rank", name, F.col("count").cast("long").alias("count"))
 
@@ -321,7 +329,7 @@ def profile_alerts(df: DataFrame, measures: Sequence[str], thresholds: dict[str,
     t.update(thresholds or {})
     cols = profile_columns(df).select("column_name", "nulls", "distinct", "null_share",
                                       (F.col("nulls") + F.col("non_null")).alias("rows"))
-    nums = profile_numeric(df, measures, approx=True).select("column_name", "zeros", "skewness")
+    nums = _moment_stats(_long_numbers(df, measures))
     rows_total = F.col("rows")
     basic = cols.select("column_name", F.explode(F.array(
         F.struct(F.lit("empty").alias("alert"), (F.col("distinct") == 0).alias("hit"),
@@ -336,9 +344,8 @@ def profile_alerts(df: DataFrame, measures: Sequence[str], thresholds: dict[str,
     basic = basic.where("a.hit").select("column_name", F.col("a.alert").alias("alert"),
                                          F.lit(None).cast("string").alias("other_column"),
                                          F.col("a.value").alias("value"))
-    total = df.count()
     numeric = nums.select("column_name", F.explode(F.array(
-        F.struct(F.lit("zeros").alias("alert"), (F.col("zeros") / F.lit(total)).alias("value")),
+        F.struct(F.lit("zeros").alias("alert"), F.try_divide("zeros", F.col("count") + F.col("missing")).alias("value")),
         F.struct(F.lit("skewed").alias("alert"), F.col("skewness").alias("value")),
     )).alias("a")).select("column_name", F.col("a.alert").alias("alert"), F.col("a.value").alias("value"))
     numeric = numeric.where(((F.col("alert") == "zeros") & (F.col("value") >= t["zeros"])) |

@@ -97,7 +97,9 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     adds up the patterns in which both columns are present, which gives the
     exact pairwise-complete sums without expanding rows into pairs. The
     column means (one number per column) only centre the values for
-    numerical stability.
+    numerical stability. A column varies within a pair's rows if its smallest
+    and largest values there differ; variation of less than about a ten-millionth
+    of their distance to the column's mean gives only two or three right digits.
     """
     cols = list(columns)
     means = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
@@ -107,6 +109,7 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     prepared = df.select(mask.alias("_mask"), *[x.alias(f"c{i}") for i, x in enumerate(centred)])
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(f"c{i}").alias(f"s{i}") for i in range(len(cols))]
+    aggs += [f(f"c{i}").alias(f"{name}{i}") for name, f in (("lo", F.min), ("hi", F.max)) for i in range(len(cols))]
     aggs += [F.sum(F.col(f"c{i}") * F.col(f"c{j}")).alias(f"q{i}_{j}")
              for i in range(len(cols)) for j in range(i, len(cols))]
     per_pattern = prepared.groupBy("_mask").agg(*aggs)
@@ -116,19 +119,18 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.when(((F.col("_mask").bitwiseAND(1 << i)) != 0) & ((F.col("_mask").bitwiseAND(1 << j)) != 0),
                F.lit(True)).otherwise(F.lit(False)).alias("both"),
         F.col("n").alias("n"), F.col(f"s{i}").alias("sx"), F.col(f"s{j}").alias("sy"),
+        *[F.col(f"{end}{k}").alias(f"{end}_{side}") for end in ("lo", "hi") for k, side in ((i, "x"), (j, "y"))],
         F.col(f"q{i}_{i}").alias("qxx"), F.col(f"q{j}_{j}").alias("qyy"), F.col(f"q{i}_{j}").alias("qxy"))
         for i, j in pairs])
     long = per_pattern.select(F.explode(rows).alias("p")).select("p.*").where("both")
     sums = long.groupBy("column_a", "column_b").agg(
+        (F.max("hi_x") > F.min("lo_x")).alias("x_varies"), (F.max("hi_y") > F.min("lo_y")).alias("y_varies"),
         F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
         F.sum("qxx").alias("qxx"), F.sum("qyy").alias("qyy"), F.sum("qxy").alias("qxy"))
     n = F.col("n").cast("double")
     sxy = F.col("qxy") - F.col("sx") * F.col("sy") / n
-    # A variance that is rounding noise relative to its sum of squares counts as zero.
-    raw_xx = F.col("qxx") - F.col("sx") * F.col("sx") / n
-    raw_yy = F.col("qyy") - F.col("sy") * F.col("sy") / n
-    sxx = F.when(raw_xx > F.lit(1e-12) * F.col("qxx"), raw_xx).otherwise(F.lit(0.0))
-    syy = F.when(raw_yy > F.lit(1e-12) * F.col("qyy"), raw_yy).otherwise(F.lit(0.0))
+    sxx = F.when(F.col("x_varies"), F.col("qxx") - F.col("sx") * F.col("sx") / n).otherwise(F.lit(0.0))
+    syy = F.when(F.col("y_varies"), F.col("qyy") - F.col("sy") * F.col("sy") / n).otherwise(F.lit(0.0))
     finished = sums.select("column_a", "column_b", F.col("n"), sxy.alias("sxy"), sxx.alias("sxx"), syy.alias("syy"))
     every_pair = [(cols[i], cols[j]) for i, j in pairs]
     all_pairs = df.sparkSession.createDataFrame(every_pair, "column_a string, column_b string")
