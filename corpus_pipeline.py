@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from wagewise.llm import byte_bpe, decontamination, near_dedup, quality_classifier, substring_dedup
 from wagewise.session import checkpoint_root
 
+# Documents that share so many of their shingles, in percent, are near-duplicates.
+SIMILAR_PERCENT = 80
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -25,7 +28,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_dedup.near_duplicate_groups(docs)
+    groups = near_dedup.near_duplicate_groups(docs, percent=SIMILAR_PERCENT)
     return docs.join(groups.where("id = component_id").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
 

@@ -7,6 +7,7 @@
    in several hundred thousand. The 60 positions are cut into 12 chunks: if at most 23
    differ, some chunk has at most one difference (pigeonhole). Each chunk is
    looked up once for every position left out, which finds all pairs under the threshold.
+   Lower percentages get shorter chunks, and with them a larger distance (29 at 80%).
 3. Among documents with a common key, those within the threshold are chained into candidate
    clusters; no pairs leave the task.
 4. Within each cluster, links are decided on the full shingle sets. Connected
@@ -20,6 +21,8 @@ NULL texts and texts without words have an empty set and are linked with nothing
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,9 +35,9 @@ from wagewise.session import checkpointed
 
 SHINGLE_WORDS = 5
 LINK_PERCENT = 85
-CHUNKS, CHUNK_POSITIONS = 12, 5
-POSITIONS = CHUNKS * CHUNK_POSITIONS
-MAX_DISTANCE = 2 * CHUNKS - 1
+POSITIONS = 60
+# At most this share of the pairs at the percentage itself may differ in more positions than the look-up covers.
+MAX_MISSED = 1e-5
 # Limits of one task's share of a key (documents) and of a cluster (shingles); larger ones are dealt out in blocks.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2000, 500_000
 
@@ -43,6 +46,22 @@ _SUMMARY_TYPE = pa.struct([("n", pa.int64()), ("low", pa.int64()), ("high", pa.i
 _EDGES = "a long, b long"
 
 
+def missed_share(percent: int, distance: int) -> float:
+    """The share of pairs with ``percent`` of their shingles in common whose signatures differ in more than ``distance`` positions."""
+    differ = 1 - percent / 100
+    return sum(math.comb(POSITIONS, k) * differ ** k * (1 - differ) ** (POSITIONS - k) for k in range(distance + 1, POSITIONS + 1))
+
+
+def chunk_positions(percent: int) -> int:
+    """The longest chunks that still find the pairs at ``percent``; two positions find every pair with any in common."""
+    return next((size for size in (5, 4, 3) if missed_share(percent, max_distance(size)) <= MAX_MISSED), 2)
+
+
+def max_distance(chunk: int) -> int:
+    """In how many positions signatures may differ so that one chunk of ``chunk`` positions has at most one difference."""
+    return 2 * (POSITIONS // chunk) - 1
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts end to end, and where each text's begin."""
     data, bounds = joined_bytes(texts)
@@ -83,19 +102,21 @@ def summary_column(text: Column) -> Column:
     return summary(text)
 
 
-def key_column(signature: Column) -> Column:
+def key_column(signature: Column, chunk_size: int) -> Column:
     """The look-up keys of a signature: each chunk with each of its positions left out."""
+    chunks = POSITIONS // chunk_size
+
     @F.arrow_udf("array<long>")
     def keys(signatures: pa.Array) -> pa.Array:
-        rows = np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint16).reshape(-1, CHUNKS, CHUNK_POSITIONS).astype(np.uint64)
+        rows = np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint16).reshape(-1, chunks, chunk_size).astype(np.uint64)
         out = np.empty((len(rows), POSITIONS), dtype=np.uint64)
-        for left_out in range(CHUNK_POSITIONS):
-            for chunk in range(CHUNKS):
-                key = np.full(len(rows), chunk * CHUNK_POSITIONS + left_out + 1, dtype=np.uint64)
-                for k in range(CHUNK_POSITIONS):
+        for left_out in range(chunk_size):
+            for chunk in range(chunks):
+                key = np.full(len(rows), chunk * chunk_size + left_out + 1, dtype=np.uint64)
+                for k in range(chunk_size):
                     if k != left_out:
                         key = mix(key * np.uint64(3) + rows[:, chunk, k])
-                out[:, chunk * CHUNK_POSITIONS + left_out] = key
+                out[:, chunk * chunk_size + left_out] = key
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * POSITIONS, pa.array(out.ravel().view(np.int64)))
     return keys(signature)
 
@@ -128,24 +149,26 @@ def _linked(count: int, near) -> np.ndarray:
     return component
 
 
-def _close_signatures(table: pa.Table) -> pa.Table:
-    """Chains of documents within the signature distance, for each key of a bucket."""
-    keys, ids = (table[c].to_numpy() for c in ("slot", "id"))
-    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint16).reshape(-1, POSITIONS)
-    order = np.argsort(keys, kind="stable")
-    edges = np.append(np.flatnonzero(np.diff(keys[order], prepend=keys[order][0] - 1)), len(keys))
-    out = []
-    for a, b in zip(edges[:-1], edges[1:]):
-        members = order[a:b]
-        if b - a == 2:
-            if (signatures[members[0]] != signatures[members[1]]).sum() <= MAX_DISTANCE:
-                out.append([ids[members].max(keepdims=True), ids[members].min(keepdims=True)])
-        elif b - a > 2:
-            own = signatures[members]
-            out.append(_stars_of(ids[members], _linked(len(own), lambda k: (own != own[k]).sum(1) <= MAX_DISTANCE)))
-    a, b = (np.concatenate([e[k] for e in out]) if out else np.zeros(0, np.int64) for k in (0, 1))
-    found = np.unique(np.column_stack([a, b]), axis=0)
-    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+def _close_signatures(distance: int):
+    def close(table: pa.Table) -> pa.Table:
+        """Chains of documents within the signature distance, for each key of a bucket."""
+        keys, ids = (table[c].to_numpy() for c in ("slot", "id"))
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint16).reshape(-1, POSITIONS)
+        order = np.argsort(keys, kind="stable")
+        edges = np.append(np.flatnonzero(np.diff(keys[order], prepend=keys[order][0] - 1)), len(keys))
+        out = []
+        for a, b in zip(edges[:-1], edges[1:]):
+            members = order[a:b]
+            if b - a == 2:
+                if (signatures[members[0]] != signatures[members[1]]).sum() <= distance:
+                    out.append([ids[members].max(keepdims=True), ids[members].min(keepdims=True)])
+            elif b - a > 2:
+                own = signatures[members]
+                out.append(_stars_of(ids[members], _linked(len(own), lambda k: (own != own[k]).sum(1) <= distance)))
+        a, b = (np.concatenate([e[k] for e in out]) if out else np.zeros(0, np.int64) for k in (0, 1))
+        found = np.unique(np.column_stack([a, b]), axis=0)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+    return close
 
 
 def _link_sets(percent: int):
@@ -171,15 +194,16 @@ def _link_sets(percent: int):
 def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = LINK_PERCENT) -> DataFrame:
     """Per row of ``df``: id, n_shingles and component_id, the smallest id that links lead to (its own included)."""
     ship_code_with_tasks()
+    chunk = chunk_positions(percent)
     rows = checkpointed(df.select(F.col(id_col).alias("id"), summary_column(F.col(text_col)).alias("s")).select("id", "s.*"))
     classes = rows.where("n > 0").groupBy("low", "high", "n").agg(F.min_by("signature", "id").alias("signature"), F.min("id").alias("id"))
     classes = checkpointed(classes.where("id is not null"))
-    keys = classes.select("id", F.explode(key_column(F.col("signature"))).alias("key"))
+    keys = classes.select("id", F.explode(key_column(F.col("signature"), chunk)).alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     found = _in_blocks(keys.join(shared, "key"), F.ceil(F.col("members") / BLOCK_DOCUMENTS))
     slots = found.select("id", F.xxhash64("key", "part").alias("slot")).join(classes.select("id", "signature"), "id")
     buckets = F.pmod("slot", F.lit(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4))
-    close = slots.withColumn("bucket", buckets).groupBy("bucket").applyInArrow(_close_signatures, _EDGES)
+    close = slots.withColumn("bucket", buckets).groupBy("bucket").applyInArrow(_close_signatures(max_distance(chunk)), _EDGES)
     clusters = connected_components(close)
     members = clusters.join(classes.select("id", "n"), "id")
     sizes = members.groupBy("component").agg(F.sum("n").alias("shingles"))
