@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewise.llm import byte_bpe, decontamination, near_dedup, quality_classifier, substring_dedup
-from wagewise.session import checkpoint_root
+from wagewise.session import checkpoint_root, checkpointed
 
 # Documents that share so many of their shingles, in percent, are near-duplicates.
 SIMILAR_PERCENT = 80
+ROW_KEY = "_row_key"
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,9 +28,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_dedup.near_duplicate_groups(docs, percent=SIMILAR_PERCENT)
-    return docs.join(groups.where("id = component_id").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    # Ids can be missing or stand in several rows, so every row is grouped under a key of its own.
+    keyed = checkpointed(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+    groups = near_dedup.near_duplicate_groups(keyed, ROW_KEY, percent=SIMILAR_PERCENT).withColumnRenamed("id", ROW_KEY)
+    ranked = groups.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY)
+    first = ranked.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)).alias("first"))
+    return keyed.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
