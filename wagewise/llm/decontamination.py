@@ -1,11 +1,12 @@
 """Benchmark passages in a corpus, found even where a fifth of their words was changed, added or dropped.
 
-Every window of a document that has the size of a benchmark item is embedded by
-a CGK walk: a random walk over its words repeats or skips them, so that texts
+Stretches of documents and benchmark items are embedded by CGK walks: a random
+walk over the words repeats or skips them, so that texts
 at a small edit distance mostly give the same output, step by step. Edit
 distance becomes Hamming distance, for which sampling a few steps is a
-locality-sensitive hash. Windows and items that agree in the sampled steps of
-any of the walks are compared exactly, by the edit distance in words between
+locality-sensitive hash. Walks start all over an item, so that edits bunched in one
+part of it leave the walks of the others alone. Where a document and an item agree in the sampled steps of
+any of the walks, they are compared exactly, by the edit distance in words between
 the item and the best-fitting stretch of the document.
 
 Windows that share too few pairs of neighbouring words with the benchmark to
@@ -31,7 +32,9 @@ from wagewise.llm.hashing import in_slices, joined_bytes, lower_ascii, mix, word
 from wagewise.sources.workbooks import ship_code_with_tasks
 
 MAX_EDITS = 0.2
-WALKS, SAMPLES, SAMPLED_STEPS = 6, 4, 3
+WALKS, SAMPLES, SAMPLED_STEPS = 6, 4, 4
+# A walk starts at every START_WORDS-th word of an item and takes STEPS steps.
+START_WORDS, STEPS = 2, 16
 BLOCK_BYTES = 4 << 20
 
 LEAK = "array<struct<item_id: long, edits: int, item_words: int, first_word: long>>"
@@ -82,6 +85,24 @@ def fitting_edits(item: list[int], text: list[int]) -> tuple[int, int]:
     return row[at], begin[at]
 
 
+def fewest_edits(item: list[int], text: list[int]) -> int:
+    """The edits that ``fitting_edits`` finds, without the place: a column of differences at a time, as bits of whole numbers."""
+    full, top, score = (1 << len(item)) - 1, 1 << (len(item) - 1), len(item)
+    places: dict[int, int] = {}
+    for i, word in enumerate(item):
+        places[word] = places.get(word, 0) | 1 << i
+    more, less, best = full, 0, score
+    for word in text:
+        same = places.get(word, 0)
+        across = (((same & more) + more) ^ more) | same
+        up, down = less | (full & ~(across | more)), more & across
+        score += bool(up & top) - bool(down & top)
+        best = min(best, score)
+        up, down, same = up << 1 & full, down << 1 & full, same | less
+        more, less = down | (full & ~(same | up)), up & same
+    return best
+
+
 class ItemIndex:
     """Benchmark items of one block, with their sampled walks by size class (powers of two)."""
 
@@ -98,24 +119,23 @@ class ItemIndex:
         sizes = np.array([len(w) for _, w in self.items], dtype=np.int64)
         for power in sorted({int(n).bit_length() - 1 for n in sizes}):
             members = np.flatnonzero((sizes >= 1 << power) & (sizes < 2 << power))
-            steps = min(64, max(1, 3 * (1 << power) // 2))
-            keys, owners = [], []
             flat = np.concatenate([self.items[m][1] for m in members])
-            ends = np.cumsum(sizes[members])
-            for table, key in self.sampled(flat, ends - sizes[members], ends, steps):
-                keys.append(key)
-                owners.append(members)
-            keys, owners = np.concatenate(keys), np.concatenate(owners)
+            begins = np.cumsum(sizes[members]) - sizes[members]
+            owner = np.repeat(np.arange(len(members)), sizes[members])
+            offset = np.arange(len(flat)) - begins[owner]
+            starts = np.flatnonzero(offset % START_WORDS == 0)
+            keys = np.concatenate([key for _, key in self.sampled(flat, starts, (begins + sizes[members])[owner[starts]])])
             order = np.argsort(keys, kind="stable")
+            place = starts[order % len(starts)]
             needed = int((sizes[members] - 1 - 2 * (sizes[members] * max_edits).astype(int)).min())
-            self.classes.append((int(sizes[members].max()), steps, needed, keys[order], owners[order]))
+            self.classes.append((int(sizes[members].max()), needed, keys[order], members[owner[place]].astype(np.int32), offset[place].astype(np.int32)))
 
     @staticmethod
-    def sampled(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int):
+    def sampled(words: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         """(table, key of every start) for each sample of steps of each walk."""
         for walk in range(WALKS):
-            out = cgk_walk(words, starts, ends, walk, steps)
-            chosen = np.random.default_rng(walk).integers(0, steps, (SAMPLES, SAMPLED_STEPS))
+            out = cgk_walk(words, starts, ends, walk, STEPS)
+            chosen = np.random.default_rng(walk).integers(0, STEPS, (SAMPLES, SAMPLED_STEPS))
             for sample, picked in enumerate(chosen):
                 table, key = walk * SAMPLES + sample, np.zeros(len(starts), dtype=np.uint64)
                 for step in picked:
@@ -133,38 +153,45 @@ class ItemIndex:
         shared[shared] = np.isin(pairs[shared], self.pairs)
         before = np.concatenate([[0], np.cumsum(shared)])
         best: dict[tuple[int, int], dict] = {}
-        for size, steps, needed, keys, owners in self.classes:
+        at = np.arange(len(words))
+        for size, needed, keys, owners, offsets in self.classes:
             reach = size + int(size * self.max_edits)
-            last = np.minimum(np.arange(len(words)) + reach, len(pairs))
-            starts = np.flatnonzero(before[last] - before[np.minimum(np.arange(len(words)), len(pairs))] >= needed)
+            holds = before[np.minimum(at + reach, len(pairs))] - before[np.minimum(at, len(pairs))] >= needed
+            windows = np.concatenate([[0], np.cumsum(holds)])
+            starts = np.flatnonzero(windows[at + 1] > windows[np.maximum(at + 1 - reach, 0)])  # every word of such a window
             if not len(starts):
                 continue
             text = np.searchsorted(first, starts, side="right") - 1
-            hits = []
-            for _, key in self.sampled(words, starts, np.minimum(first[text + 1], starts + reach), steps):
+            hits: set[tuple[int, int, int]] = set()
+            for _, key in self.sampled(words, starts, first[text + 1]):
                 low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
-                for k in np.flatnonzero(high > low):
-                    hits += [(int(text[k]), int(m), int(starts[k])) for m in set(owners[low[k]:high[k]].tolist())]
-            for where, member, start in sorted(set(hits)):
-                self._verify(words, first, where, member, start, best)
+                hit = np.repeat(np.arange(len(key)), high - low)
+                entry = np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - high, high - low)
+                hits.update(zip(text[hit].tolist(), owners[entry].tolist(), (starts[hit] - offsets[entry]).tolist()))
+            compared = (-1, -1, 0)
+            for where, member, begin in sorted(hits):
+                # The stretch compared last also holds every fit of an item that begins up to two allowances later.
+                if compared[:2] != (where, member) or begin > compared[2] + 2 * int(len(self.lists[member]) * self.max_edits):
+                    self._verify(words, first, where, member, begin, best)
+                    compared = (where, member, begin)
         for (where, _), leak in sorted(best.items()):
             found[where].append(leak)
         return found
 
-    def _verify(self, words: np.ndarray, first: np.ndarray, where: int, member: int, start: int, best: dict) -> None:
-        """Keep the closest stretch of each text and item; a start inside one already compared adds nothing."""
+    def _verify(self, words: np.ndarray, first: np.ndarray, where: int, member: int, begin: int, best: dict) -> None:
+        """Compare an item with the text around where it would begin, and keep the closest stretch of each text and item."""
         item_id, item = self.items[member][0], self.lists[member]
         allowed = int(len(item) * self.max_edits)
         known = best.get((where, member))
-        if known and (known["edits"] == 0 or abs(start - first[where] - known["first_word"]) <= allowed):
+        if known and known["edits"] == 0:
             return
-        begin = max(int(first[where]), start - allowed)
-        stretch = words[begin:min(int(first[where + 1]), start + len(item) + 3 * allowed)].tolist()
+        low = max(int(first[where]), begin - 2 * allowed)
+        stretch = words[low:max(low, min(int(first[where + 1]), begin + len(item) + 4 * allowed))].tolist()
         if sum(map(set(stretch).__contains__, item)) < len(item) - allowed:
             return
-        edits, at = fitting_edits(item, stretch)
-        if edits <= allowed and (known is None or edits < known["edits"]):
-            best[where, member] = {"item_id": item_id, "edits": edits, "item_words": len(item), "first_word": begin + at - int(first[where])}
+        if fewest_edits(item, stretch) <= (allowed if known is None else known["edits"] - 1):
+            edits, at = fitting_edits(item, stretch)
+            best[where, member] = {"item_id": item_id, "edits": edits, "item_words": len(item), "first_word": low + at - int(first[where])}
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
