@@ -8,11 +8,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from tests.llm.texts import SCHEMA, WORD, documents
-from wagewise.llm import byte_bpe, chat_format, ngram_lm
+from wagewise.llm import byte_bpe, cells, chat_format, ngram_lm
 
 PARTS = ["'", "re", " ", "  ", "\n", "a", "the", "é", "日本", "9", "!!", "<|endoftext|>", "\t", "ll", "s", "🙂", "\x00"]
 
@@ -69,10 +70,22 @@ def test_scores_by_single_words_are_exact_and_the_model_is_a_distribution(spark)
     # What a context's successors leave over is its backoff weight.
     contexts, words = np.repeat(np.arange(1, 4, dtype=np.uint64), 5), np.tile(np.arange(5, dtype=np.uint32), 3)
     counts = np.tile([1, 1, 1, 2, 5], 3)
-    trie = ngram_lm.NgramTrie(contexts, words, counts, np.full(15, 10))
-    seen, backoff = trie.look_up(contexts, words)
-    assert abs(ngram_lm.restored(seen)[:5].sum() + ngram_lm.restored(backoff)[0] - 1) < 0.06
-    assert ngram_lm.restored(trie.look_up(np.array([2], np.uint64), np.array([77], np.uint32))[0])[0] == 0
+    trie = ngram_lm.NgramTrie(contexts, words, counts)
+    seen, followers = trie.look_up(contexts, words)
+    discount = ngram_lm.discount_of(9, 3)
+    assert math.isclose(((seen[:5] - discount).sum() + discount * followers[0]) / 10, 1)
+    assert (seen == counts).all() and (followers == 5).all()
+    assert trie.look_up(np.array([2], np.uint64), np.array([77], np.uint32))[0][0] == 0
+
+
+def test_scores_do_not_depend_on_how_contexts_are_dealt_out(spark, monkeypatch):
+    rows = [*documents(6), (2000, "again and " * 300, "s", "", ""), (2001, "again unseen again new", "s", "", "")]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("train", F.col("doc_id") != 2001)
+    whole = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, "train").collect()}
+    monkeypatch.setattr(ngram_lm, "PART_TOKENS", 40)
+    monkeypatch.setattr(ngram_lm, "deal_into_cells", lambda df, i, t: cells.deal_into_cells(df, i, t, 20_000))
+    dealt = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, "train").collect()}
+    assert dealt == pytest.approx(whole, rel=1e-9)
 
 
 def test_conversations_read_back_and_shared_turns_stand_once(spark):

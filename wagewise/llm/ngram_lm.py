@@ -3,15 +3,16 @@
 The model is a trie of two levels: contexts, and the words that follow each.
 Both levels and the pointers between them are ascending numbers in Elias-Fano
 form (low bytes as they are, high bits as gaps), kept in a memory-mapped file
-with one byte for each probability. A word is looked up among the successors of
+with the count of each successor. A word is looked up among the successors of
 its context. Probabilities are smoothed by absolute discounting: what is taken from the
 words seen after a context goes to the smoothed frequency of single words.
 
 The trie grows with the corpus and never stands in one place: contexts are dealt out by
 hash, each task builds the trie of its share and answers what the documents
 ask about it, so scoring is exact for the whole corpus. Contexts with more than
-``PART_TOKENS`` tokens are dealt out in parts by the following word; how many different
-words follow them is then estimated from one part.
+``PART_TOKENS`` tokens are dealt out in parts by the following word. Every task also tells how
+many different words follow in such a part and how many pairs it saw once and twice, so that
+weights come from the sums of the whole corpus, however it was dealt out.
 
 Texts are lower-cased (A to Z) and end with an end token, which is also the context of the
 first word. NULL and empty texts are that token alone.
@@ -33,15 +34,12 @@ from wagewise.llm.hashing import joined_bytes, lower_ascii, mix, word_bounds, wo
 
 ADDED_COUNT = 0.1
 PART_TOKENS = 200_000
-# Steps of a tenfold change in which probabilities are stored.
-STEPS = 24
-_ABSENT = 255
 _END = np.uint64(0x5DEECE66D1234567)
 
 _WORDS = "bucket long, cell long, keys binary, counts binary"
 _TOTALS = "cell long, bucket long, totals binary, tokens long, words long"
 _PAIRS = "bucket long, cell long, keys binary, checks binary, counts binary, totals binary"
-_CODES = "cell long, bucket long, seen binary, backoff binary"
+_ANSWERS = "cell long, bucket long, seen binary, followers binary, once long, twice long, parts binary, part_followers binary"
 
 
 class EliasFano:
@@ -74,23 +72,15 @@ class EliasFano:
         return out | (high.astype(np.uint64) << np.uint64(8 * self.low_bytes)) if self.low_bytes < 8 else out
 
 
-def quantised(probability: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-np.log10(np.maximum(probability, 1e-300)) * STEPS), 0, _ABSENT - 1).astype(np.uint8)
-
-
-def restored(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes == _ABSENT, 0.0, 10.0 ** (-codes.astype(float) / STEPS))
+def discount_of(once: int, twice: int) -> float:
+    """What absolute discounting takes from every count, given how many pairs were seen once and twice."""
+    return once / (once + 2 * twice) if once else 0.5
 
 
 class NgramTrie:
-    """Contexts and their successors, from distinct ascending (context, word) pairs with their counts.
-
-    ``totals`` holds how often each pair's context occurs in all. Words are 32-bit numbers.
-    """
+    """Contexts and their successors, from distinct ascending (context, word) pairs with their counts. Words are 32-bit numbers."""
 
-    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> None:
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
-        discount = once / (once + 2 * twice) if once else 0.5
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> None:
         first = np.flatnonzero(np.diff(contexts, prepend=np.uint64(0)) != 0) if len(contexts) else np.zeros(0, np.int64)
         if len(contexts) and (not len(first) or first[0] != 0):
             first = np.concatenate([[0], first])
@@ -100,27 +90,28 @@ class NgramTrie:
         self.pointers = EliasFano(np.append(first, len(contexts)).astype(np.uint64))
         # Successors are numbered relative to their context's rank, which makes the level ascend.
         self.successors = EliasFano((rank << np.uint64(32)) | words.astype(np.uint64))
-        self.seen = quantised((counts - discount) / np.maximum(totals, 1))
-        whole = totals[first]
-        self.backoff = quantised(np.minimum(discount * followers * parts_of(whole) / np.maximum(whole, 1), 1.0))
         self._file = tempfile.TemporaryFile()
         for level in (self.contexts, self.pointers, self.successors):
             level.map_into(self._file)
+        at = self._file.seek(0, 2)
+        self._file.write(counts.astype("<u4").tobytes())
+        self._file.flush()
+        self.counts = np.memmap(self._file, "<u4", "r", at, (len(counts),)) if len(counts) else counts
 
     def look_up(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of the discounted probability of each word after its context, and of the context's backoff weight."""
-        seen, backoff = np.full(len(contexts), _ABSENT, np.uint8), np.zeros(len(contexts), np.uint8)
+        """How often each word follows its context, and how many different words do."""
+        seen, followers = np.zeros(len(contexts), np.uint32), np.zeros(len(contexts), np.uint32)
         known, pointers, successors = self.contexts.values(), self.pointers.values().astype(np.int64), self.successors.values()
         if not len(known):
-            return seen, backoff
+            return seen, followers
         rank = np.minimum(np.searchsorted(known, contexts), len(known) - 1)
         there = known[rank] == contexts
-        backoff[there] = self.backoff[rank[there]]
+        followers[there] = np.diff(pointers)[rank[there]]
         place = np.searchsorted(successors, (rank.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64))
         found = there & (place < pointers[rank + 1])
         found[found] = (successors[place[found]] & np.uint64(0xFFFFFFFF)) == words[found]
-        seen[found] = self.seen[place[found]]
-        return seen, backoff
+        seen[found] = self.counts[place[found]]
+        return seen, followers
 
 
 def parts_of(total: np.ndarray) -> np.ndarray:
@@ -128,6 +119,11 @@ def parts_of(total: np.ndarray) -> np.ndarray:
     return total // PART_TOKENS + 1
 
 
+def part_keys(contexts: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The keys under which parts of contexts are dealt out."""
+    return mix(contexts + parts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 class _Tokens:
     """The tokens of one cell's documents, each text closed by the end token."""
 
@@ -143,14 +139,16 @@ class _Tokens:
         self.train = train[self.text]
         self.words = Distinct(self.tokens, np.zeros(len(self.tokens), np.uint8))
 
+    def contexts(self) -> np.ndarray:
+        return np.concatenate([[_END], self.tokens[:-1]])
+
     def pairs(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, Distinct]:
         """Tokens whose context is known to the model, how often it occurs, and the distinct (context part, word) pairs."""
-        context = np.concatenate([[_END], self.tokens[:-1]])
         seen = np.concatenate([totals[self.words.kind[-1:]], totals[self.words.kind[:-1]]])  # a cell's last token is an end
         asked = np.flatnonzero(seen > 0)
         word = (self.tokens[asked] >> np.uint64(32)).astype(np.uint32)
         part = word.astype(np.uint64) % parts_of(seen[asked]).astype(np.uint64)
-        return asked, seen[asked], Distinct(mix(context[asked] + part * np.uint64(0x9E3779B97F4A7C15)), word)
+        return asked, seen[asked], Distinct(part_keys(self.contexts()[asked], part), word)
 
 
 def _sent(cell: int, buckets: range | np.ndarray, edges: np.ndarray, schema: str, **columns: np.ndarray) -> pa.Table:
@@ -194,10 +192,26 @@ def _ask_trie(table: pa.Table) -> pa.Table:
     pairs = Distinct(keys, checks)
     summed = np.bincount(pairs.kind, weights=counts).astype(np.int64)
     learnt = summed > 0
-    trie = NgramTrie(pairs.keys[learnt], pairs.checks[learnt], summed[learnt], totals[pairs.at][learnt])
-    seen, backoff = trie.look_up(pairs.keys, pairs.checks)
-    return pa.Table.from_pylist([{"cell": r["cell"], "bucket": r["bucket"], "seen": s.tobytes(), "backoff": b.tobytes()}
-                                 for r, s, b in zip(rows, _split(rows, seen[pairs.kind]), _split(rows, backoff[pairs.kind]))], schema=_arrow(_CODES))
+    trie = NgramTrie(pairs.keys[learnt], pairs.checks[learnt], summed[learnt])
+    seen, followers = trie.look_up(pairs.keys, pairs.checks)
+    parts, at = np.unique(pairs.keys[learnt & (parts_of(totals[pairs.at]) > 1)], return_counts=True)
+    sums = {"once": int((summed == 1).sum()), "twice": int((summed == 2).sum()),
+            "parts": zstandard.compress(parts.tobytes(), 1), "part_followers": zstandard.compress(at.astype(np.int64).tobytes(), 1)}
+    return pa.Table.from_pylist([{"cell": r["cell"], "bucket": r["bucket"], "seen": zstandard.compress(s.tobytes(), 1), "followers": zstandard.compress(f.tobytes(), 1)} | sums
+                                 for r, s, f in zip(rows, _split(rows, seen[pairs.kind]), _split(rows, followers[pairs.kind]))], schema=_arrow(_ANSWERS))
+
+
+def _followers_of_split(contexts: np.ndarray, totals: np.ndarray, answers: list[dict]) -> np.ndarray:
+    """How many different words follow each context that was dealt out in parts, summed over its parts."""
+    keys, counts = _gathered(answers, parts=np.uint64, part_followers=np.int64)
+    order = np.argsort(keys)
+    keys, counts = np.append(keys[order], np.uint64(0)), np.append(counts[order], 0)
+    distinct, first, kind = np.unique(contexts, return_index=True, return_inverse=True)
+    parts = parts_of(totals[first])
+    owner = np.repeat(np.arange(len(distinct)), parts)
+    asked = part_keys(distinct[owner], np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts))
+    place = np.searchsorted(keys[:-1], asked)
+    return np.bincount(owner, weights=np.where(keys[place] == asked, counts[place], 0), minlength=len(distinct))[kind]
 
 
 def score_texts(df: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,7 +238,8 @@ def score_texts(df: DataFrame, train_col: str, id_col: str = "doc_id", text_col:
         asked, totals, pairs = t.pairs(t.words.answered(answers.to_pylist(), "totals", np.int64, buckets))
         counts = np.bincount(pairs.kind, weights=t.train[asked], minlength=len(pairs.keys)).astype(np.uint32)
         edges = bucket_edges(pairs.keys, buckets)
-        return _sent(table[CELL][0].as_py(), np.flatnonzero(np.diff(edges)), edges, _PAIRS,
+        # Here too, every bucket hears from every cell.
+        return _sent(table[CELL][0].as_py(), range(buckets), edges, _PAIRS,
                      keys=pairs.keys, checks=pairs.checks, counts=counts, totals=totals[pairs.at])
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -232,18 +247,22 @@ def score_texts(df: DataFrame, train_col: str, id_col: str = "doc_id", text_col:
         counted = [r for r in told if r["totals"] is not None]
         totals = t.words.answered(counted, "totals", np.int64, buckets)
         tokens, vocabulary = (sum(r[name] for r in counted) for name in ("tokens", "words"))
-        asked, _, pairs = t.pairs(totals)
-        codes = [r for r in told if r["seen"] is not None]
-        seen, backoff = (pairs.answered(codes, field, np.uint8, buckets)[pairs.kind] for field in ("seen", "backoff"))
+        asked, whole, pairs = t.pairs(totals)
+        told = [{k: zstandard.decompress(v) if isinstance(v, bytes) else v for k, v in r.items()} for r in told if r["seen"] is not None]
+        seen, followers = (pairs.answered(told, field, np.uint32, buckets)[pairs.kind].astype(float) for field in ("seen", "followers"))
+        split = parts_of(whole) > 1
+        if split.any():
+            followers[split] = _followers_of_split(t.contexts()[asked[split]], whole[split], told)
+        discount = discount_of(*(sum(r[name] for r in told) for name in ("once", "twice")))
         count = totals[t.words.kind]
         base = (count + ADDED_COUNT) / (tokens + ADDED_COUNT * (vocabulary + 1))
         model = base.copy()
-        model[asked] = restored(seen) + restored(backoff) * base[asked]
+        model[asked] = (np.maximum(seen - discount, 0) + discount * followers * base[asked]) / whole
         per_text = [np.bincount(t.text, weights=w, minlength=len(t.size)) for w in (count > 0, np.log10(base), np.log10(model))]
         return pa.table({ROW: table[ROW], "n_tokens": t.size, "n_known": per_text[0].astype(np.int64),
                          "train_tokens": np.full(len(t.size), tokens), "base_score": per_text[1], "score": per_text[2]})
 
-    pairs = by_cell.cogroup(words.groupBy(CELL)).applyInArrow(send_pairs, _PAIRS).groupBy("bucket").applyInArrow(_ask_trie, _CODES)
+    pairs = by_cell.cogroup(words.groupBy(CELL)).applyInArrow(send_pairs, _PAIRS).groupBy("bucket").applyInArrow(_ask_trie, _ANSWERS)
     answers = words.unionByName(pairs, allowMissingColumns=True)
     added = [*[StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")], StructField("base_score", DoubleType()), StructField("score", DoubleType())]
     result = by_cell.cogroup(answers.groupBy(CELL)).applyInArrow(score, StructType([StructField(ROW, cells.rows.schema[ROW].dataType), *added]))
