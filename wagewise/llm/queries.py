@@ -7,10 +7,24 @@ so that results stay small and can be compared between runs.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagewise.llm import byte_bpe, decontamination, html_extract, near_dedup, ngram_lm, quality_classifier, quality_rules, substring_dedup, suffix_dedup
+from wagewise.llm import (
+    byte_bpe,
+    decontamination,
+    hash_tree,
+    html_extract,
+    near_dedup,
+    ngram_lm,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    suffix_dedup,
+    word_bpe,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +98,24 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text", _held_out(10).alias("held_out"))
     scored = ngram_lm.score_texts(documents.withColumn("train", ~F.col("held_out")), "train")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def word_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens with word ends of every document, and the text they stand for."""
+    vocabulary = word_bpe.share_vocabulary(spark)
+    encoded = word_bpe.encode_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    return encoded.select("doc_id", "n_tokens", _digest(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
+                          _digest(word_bpe.decode_column(vocabulary, F.col("token_ids"))).alias("decoded_sha256"))
+
+
+def verified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof of every document against the corpus's root digest, and what it says where a fifth of the texts were put in lower case."""
+    documents = _table(spark, data_dir, "documents")
+    values = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    presented = F.when(_held_out(5), hash_tree.record_digest(*(values | {"text": changed}).values()))
+    leaves = documents.select("doc_id", "source", hash_tree.record_digest(*values.values()).alias("leaf"), presented.alias("presented"))
+    proven = hash_tree.prove_rows(leaves, F.col("leaf"), "doc_id", "source")
+    folded = hash_tree.folded_root(F.coalesce("row.presented", "leaf"), F.col("path"))
+    out = proven.select("row.doc_id", "leaf", "subroot", "root", hash_tree.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
