@@ -21,6 +21,7 @@ from wagewise.llm import (
     ngram_lm,
     quality_classifier,
     quality_rules,
+    ranked_search,
     substring_dedup,
     suffix_dedup,
     word_bpe,
@@ -119,3 +120,8 @@ def verified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = hash_tree.folded_root(F.coalesce("row.presented", "leaf"), F.col("path"))
     out = proven.select("row.doc_id", "leaf", "subroot", "root", hash_tree.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
     return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=20)

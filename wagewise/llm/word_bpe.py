@@ -244,13 +244,14 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     ``path`` is a tokenizer file, by default the 49k word vocabulary in the folder that TOKENIZER_DIR names.
     """
     ship_code_with_tasks()
-    return spark.sparkContext.broadcast(read_vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
+    # Plain values, since workers without this package can't load its classes from a broadcast.
+    return spark.sparkContext.broadcast(vars(read_vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))))
 
 
 def _coder(vocabulary: Broadcast) -> WordBpe:
     """The Python worker's coder, kept with the broadcast between tasks."""
     if not hasattr(vocabulary, "word_coder"):
-        vocabulary.word_coder = WordBpe(vocabulary.value)
+        vocabulary.word_coder = WordBpe(Vocabulary(**vocabulary.value))
     return vocabulary.word_coder
 
 
