@@ -97,6 +97,11 @@ def ordered_concat(order: Column, value: Column, separator: str = ", ") -> Colum
     return F.array_join(F.transform(ordered, lambda s: s["v"]), separator)
 
 
+def exact_sum(col: Column) -> Column:
+    """Sum taken on exact decimals, returned as double; a plain sum where a number has no exact decimal."""
+    return F.when(F.count(exact(col)) == F.count(col), F.try_sum(exact(col)).cast("double")).otherwise(F.sum(col))
+
+
 def exact_mean(col: Column) -> Column:
     """Mean taken on exact decimals, returned as double.
 

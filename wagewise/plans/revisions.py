@@ -178,16 +178,19 @@ def run_upsert_wage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current()
 
 
-def _latest_sql() -> str:
+def _cleaned_sql() -> str:
     from wagewise.plans.sql_common import clean_text_sql, parse_number_sql
     cols = []
     for c in dict.fromkeys([*WAGE_KEY, *CURATED_WAGE_COLUMNS]):
         expr = parse_number_sql(f"lower({c})") if c in WAGE_MEASURES else clean_text_sql(f"lower({c})")
         cols.append(f"{expr} AS {c}")
-    cleaned = "SELECT " + ", ".join(cols) + ", source_file, sheet_row, loaded_at FROM wage_estimates"
+    return "SELECT " + ", ".join(cols) + ", source_file, sheet_row, loaded_at FROM wage_estimates"
+
+
+def _latest_sql() -> str:
     out = ", ".join(LATEST_COLUMNS)
     return f"""
-WITH cleaned AS ({cleaned}),
+WITH cleaned AS ({_cleaned_sql()}),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY area, naics, own_code, occ_code
                                          ORDER BY loaded_at DESC, source_file DESC, sheet_row DESC) AS rn
            FROM cleaned WHERE occ_code IS NOT NULL)
@@ -229,7 +232,8 @@ FROM ordered f JOIN ordered l
 WHERE f.up = 1 AND l.down = 1 AND f.files >= 2"""
 
 
-# Reference SQL (DuckDB): latest version per key, the revision audit and the wage changes.
+# Reference SQL (DuckDB): cleaned landed rows, the latest version per key, the revision audit and the wage changes.
+CLEANED_WAGE_ROWS_SQL = _cleaned_sql()
 UPSERT_WAGE_REVISIONS_SQL = _latest_sql()
 REVISION_AUDIT_SQL = _audit_sql()
 REVISION_WAGE_CHANGES_SQL = _changes_sql()

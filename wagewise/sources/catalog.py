@@ -46,17 +46,18 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 
 def write_table(df: DataFrame, qualified_name: str, mode: str = "replace",
-                partition_by: list[str] | None = None) -> None:
+                partition_by: list[str] | None = None, require_rows: bool = True) -> None:
     """Create and load a catalog table; 'replace' swaps the whole table, 'fail' refuses if it exists.
 
     A table is written to a new folder each time, so files that a stopped run left behind are never in the way.
 
     ``partition_by`` lays the table out in folders by those columns, so that
-    filters on them prune whole folders when the table is read.
+    filters on them prune whole folders when the table is read. Tables that may well be
+    empty, such as quarantines, pass ``require_rows=False``.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {sorted(WRITE_MODES)}, not {mode!r}")
-    if df.isEmpty():
+    if require_rows and df.isEmpty():
         raise EmptyInputError(f"table {qualified_name} would be empty; nothing to load")
     if partition_by:
         # Large partitions are split over tasks and small ones share a task, so files follow the data's size.
