@@ -41,8 +41,11 @@ def cast_decimal(col: Column, precision: int = 38, scale: int = 10) -> Column:
 
 
 def round_half_up(col: Column, scale: int = 2) -> Column:
-    """Round exactly to ``scale`` decimals, halves away from zero, as a double."""
-    return F.round(col.cast(EXACT_DECIMAL), scale).cast("double")
+    """Round exactly to ``scale`` decimals, halves away from zero, as a double.
+
+    Numbers of 1e28 and more have no decimals to round and stay as they are.
+    """
+    return F.coalesce(F.round(col.try_cast(EXACT_DECIMAL), scale).cast("double"), col.cast("double"))
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
@@ -74,5 +77,5 @@ def benchmark_ratio(value: Column, benchmark: Column) -> Column:
 
 def money_text(col: Column) -> Column:
     """'$' and whole dollars with thousands separators, halves to even; NULL stays NULL."""
-    rounded = F.bround(col.cast(EXACT_DECIMAL), 0)
-    return F.when(col.isNotNull(), F.concat(F.lit("$"), F.format_number(rounded, 0)))
+    whole = F.coalesce(F.format_number(F.bround(col.try_cast(EXACT_DECIMAL), 0), 0), F.format_number(col, 0))
+    return F.concat(F.lit("$"), whole)

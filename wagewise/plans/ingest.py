@@ -14,29 +14,31 @@ from wagewise.functions.text import normalize_header
 from wagewise.operators.cleaning import EmptyInputError
 from wagewise.schema import SKILL_SHEET_COLUMNS, WAGE_SHEET_COLUMNS
 from wagewise.session import checkpointed, new_run_folder
-from wagewise.sources.catalog import ensure_namespace
+from wagewise.sources.catalog import ensure_namespace, write_table
 from wagewise.sources.csv_io import write_csv
 from wagewise.sources.tables import read_landed_files
 from wagewise.sources.workbooks import (
-    decode_sheets,
+    decode_files,
+    files_without_rows,
     header_cells,
     list_archive_members,
     quarantine_reasons,
+    rows_of_files,
 )
 
 RAW_NAMESPACE = "raw"
+# Wages land in archives, skills as bare workbooks.
+WAGE_SUFFIX, SKILL_SUFFIX = ".zip", ".xlsx"
 
 
-def wage_archive_rows(landed: DataFrame) -> DataFrame:
-    """Raw wage rows decoded from every landed '.zip' archive's first workbook."""
-    zips = landed.where(F.lower(F.col("path")).endswith(".zip"))
-    return decode_sheets(zips, WAGE_SHEET_COLUMNS)
+def by_suffix(landed: DataFrame, suffix: str) -> DataFrame:
+    """The landed files whose path ends in ``suffix``, ignoring case."""
+    return landed.where(F.lower("path").endswith(suffix))
 
 
-def skill_workbook_rows(landed: DataFrame) -> DataFrame:
-    """Raw skill rows decoded from every landed bare '.xlsx' workbook."""
-    books = landed.where(F.lower(F.col("path")).endswith(".xlsx"))
-    return decode_sheets(books, SKILL_SHEET_COLUMNS)
+def wage_archive_rows(landed: DataFrame) -> DataFrame:
+    """Raw wage rows decoded from every landed '.zip' archive's first workbook."""
+    return rows_of_files(decode_files(by_suffix(landed, WAGE_SUFFIX), WAGE_SHEET_COLUMNS))
 
 
 def normalized_headers(landed: DataFrame) -> DataFrame:
@@ -51,19 +53,18 @@ def normalized_headers(landed: DataFrame) -> DataFrame:
     return cells.select("path", "position", "header", "normalized")
 
 
-def _ingest(spark: SparkSession, landed: DataFrame, rows: DataFrame, table: str, kind: str,
-            require_rows: bool) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, suffix: str, columns: list[str], table: str, require_rows: bool) -> DataFrame:
+    """Decode each file once; its rows and the files without any go to tables, and the rows also to CSV."""
     ensure_namespace(spark, RAW_NAMESPACE)
     qualified = f"{RAW_NAMESPACE}.{table}"
-    decoded = checkpointed(rows)
-    if require_rows and decoded.isEmpty():
-        raise EmptyInputError(f"no {kind} rows were decoded from the landed files")
-    decoded.write.format("parquet").mode("overwrite").option("path", new_run_folder(spark, f"tables/{qualified}")).saveAsTable(qualified)
-    written = spark.table(qualified)
-    write_csv(written, new_run_folder(spark, f"exports/raw/{table}"))
-    quarantine = quarantine_reasons(landed)
-    quarantine.write.format("parquet").mode("overwrite").saveAsTable(f"{RAW_NAMESPACE}.{table}_quarantine")
-    return written
+    decoded = checkpointed(decode_files(by_suffix(read_landed_files(spark, data_dir), suffix), columns))
+    rows = rows_of_files(decoded)
+    if require_rows and rows.isEmpty():
+        raise EmptyInputError(f"no rows for {qualified} were decoded from the landed files")
+    write_table(rows, qualified, require_rows=False)
+    write_csv(spark.table(qualified), new_run_folder(spark, f"exports/raw/{table}"))
+    write_table(files_without_rows(decoded), f"{qualified}_quarantine", require_rows=False)
+    return spark.table(qualified)
 
 
 def run_list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +74,12 @@ def run_list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest_wage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode landed wage archives into the raw wage-sheet table; returns its rows."""
-    landed = read_landed_files(spark, data_dir).where(F.lower(F.col("path")).endswith(".zip"))
-    return _ingest(spark, landed, wage_archive_rows(landed), "wage_sheet_rows", "wage", require_rows=True)
+    return _ingest(spark, data_dir, WAGE_SUFFIX, WAGE_SHEET_COLUMNS, "wage_sheet_rows", require_rows=True)
 
 
 def run_ingest_skill_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode landed skill workbooks into the raw skill-sheet table; returns its rows."""
-    landed = read_landed_files(spark, data_dir).where(F.lower(F.col("path")).endswith(".xlsx"))
-    return _ingest(spark, landed, skill_workbook_rows(landed), "skill_sheet_rows", "skill", require_rows=False)
+    return _ingest(spark, data_dir, SKILL_SUFFIX, SKILL_SHEET_COLUMNS, "skill_sheet_rows", require_rows=False)
 
 
 def run_quarantine_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

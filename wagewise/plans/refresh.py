@@ -4,8 +4,8 @@ Tables live in two namespaces, ``raw`` and ``curated``; every write replaces
 its table whole, so running a step again -- or again after a stop at any
 point -- leaves the same tables and never duplicates rows. Each layer table
 is also exported as a headed CSV folder. The four analysis views are
-persistent views over the catalog tables (never over session-only views),
-stated in Spark SQL below; tests check each against its DataFrame job.
+persistent views over the catalog tables (never over session-only views);
+their SQL is in :mod:`wagewise.plans.published`.
 """
 
 from __future__ import annotations
@@ -14,97 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wagewise.plans.layers import curate_skill_frame, curate_wage_frame, raw_layer
-from wagewise.schema import PARENT_METRIC_MEASURES, STATE_AVERAGE_NAMES
+from wagewise.plans.published import CURATED, view_queries
 from wagewise.session import new_run_folder
 from wagewise.sources.catalog import MANIFEST_SCHEMA, ensure_namespace, publish_view, write_table
 from wagewise.sources.csv_io import write_csv
 from wagewise.sources.tables import read_skills, read_wages
 
 RAW = "raw"
-CURATED = "curated"
 RAW_WAGES = f"{RAW}.wage_estimates"
 RAW_SKILLS = f"{RAW}.skill_ratings"
 CURATED_WAGES = f"{CURATED}.wages"
 CURATED_SKILLS = f"{CURATED}.skills"
 
 
-def _exact(expr: str) -> str:
-    return f"CAST({expr} AS DECIMAL(38,10))"
-
-
-def _round2(expr: str) -> str:
-    return f"CAST(round(CAST({expr} AS DECIMAL(38,10)), 2) AS DOUBLE)"
-
-
-def _weighted(num: str, den: str) -> str:
-    return f"try_divide(CAST({num} AS DOUBLE), CAST(nullif({den}, 0) AS DOUBLE))"
-
-
-# Spark SQL of the four published views, over the catalog tables.
-STATE_VS_WEIGHTED_VIEW_SQL = f"""
-WITH per_state AS (
-  SELECT occ_code, prim_state, min(occ_title) AS occ_title, sum(tot_emp) AS state_tot_emp,
-         avg(a_mean) AS state_a_mean, avg(h_mean) AS state_h_mean,
-         sum({_exact('tot_emp')}) AS w_sum, count(tot_emp) AS w_count,
-         sum({_exact('a_mean')} * {_exact('tot_emp')}) AS a_wsum,
-         sum({_exact('h_mean')} * {_exact('tot_emp')}) AS h_wsum
-  FROM {CURATED_WAGES} WHERE occ_code IS NOT NULL AND occ_code <> '00-0000'
-  GROUP BY occ_code, prim_state),
-bench AS (
-  SELECT *, {_weighted('sum(w_sum) OVER (PARTITION BY occ_code)', 'sum(w_count) OVER (PARTITION BY occ_code)')} AS avg_emp,
-         {_weighted('sum(a_wsum) OVER (PARTITION BY occ_code)', 'sum(w_sum) OVER (PARTITION BY occ_code)')} AS wa,
-         {_weighted('sum(h_wsum) OVER (PARTITION BY occ_code)', 'sum(w_sum) OVER (PARTITION BY occ_code)')} AS wh,
-         CAST(sum(w_sum) OVER (PARTITION BY occ_code) AS DOUBLE) AS total_emp_all_states
-  FROM per_state)
-SELECT occ_code, occ_title, prim_state, state_tot_emp, state_a_mean, state_h_mean, total_emp_all_states,
-       {_round2('avg_emp')} AS avg_emp_all_states, {_round2('wa')} AS weighted_annual_mean_wage,
-       {_round2('wh')} AS weighted_hourly_mean_wage, {_round2('state_a_mean - wa')} AS diff_annual_mean_wage,
-       {_round2('state_h_mean - wh')} AS diff_hourly_mean_wage,
-       {_round2('CASE WHEN wa > 0 THEN try_divide(state_a_mean, wa) END')} AS ratio_annual_mean_wage,
-       {_round2('CASE WHEN wh > 0 THEN try_divide(state_h_mean, wh) END')} AS ratio_hourly_mean_wage
-FROM bench"""
-
-_CHILDREN = f"SELECT DISTINCT split_part(onet_soc_code, '.', 1) AS occ_code, onet_soc_code FROM {RAW_SKILLS}"
-
-WEIGHTED_AVG_OVER_CHILDREN_VIEW_SQL = f"""
-WITH per_code AS (
-  SELECT occ_code, min(occ_title) AS occ_title, sum({_exact('tot_emp')}) AS w_sum, count(tot_emp) AS w_count,
-         sum({_exact('a_mean')} * {_exact('tot_emp')}) AS a_wsum,
-         sum({_exact('h_mean')} * {_exact('tot_emp')}) AS h_wsum
-  FROM {CURATED_WAGES} WHERE occ_code IS NOT NULL GROUP BY occ_code)
-SELECT p.occ_code, c.onet_soc_code, p.occ_title, {_round2('p.w_sum')} AS total_emp_sum,
-       {_round2(_weighted('p.w_sum', 'p.w_count'))} AS total_emp_avg,
-       {_round2(_weighted('p.a_wsum', 'p.w_sum'))} AS weighted_annual_mean_wage,
-       {_round2(_weighted('p.h_wsum', 'p.w_sum'))} AS weighted_hourly_mean_wage
-FROM per_code p JOIN ({_CHILDREN}) c ON c.occ_code = p.occ_code"""
-
-_AVGS = ", ".join(f"avg({src}) AS {out}" for src, out in STATE_AVERAGE_NAMES.items())
-STATE_AVG_OVER_CHILDREN_VIEW_SQL = f"""
-WITH averaged AS (
-  SELECT occ_code, annual, hourly, min(occ_title) AS occ_title, {_AVGS}
-  FROM {CURATED_WAGES} WHERE prim_state = 'md' AND occ_code IS NOT NULL GROUP BY occ_code, annual, hourly)
-SELECT a.occ_code, c.onet_soc_code, a.occ_title, {", ".join(f"a.{o}" for o in STATE_AVERAGE_NAMES.values())},
-       CAST(CASE WHEN a.annual IN ('true', 't', '1') THEN 1 ELSE 0 END AS INT) AS annual_flag,
-       CAST(CASE WHEN a.hourly IN ('true', 't', '1') THEN 1 ELSE 0 END AS INT) AS hourly_flag
-FROM averaged a JOIN ({_CHILDREN}) c ON c.occ_code = a.occ_code"""
-
-SKILLS_WITH_PARENT_WAGES_VIEW_SQL = f"""
-WITH parents AS (
-  SELECT occ_code, prim_state, min(occ_title) AS oews_occ_title,
-         {", ".join(f"avg({m}) AS {m}" for m in PARENT_METRIC_MEASURES)}
-  FROM {CURATED_WAGES} WHERE prim_state = 'md' AND occ_code IS NOT NULL GROUP BY occ_code, prim_state)
-SELECT s.onet_soc_code, s.title AS onet_job_title, s.element_id AS skill_id, s.element_name AS skill_description,
-       s.scale_id AS proficiency_lvl_id, o.occ_code AS oews_occ_code, o.oews_occ_title, o.prim_state,
-       {", ".join(f"o.{m}" for m in PARENT_METRIC_MEASURES)}
-FROM {RAW_SKILLS} s JOIN parents o ON o.occ_code = split_part(s.onet_soc_code, '.', 1)
-WHERE s.scale_id = 'im'"""
-
-VIEWS = {
-    "state_avg_over_children": STATE_AVG_OVER_CHILDREN_VIEW_SQL,
-    "skills_with_parent_wages": SKILLS_WITH_PARENT_WAGES_VIEW_SQL,
-    "weighted_avg_over_children": WEIGHTED_AVG_OVER_CHILDREN_VIEW_SQL,
-    "state_vs_weighted": STATE_VS_WEIGHTED_VIEW_SQL,
-}
+VIEWS = view_queries(CURATED_WAGES, RAW_SKILLS)
 
 VIEW_MANIFEST_SCHEMA = StructType([
     StructField("view_name", StringType(), False),

@@ -70,6 +70,14 @@ def write_table(df: DataFrame, qualified_name: str, mode: str = "replace",
     writer.saveAsTable(qualified_name)
 
 
+def point_table(spark: SparkSession, qualified_name: str, folder: str) -> None:
+    """Define or redefine a table as the Parquet files of a folder; files of the table's earlier folder stay."""
+    namespace, _, table = qualified_name.partition(".")
+    ensure_namespace(spark, namespace)
+    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{_check_identifier(table)}")
+    spark.sql(f"CREATE TABLE {namespace}.{table} USING parquet LOCATION '{folder}'")
+
+
 def layer_table_name(name: str) -> str:
     """Layer tables drop a trailing '_df' from frame names (only as a suffix)."""
     return name[: -len("_df")] if name.endswith("_df") else name

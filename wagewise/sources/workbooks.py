@@ -249,57 +249,76 @@ def list_archive_members(landed: DataFrame) -> DataFrame:
     return zips.mapInPandas(members, MEMBER_SCHEMA)
 
 
-def decode_sheets(landed: DataFrame, columns: Sequence[str], chunk_rows: int = 10000) -> DataFrame:
-    """Decode each landed file's first sheet into (path, sheet_row, *columns), all text.
+def decode_files(landed: DataFrame, columns: Sequence[str], chunk_rows: int = 10000) -> DataFrame:
+    """Decode each landed file's first sheet: (path, sheet_row, *columns, reason, length), all cells as text.
 
     Header names are normalised; cells under a header outside ``columns`` are
-    dropped and columns without a header are NULL. Files that cannot be
-    opened, are damaged anywhere, or hold no workbook give no rows at all: a
-    file's rows leave the task only once its last one has been read. A file whose
-    headers are empty or collide after normalisation fails the job.
+    dropped and columns without a header are NULL. A file that cannot be
+    opened, is damaged anywhere, or holds no rows gives a single row with the reason and its
+    length instead: a file's rows leave the task only once its last one has been read. A file whose
+    headers are empty or collide after normalisation fails the job, unless no columns are asked for.
     """
     cols = list(columns)
-    schema = ", ".join(["path string", "sheet_row int", *[f"{c} string" for c in cols]])
+    fields = [("path", "string", pa.string()), ("sheet_row", "int", pa.int32()), *[(c, "string", pa.string()) for c in cols],
+              ("reason", "string", pa.string()), ("length", "long", pa.int64())]
+    types = pa.schema([(name, kind) for name, _, kind in fields])
+
+    def packed(rows: list[list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types.types)], schema=types)
+
+    def sheet(path: str, content: bytes) -> tuple[str | None, list[pa.RecordBatch]]:
+        """Why a file has no rows, or its rows."""
+        if not path.lower().endswith((".zip", ".xlsx")):
+            return NOT_LANDING_TYPE, []
+        try:
+            book = workbook_bytes_of(path, content)
+            if book is None:
+                return NO_WORKBOOK, []
+            out: list[list] = []
+            read: list[pa.RecordBatch] = []
+            positions: dict[int, int] = {}
+            for number, cells in sheet_rows(book):
+                if number == 1:
+                    names = _checked_names(path, {pos: (text or "") for pos, text in cells.items()}) if cols else {}
+                    positions = {pos: 2 + cols.index(name) for pos, name in names.items() if name in cols}
+                    continue
+                record = [path, number] + [None] * (len(cols) + 2)
+                for pos, text in cells.items():
+                    if pos in positions:
+                        record[positions[pos]] = text
+                out.append(record)
+                if len(out) >= chunk_rows:
+                    read.append(packed(out))
+                    out = []
+            if out:
+                read.append(packed(out))
+            return (None, read) if read else (EMPTY_SHEET, [])
+        except UnreadableWorkbook:
+            return UNREADABLE, []
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, length, content in zip(*(c.to_pylist() for c in batch.columns)):
+                reason, rows = sheet(path, content)
+                yield from rows if reason is None else [packed([[path, None, *[None] * len(cols), reason, length]])]
 
-    types = pa.schema([("path", pa.string()), ("sheet_row", pa.int32()), *[(c, pa.string()) for c in cols]])
+    files = _spread(landed.select("path", "length", "content"))
+    return files.mapInArrow(decode, ", ".join(f"{name} {kind}" for name, kind, _ in fields))
 
-    def packed(rows: list[list]) -> pa.Table:
-        return pa.Table.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types.types)], schema=types)
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                try:
-                    book = workbook_bytes_of(path, content)
-                    if book is None:
-                        continue
-                    rows = sheet_rows(book)
-                    out: list[list] = []
-                    read: list[pa.Table] = []
-                    positions: dict[int, str] = {}
-                    for number, cells in rows:
-                        if number == 1:
-                            headers = {pos: (text or "") for pos, text in cells.items()}
-                            names = _checked_names(path, headers)
-                            positions = {pos: name for pos, name in names.items() if name in cols}
-                            continue
-                        record = [path, number] + [None] * len(cols)
-                        for pos, text in cells.items():
-                            name = positions.get(pos)
-                            if name is not None:
-                                record[2 + cols.index(name)] = text
-                        out.append(record)
-                        if len(out) >= chunk_rows:
-                            read.append(packed(out))
-                            out = []
-                    read.append(packed(out))
-                except UnreadableWorkbook:
-                    continue
-                for chunk in read:
-                    yield chunk.to_pandas()
+def rows_of_files(decoded: DataFrame) -> DataFrame:
+    """The sheet rows out of decoded files."""
+    return decoded.where("reason IS NULL").drop("reason", "length")
 
-    files = _spread(landed.select("path", "content"))
-    return files.mapInPandas(decode, schema)
+
+def files_without_rows(decoded: DataFrame) -> DataFrame:
+    """(path, reason, length) of the decoded files that gave no rows."""
+    return decoded.where("reason IS NOT NULL").select("path", "reason", "length")
+
+
+def quarantine_reasons(landed: DataFrame) -> DataFrame:
+    """Landed files that yield no sheet rows, with the reason and their byte length."""
+    return files_without_rows(decode_files(landed, []))
 
 
 def _checked_names(path: str, headers: dict[int, str]) -> dict[int, str]:
@@ -340,32 +359,3 @@ def header_cells(landed: DataFrame) -> DataFrame:
 
     landing = landed.where(F.lower(F.col("path")).endswith(".zip") | F.lower(F.col("path")).endswith(".xlsx"))
     return _spread(landing.select("path", "content")).mapInPandas(headers, HEADER_SCHEMA)
-
-
-QUARANTINE_SCHEMA = "path string, reason string, length bigint"
-
-
-def quarantine_reasons(landed: DataFrame) -> DataFrame:
-    """Landed files that yield no sheet rows, with the reason and their byte length."""
-
-    def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for path, length, content in zip(batch["path"], batch["length"], batch["content"]):
-                lower = path.lower()
-                if not (lower.endswith(".zip") or lower.endswith(".xlsx")):
-                    out.append((path, NOT_LANDING_TYPE, length))
-                    continue
-                try:
-                    book = workbook_bytes_of(path, content)
-                    if book is None:
-                        out.append((path, NO_WORKBOOK, length))
-                        continue
-                    # Read to the end: damage may come late in a sheet.
-                    if not sum(number > 1 for number, _ in sheet_rows(book)):
-                        out.append((path, EMPTY_SHEET, length))
-                except UnreadableWorkbook:
-                    out.append((path, UNREADABLE, length))
-            yield pd.DataFrame(out, columns=["path", "reason", "length"])
-
-    return _spread(landed.select("path", "length", "content")).mapInPandas(classify, QUARANTINE_SCHEMA)

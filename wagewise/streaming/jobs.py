@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagewise.plans.ingest import wage_archive_rows
+from wagewise.plans.ingest import WAGE_SUFFIX, by_suffix
 from wagewise.plans.layers import curate_skill_frame, curate_wage_frame, raw_layer
 from wagewise.plans.revisions import RevisionStore
 from wagewise.plans.views import finish_state_vs_weighted, sort_by_keys, state_partials
 from wagewise.schema import WAGE_SHEET_COLUMNS
-from wagewise.session import lasting_folder
+from wagewise.session import checkpointed, lasting_folder
 from wagewise.sources.tables import table_path
-from wagewise.sources.workbooks import quarantine_reasons
+from wagewise.sources.workbooks import decode_files, files_without_rows, rows_of_files
 from wagewise.streaming.landing import for_each_batch, landing_stream, run_until_caught_up
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -86,9 +86,9 @@ def stream_landed_archives(spark: SparkSession, stream: DataFrame, output_path:
     example from :func:`wagewise.streaming.landing.landed_file_stream`.
     """
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        zips = batch.where(F.lower(F.col("path")).endswith(".zip"))
-        _write_batch(wage_archive_rows(zips), f"{output_path}/rows", batch_id)
-        _write_batch(quarantine_reasons(zips), f"{output_path}/quarantine", batch_id)
+        decoded = checkpointed(decode_files(by_suffix(batch, WAGE_SUFFIX), WAGE_SHEET_COLUMNS))
+        _write_batch(rows_of_files(decoded), f"{output_path}/rows", batch_id)
+        _write_batch(files_without_rows(decoded), f"{output_path}/quarantine", batch_id)
 
     run_until_caught_up(for_each_batch(stream, ingest, checkpoint))
     columns = ", ".join(["path string", "sheet_row int", *[f"{c} string" for c in WAGE_SHEET_COLUMNS]])
