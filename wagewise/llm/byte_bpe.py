@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,6 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 _NO_RANK = 1 << 60
 _CACHED_STRETCHES = 400_000
-_MORE_SPACE = re.compile(r" \s|\s ")
 # The split pattern looks at most this many characters past the end of a match.
 _LOOKAHEAD = 3
 # Pieces up to this many bytes are encoded together, so many at a time.
@@ -86,7 +84,11 @@ def token_halves(ranks: dict[bytes, int]) -> np.ndarray:
 
 
 class _ManyPieces:
-    """The prefix table of thousands of short pieces at once: one row a piece, filled in a column (prefix length) at a time."""
+    """The prefix table of thousands of short pieces at once: one row a piece, filled in a column (prefix length) at a time.
+
+    An automaton reads the pieces byte by byte. Its state names the longest
+    token that ends at the byte, and each token the next shorter one, so that no other ending is tried.
+    """
 
     def __init__(self, bytes_of: list[bytes], halves: np.ndarray) -> None:
         self._halves = halves
@@ -108,6 +110,38 @@ class _ManyPieces:
             table[place] = rest
             self._tables.append((shift, table))
             rest, shift = rest[table[place] != rest], shift - 3
+        self._build_automaton(bytes_of)
+        # What was last found out about a pair of tokens, at a place that the pair gives.
+        self._asked, self._answers = np.full(1 << 20, -1, dtype=np.int64), np.zeros(1 << 20, dtype=bool)
+
+    def _build_automaton(self, bytes_of: list[bytes]) -> None:
+        """A state is a token's beginning; reading a byte leads to the longest beginning that the bytes read end with."""
+        below: list[dict[int, int]] = [{}]
+        token_at = {}
+        for token, data in enumerate(bytes_of):
+            state = 0
+            for byte in data:
+                if byte not in below[state]:
+                    below[state][byte] = len(below)
+                    below.append({})
+                state = below[state][byte]
+            if data:
+                token_at[state] = token
+        self._next = np.zeros((len(below), 256), dtype=np.int32)
+        self._longest, self._shorter = np.full(len(below), -1, dtype=np.int32), np.full(len(bytes_of), -1, dtype=np.int32)
+        level = [(0, 0)]
+        while level:
+            deeper = []
+            for state, suffix in level:
+                # What a state doesn't know, its longest proper suffix that is a state does.
+                self._next[state] = self._next[suffix]
+                self._longest[state] = self._longest[suffix]
+                if state in token_at:
+                    self._shorter[token_at[state]], self._longest[state] = self._longest[suffix], token_at[state]
+                for byte, child in below[state].items():
+                    deeper.append((child, int(self._next[suffix, byte]) if state else 0))
+                    self._next[state, byte] = child
+            level = deeper
 
     @staticmethod
     def _place(hashes: np.ndarray, shift: int) -> np.ndarray:
@@ -128,6 +162,19 @@ class _ManyPieces:
 
     def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """As ``_Apart``, for many pairs."""
+        pair = (left.astype(np.int64) << 32) | right
+        place = ((pair.view(np.uint64) * _BASE) >> np.uint64(44)).astype(np.int64)
+        fresh = np.flatnonzero(self._asked[place] != pair)
+        apart = self._answers[place]
+        if len(fresh):
+            apart[fresh] = self._find_apart(left[fresh], right[fresh])
+            # Of several pairs with one place, the answer must belong to the one that is noted.
+            self._asked[place[fresh]] = pair[fresh]
+            noted = fresh[self._asked[place[fresh]] == pair[fresh]]
+            self._answers[place[noted]] = apart[noted]
+        return apart
+
+    def _find_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         apart, asked, before = np.zeros(len(left), dtype=bool), np.arange(len(left)), np.full(len(left), _NO_RANK)
         while len(asked):
             merged = self._tokens(self._hash[left] * self._power[self.size[right]] + self._hash[right])
@@ -141,32 +188,37 @@ class _ManyPieces:
             left, right = np.where(undo_left, self._halves[left, 1], left), np.where(undo_left, right, self._halves[right, 0])
         return apart
 
-    def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of all pieces (the longest first) end to end, and how many each has."""
-        sizes = np.array([len(p) for p in pieces])
-        width = int(sizes[0])
-        data = np.zeros((len(pieces), width), dtype=np.uint8)
-        data[np.arange(width) < sizes[:, None]] = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-        last, stretch = np.full((len(pieces), width + 1), -1, dtype=np.int64), np.zeros((len(pieces), width), dtype=np.uint64)
-        for end in range(1, width + 1):
-            rows = int(np.searchsorted(-sizes, -end, side="right"))
-            stretch[:rows, :end] = stretch[:rows, :end] * _BASE + self._values[data[:rows, end - 1]][:, None]
-            token, missing = self._tokens(stretch[:rows, :end]), np.arange(rows)
-            possible = token >= 0
+    def encode(self, data: np.ndarray, start: np.ndarray, size: np.ndarray, tokens: np.ndarray) -> None:
+        """Put the tokens of the pieces of ``data`` (the longest first) into ``tokens``, each at its first byte."""
+        table = data[np.minimum(start[:, None] + np.arange(size[0]), len(data) - 1)]
+        state, states = np.zeros(len(start), dtype=np.int32), []
+        for end in range(1, int(size[0]) + 1):
+            rows = int(np.searchsorted(-size, -end, side="right"))
+            state[:rows] = self._next[state[:rows], table[:rows, end - 1]]
+            states.append(state[:rows].copy())
+        token = self._longest[state]
+        whole = self.size[token] == size
+        # A piece that is itself a token stays whole.
+        tokens[start[whole]] = token[whole]
+        rest = np.flatnonzero(~whole)
+        start, size = start[rest], size[rest]
+        last = np.full((len(rest), len(states) + 1), -1, dtype=np.int32)
+        for end, state in enumerate(states, 1):
+            missing = np.arange(np.searchsorted(-size, -end, side="right"))
+            token = self._longest[state[rest[missing]]]
             while len(missing):
-                start = possible[missing].argmax(1)
-                found = token[missing, start]
-                valid = start == 0
-                valid[~valid] = self._apart(last[missing[~valid], start[~valid]], found[~valid])
-                last[missing[valid], end] = found[valid]
-                missing, start = missing[~valid], start[~valid]
-                possible[missing, start] = False
-        steps, row, at = [], np.arange(len(pieces)), sizes
-        while at.any():
-            steps.append(np.where(at > 0, last[row, at], -1))
-            at = at - np.where(at > 0, self.size[steps[-1]], 0)
-        tokens = np.column_stack(steps[::-1])
-        return tokens[tokens >= 0], (tokens >= 0).sum(1)
+                begin = end - self.size[token]
+                valid = begin == 0
+                inner = np.flatnonzero(~valid)
+                valid[inner] = self._apart(last[missing[inner], begin[inner]], token[inner])
+                last[missing[valid], end] = token[valid]
+                missing, token = missing[~valid], self._shorter[token[~valid]]
+        row, at = np.arange(len(rest)), size
+        while len(row):
+            token = last[row, at]
+            at = at - self.size[token]
+            tokens[start[row] + at] = token
+            row, at = row[at > 0], at[at > 0]
 
 
 class ByteBpe:
@@ -208,45 +260,31 @@ class ByteBpe:
             end -= len(self.bytes_of[last[end - 1]])
         return out[::-1]
 
-    def _pieces(self, pieces: list[str]) -> tuple[bytes, np.ndarray]:
-        """Token ids of matches of the split pattern, as bytes end to end, and where each match's begin.
-
-        A match that is itself a token stays whole.
-        """
-        kinds = dict.fromkeys(pieces)
-        whole, short, tokens, counts, order = [], [], [], [], []
-        for piece in kinds:
-            data = piece.encode()
-            token = self.ranks.get(data)
-            if token is not None:
-                whole.append(token)
-                order.append(piece)
-            elif len(data) <= _SHORT:
-                short.append((data, piece))
-            else:
-                tokens.append(self.read_off(self.last_tokens(data)))
-                counts.append([len(tokens[-1])])
-                kinds[piece] = len(counts) - 1
-        long = len(counts)
-        tokens.append(whole)
-        counts.append(np.ones(len(whole), dtype=np.int64))
-        short.sort(key=lambda s: len(s[0]), reverse=True)
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all pieces end to end, and their tokens, each at its first byte (-1 elsewhere)."""
+        data = np.frombuffer("".join(pieces).encode(), dtype=np.uint8)
+        letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        bounds = letters[np.cumsum([0, *map(len, pieces)])]
+        start, size = bounds[:-1], np.diff(bounds)
+        tokens = np.full(len(data), -1, dtype=np.int32)
+        for k in np.flatnonzero(size > _SHORT).tolist():
+            piece = data[start[k]:start[k] + size[k]].tobytes()
+            whole = self.ranks.get(piece)
+            found = np.array(self.read_off(self.last_tokens(piece)) if whole is None else [whole])
+            tokens[start[k] + np.cumsum(self._many.size[found]) - self._many.size[found]] = found
+        short = np.flatnonzero(size <= _SHORT)
+        short = short[np.argsort(-size[short], kind="stable")]
         for at in range(0, len(short), _TOGETHER):
-            found, count = self._many.encode([data for data, _ in short[at:at + _TOGETHER]])
-            tokens.append(found)
-            counts.append(count)
-        kinds.update(zip([*order, *(piece for _, piece in short)], range(long, long + len(order) + len(short))))
-        flat, size = np.concatenate(tokens).astype(np.int32), np.concatenate(counts).astype(np.int64)
-        kind = np.fromiter(map(kinds.__getitem__, pieces), np.int64, len(pieces))
-        bounds = np.concatenate([[0], np.cumsum(size[kind])])
-        begin = (np.cumsum(size) - size)[kind]
-        return flat[np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], size[kind])].tobytes(), 4 * bounds
+            some = short[at:at + _TOGETHER]
+            self._many.encode(data, start[some], size[some], tokens)
+        return data, tokens
 
     def _learn(self, stretches: list[str]) -> None:
-        """Encode stretches of text that each follow a space. A piece that begins with a space begins the next of them."""
-        pieces = self.split.findall("".join([" " + s for s in stretches]))
-        ids, bounds = self._pieces(pieces)
-        edges = bounds[[*(i for i, piece in enumerate(pieces) if piece[0] == " "), len(pieces)]].tolist()
+        """Encode stretches of text that each follow a space and hold none."""
+        data, tokens = self._encode_pieces(self.split.findall("".join([" " + s for s in stretches])))
+        found = np.append(0, np.cumsum(tokens >= 0))
+        edges = (4 * found[np.append(np.flatnonzero(data == 32), len(data))]).tolist()
+        ids = tokens[tokens >= 0].tobytes()
         self._after_space.update(zip(stretches, (ids[a:b] for a, b in zip(edges, edges[1:]))))
 
     def encode_many(self, texts: list[str | None]) -> list[bytes]:
@@ -255,16 +293,26 @@ class ByteBpe:
         The split pattern always cuts before a single space between two other
         characters, so what stands between such spaces is encoded once and looked up after that.
         """
-        cut = [[t] if _MORE_SPACE.search(t) or t[:1] == " " or t[-1:] == " " else t.split(" ") for t in (t or "" for t in texts)]
+        cut = [(text or "").split(" ") for text in texts]
         if len(self._after_space) > _CACHED_STRETCHES:
             self._after_space.clear()
         asked = set().union(*(parts[1:] for parts in cut)).difference(self._after_space)
-        if asked:
-            self._learn(list(asked))
-        heads = [self.split.findall(parts[0]) for parts in cut]
-        ids, bounds = self._pieces([piece for head in heads for piece in head])
-        edges = bounds[np.cumsum([0, *map(len, heads)])].tolist()
-        return [ids[a:b] + b"".join(map(self._after_space.__getitem__, parts[1:])) for a, b, parts in zip(edges, edges[1:], cut)]
+        # A stretch that is empty or has white space at an end is never learnt: its text is encoded whole.
+        self._learn([s for s in asked if s and s == s.strip()])
+        heads, tails = [], []
+        for parts in cut:
+            whole = len(parts) > 1 and parts[0] != parts[0].rstrip()
+            try:
+                tails.append(b"" if whole else b"".join(map(self._after_space.__getitem__, parts[1:])))
+            except KeyError:
+                tails.append(b"")
+                whole = True
+            heads.append(self.split.findall(" ".join(parts) if whole else parts[0]))
+        _, tokens = self._encode_pieces([piece for head in heads for piece in head])
+        found = np.append(0, np.cumsum(tokens >= 0))
+        edges = (4 * found[np.cumsum([0, *(sum(len(piece.encode()) for piece in head) for head in heads)])]).tolist()
+        ids = tokens[tokens >= 0].tobytes()
+        return [ids[a:b] + tail for a, b, tail in zip(edges, edges[1:], tails)]
 
     def encode(self, text: str | None) -> np.ndarray:
         """The token ids of one text."""
