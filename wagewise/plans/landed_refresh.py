@@ -18,7 +18,7 @@ from wagewise.plans.ingest import SKILL_SUFFIX, WAGE_SUFFIX, by_suffix
 from wagewise.plans.layers import curate_skill_frame, curate_wage_frame
 from wagewise.plans.refresh import CURATED_SKILLS, CURATED_WAGES, RAW_SKILLS, RAW_WAGES, publish_views
 from wagewise.schema import SKILL_SHEET_COLUMNS, WAGE_SHEET_COLUMNS
-from wagewise.session import lasting_output_folder, new_run_folder
+from wagewise.session import lasting_folder, new_run_folder
 from wagewise.sources.catalog import point_table
 from wagewise.sources.csv_io import write_csv
 from wagewise.sources.tables import read_landed_files
@@ -81,4 +81,4 @@ def refresh_from_landed_files(spark: SparkSession, landed: DataFrame, log_path:
 
 def run_refresh_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run over the landed files of a data folder; a stopped run is taken up again."""
-    return refresh_from_landed_files(spark, read_landed_files(spark, data_dir), lasting_output_folder(spark, "landed/runs", data_dir))
+    return refresh_from_landed_files(spark, read_landed_files(spark, data_dir), lasting_folder(spark, "landed/runs", data_dir))

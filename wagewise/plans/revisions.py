@@ -24,8 +24,9 @@ from pyspark.sql.utils import AnalysisException
 from wagewise.functions.numbers import parse_number
 from wagewise.functions.text import clean_text
 from wagewise.schema import CURATED_WAGE_COLUMNS, WAGE_KEY, WAGE_MEASURES
-from wagewise.session import lasting_folder
-from wagewise.sources.tables import read_wages
+from wagewise.session import checkpointed
+from wagewise.sources.tables import read_wages, table_path
+from wagewise.streaming.landing import run_folder
 
 log = logging.getLogger(__name__)
 
@@ -131,21 +132,38 @@ class RevisionStore:
     def merge(self, landed: DataFrame, batch_id: int | None = None) -> int:
         """Merge landed wage rows, in any batches; returns the batch id used.
 
-        Rows merged twice change nothing, since each key keeps its latest
-        version. Re-running a batch id after a stop overwrites that batch.
+        Only versions later than the store's own are added, so rows merged
+        twice add nothing, and a merge without later versions or new files leaves no
+        batch. Re-running a batch id after a stop overwrites that batch.
         """
         batch = self.next_batch_id() if batch_id is None else batch_id
         cleaned = clean_wage_rows(landed)
         writer_opts = {"partitionOverwriteMode": "dynamic"}
-        winners = latest_versions(cleaned, keep_sheet_row=True).withColumn("batch", F.lit(batch))
+        winners = latest_versions(cleaned, keep_sheet_row=True)
+        files = landed.select("source_file").distinct()
+        known = self.merged_files()
+        if known is not None:
+            files = files.join(known.select("source_file"), "source_file", "left_anti")
+            winners = checkpointed(self._later(winners))
+            if winners.isEmpty() and files.isEmpty():
+                return batch
+            # A batch counts once it has a file noted, which may be one that was noted before.
+            files = landed.select("source_file").distinct()
+        winners = winners.withColumn("batch", F.lit(batch))
         winners.write.mode("overwrite").options(**writer_opts).partitionBy("batch").parquet(f"{self.path}/log")
         quarantined = cleaned.where(F.col("occ_code").isNull()).withColumn("batch", F.lit(batch))
         quarantined.write.mode("overwrite").options(**writer_opts).partitionBy("batch") \
             .parquet(f"{self.path}/quarantine")
-        files = landed.select("source_file").distinct().withColumn("batch", F.lit(batch))
-        files.write.mode("overwrite").options(**writer_opts).partitionBy("batch").parquet(f"{self.path}/files")
+        files.withColumn("batch", F.lit(batch)).write.mode("overwrite").options(**writer_opts).partitionBy("batch").parquet(f"{self.path}/files")
         return batch
 
+    def _later(self, winners: DataFrame) -> DataFrame:
+        """The versions that come after the store's version of their key."""
+        order = F.struct("loaded_at", "source_file", "sheet_row")
+        stored = self._versions().groupBy(*WAGE_KEY).agg(F.max(order).alias("stored")).select(F.struct(*WAGE_KEY).alias("stored_key"), "stored")
+        joined = winners.join(stored, F.struct(*WAGE_KEY).eqNullSafe(F.col("stored_key")), "left")
+        return joined.where(F.col("stored").isNull() | (order > F.col("stored"))).select(*winners.columns)
+
     def current(self) -> DataFrame:
         """The latest-version table: the per-key maximum over the committed batches."""
         return latest_versions(self._versions())
@@ -173,7 +191,7 @@ def run_revision_wage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_upsert_wage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed wage files into the data folder's revision store and return its latest-version table."""
-    store = RevisionStore(spark, lasting_folder(spark, "revisions", data_dir))
+    store = RevisionStore(spark, run_folder(spark, "revisions", table_path(data_dir, "wage_estimates")))
     store.merge(read_wages(spark, data_dir))
     return store.current()
 

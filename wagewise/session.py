@@ -75,11 +75,9 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return _join(output_root(spark), purpose, run_id())
 
 
-def lasting_output_folder(spark: SparkSession, purpose: str, source: str) -> str:
-    """As ``lasting_folder``, under the output root: for results that must outlive the checkpoints."""
-    return _join(output_root(spark), purpose, hashlib.sha256(source.encode()).hexdigest()[:16])
-
-
 def lasting_folder(spark: SparkSession, purpose: str, source: str) -> str:
-    """The folder of one job over one source, the same on every call, so that the job resumes where it stopped."""
-    return _join(checkpoint_root(spark), purpose, hashlib.sha256(source.encode()).hexdigest()[:16])
+    """The folder of one job over one source, the same on every call, so that the job resumes where it stopped.
+
+    It is under the output root: what lasts must outlive the checkpoint folder, which clusters may clean.
+    """
+    return _join(output_root(spark), purpose, hashlib.sha256(source.encode()).hexdigest()[:16])

@@ -25,10 +25,10 @@ from wagewise.plans.layers import curate_skill_frame, curate_wage_frame, raw_lay
 from wagewise.plans.revisions import RevisionStore
 from wagewise.plans.views import finish_state_vs_weighted, sort_by_keys, state_partials
 from wagewise.schema import WAGE_SHEET_COLUMNS
-from wagewise.session import checkpointed, lasting_folder
+from wagewise.session import checkpointed
 from wagewise.sources.tables import table_path
 from wagewise.sources.workbooks import decode_files, files_without_rows, rows_of_files
-from wagewise.streaming.landing import for_each_batch, landing_stream, run_until_caught_up
+from wagewise.streaming.landing import for_each_batch, landing_stream, run_folder, run_until_caught_up
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
@@ -100,35 +100,31 @@ def landing_pattern(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
 
 
+def _run(spark: SparkSession, data_dir: str, table: str, job: str) -> tuple[str, StructType, str]:
+    """Where a table's files land, their schema, and the folder of the job's results and progress."""
+    source = landing_pattern(data_dir, table)
+    return source, spark.read.parquet(table_path(data_dir, table)).schema, run_folder(spark, f"streams/{job}", source)
+
+
 def run_stream_wage_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed wage rows of a data folder into the data folder's latest-version store; a later call reads only new files."""
-    source = landing_pattern(data_dir, "wage_estimates")
-    schema = spark.read.parquet(table_path(data_dir, "wage_estimates")).schema
-    return stream_wage_landing(spark, source, schema, lasting_folder(spark, "streams/wage_store", source),
-                               lasting_folder(spark, "streams/wage_landing_progress", source))
+    source, schema, folder = _run(spark, data_dir, "wage_estimates", "wage_landing")
+    return stream_wage_landing(spark, source, schema, f"{folder}/store", f"{folder}/progress")
 
 
 def run_stream_state_vs_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed wage rows of a data folder through the state comparison."""
-    source = landing_pattern(data_dir, "wage_estimates")
-    schema = spark.read.parquet(table_path(data_dir, "wage_estimates")).schema
-    out = stream_state_vs_weighted(spark, source, schema, lasting_folder(spark, "streams/state_partials", source),
-                                   lasting_folder(spark, "streams/state_vs_weighted_progress", source))
-    return sort_by_keys(out, ["occ_code", "prim_state"])
+    source, schema, folder = _run(spark, data_dir, "wage_estimates", "state_vs_weighted")
+    return sort_by_keys(stream_state_vs_weighted(spark, source, schema, f"{folder}/partials", f"{folder}/progress"), ["occ_code", "prim_state"])
 
 
 def run_stream_skill_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed skill rows of a data folder into its curated skill table; a later call reads only new files."""
-    source = landing_pattern(data_dir, "skill_ratings")
-    schema = spark.read.parquet(table_path(data_dir, "skill_ratings")).schema
-    return stream_skill_landing(spark, source, schema, lasting_folder(spark, "streams/curated_skills", source),
-                                lasting_folder(spark, "streams/skill_landing_progress", source))
+    source, schema, folder = _run(spark, data_dir, "skill_ratings", "skill_landing")
+    return stream_skill_landing(spark, source, schema, f"{folder}/skills", f"{folder}/progress")
 
 
 def run_stream_landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files of a data folder through the archive decoder."""
-    source = landing_pattern(data_dir, "landed_files")
-    schema = spark.read.parquet(table_path(data_dir, "landed_files")).schema
-    stream = landing_stream(spark, source, schema)
-    return stream_landed_archives(spark, stream, lasting_folder(spark, "streams/archives", source),
-                                  lasting_folder(spark, "streams/landed_archives_progress", source))
+    source, schema, folder = _run(spark, data_dir, "landed_files", "landed_archives")
+    return stream_landed_archives(spark, landing_stream(spark, source, schema), f"{folder}/archives", f"{folder}/progress")

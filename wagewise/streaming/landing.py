@@ -13,8 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
+
+from wagewise.session import lasting_folder
 
 
 def landing_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
@@ -50,3 +54,27 @@ def for_each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     if name:
         writer = writer.queryName(name)
     return writer.start()
+
+
+def run_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder of a job over landed files that is kept as long as these only grow in number.
+
+    Streams and merges never look at a file twice. So once a file that the job
+    knows has changed or gone, its results no longer follow from the files, and it starts
+    anew in another folder. Each run notes the files that it finds, before it reads them.
+    """
+    base = lasting_folder(spark, purpose, source)
+    found = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
+    schema = "path string, modificationTime timestamp, length long, run int"
+    try:
+        known = spark.read.schema(schema).parquet(f"{base}/files")
+        run = known.agg(F.max("run")).first()[0] or 0
+    except AnalysisException:
+        known, run = spark.createDataFrame([], schema), 0
+    known = known.where(F.col("run") == run).drop("run")
+    if not known.join(found, known.columns, "left_anti").isEmpty():
+        known, run = known.limit(0), run + 1
+    fresh = found.join(known, known.columns, "left_anti")
+    if not fresh.isEmpty():
+        fresh.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/run-{run}"
