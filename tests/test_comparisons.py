@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tests.oracle import assert_same_rows
 from wagewise.operators import neighbours
 from wagewise.operators.models import level_effects
 from wagewise.plans import comparisons
@@ -107,3 +108,18 @@ def test_ties_and_missing_ratings(spark):
     assert found == [("a", 1, "e", 0.0, 1), ("a", 2, "c", 1.0, 1), ("b", 1, "e", 0.0, 1), ("c", 1, "a", 1.0, 1), ("c", 2, "e", 1.0, 1),
                      ("d", 1, "a", 1.0, 1), ("d", 2, "e", 1.0, 1), ("e", 1, "a", 0.0, 1), ("e", 2, "b", 0.0, 1)]
     assert neighbours.nearest(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_state_skill_demand_matches_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(comparisons.run_state_skill_demand(spark, data_dir), data_dir, comparisons.STATE_SKILL_DEMAND_SQL)
+
+
+def test_wages_are_estimated_from_similar_occupations_that_have_one(spark):
+    skills = [("11-1011.00", "s", 1.0), ("11-1012.00", "s", 2.0), ("11-1013.00", "s", 2.5), ("11-1014.00", "s", 2.4), ("11-1015.00", "t", 1.0)]
+    rated = spark.createDataFrame([(c, e, "im", v) for c, e, v in skills], "onet_soc_code string, element_id string, scale_id string, data_value double")
+    wages = spark.createDataFrame([("11-1011", 100.0, 1.0), ("11-1011", 200.0, 3.0), ("11-1012", 50.0, 2.0), ("11-1014", None, 5.0)], "occ_code string, a_mean double, tot_emp double")
+    found = sorted(map(tuple, comparisons.complete_occupation_wages(wages, rated, donors=1).collect()))
+    assert found == [("11-1011.00", 175.0, False, 0), ("11-1012.00", 50.0, False, 0), ("11-1013.00", 50.0, True, 1), ("11-1014.00", 50.0, True, 1), ("11-1015.00", None, True, 0)]
+    assert comparisons.complete_occupation_wages(wages, rated).where("onet_soc_code = '11-1013.00'").first().annual_wage == 112.5

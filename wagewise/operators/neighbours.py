@@ -19,19 +19,21 @@ BLOCK, _AT_ONCE = 4096, 16
 TIE_DECIMALS = 9
 
 
-def nearest(ratings: DataFrame, k: int = 10) -> DataFrame:
+def nearest(ratings: DataFrame, k: int = 10, among: DataFrame | None = None) -> DataFrame:
     """The ``k`` nearest others of every code, from (code, ratings: map of variable to number): code, related, rank, distance, shared.
 
     The distance is the root of the mean squared difference over the variables
     that both have; those that share none are no neighbours. Ties follow the related code.
-    Every block is compared with all codes in one pass, and of each pass only the ``k`` best of a code leave a task.
+    ``among`` holds the codes that can be neighbours, by default all of ``ratings``.
+    Every block of these is compared with all codes in one pass, and of each pass only the ``k`` best of a code leave a task.
     """
     ship_code_with_tasks()
     spark = ratings.sparkSession
     names = [r[0] for r in ratings.select(F.explode(F.map_keys("ratings")).alias("v")).distinct().orderBy("v").collect()]
     numbers = F.array(*[F.col("ratings")[n] for n in names]).cast("array<double>").alias("numbers")
     table = checkpointed(ratings.select("code", numbers))
-    blocks = table.count() // BLOCK + 1
+    others = table if among is None else checkpointed(among.select("code", numbers))
+    blocks = others.count() // BLOCK + 1
 
     def compare(codes: np.ndarray, others: np.ndarray):
         def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +57,7 @@ def nearest(ratings: DataFrame, k: int = 10) -> DataFrame:
     schema = "code string, related string, distance double, shared long"
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
-        some = table.where(F.pmod(F.xxhash64("code"), F.lit(blocks)) == block).orderBy("code").toArrow()
+        some = others.where(F.pmod(F.xxhash64("code"), F.lit(blocks)) == block).orderBy("code").toArrow()
         if len(some):
             codes = np.array(some["code"].to_pylist(), dtype=object)
             found = found.unionByName(table.mapInArrow(compare(codes, _matrix(some["numbers"].combine_chunks(), len(names))), schema))

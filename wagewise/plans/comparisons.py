@@ -3,21 +3,26 @@
 * ``like_for_like_wage_levels``: the pay effect of each occupation, area, industry and ownership, with the other three alike.
 * ``skill_pay_factors``: how much more occupations pay for each further point of a skill's importance.
 * ``related_occupations``: the occupations with the most similar skill ratings, and how their wages compare.
+* ``complete_occupation_wages``: a wage for every rated occupation, from similar ones where none is published.
+* ``state_skill_demand``: how important each skill is to the workforce of each state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagewise.functions.codes import parent_code
 from wagewise.functions.numbers import safe_divide
-from wagewise.operators.aggregates import exact_sum
+from wagewise.operators.aggregates import exact_mean, exact_sum
 from wagewise.operators.models import level_effects, variable_effects
 from wagewise.operators.neighbours import nearest
+from wagewise.plans.industries import NATIONAL
 from wagewise.plans.layers import curate_skill_frame, curated_wages, raw_skills
-from wagewise.plans.revisions import clean_wage_rows, latest_versions
+from wagewise.plans.revisions import UPSERT_WAGE_REVISIONS_SQL, clean_wage_rows, latest_versions
+from wagewise.plans.sql_common import CURATED_SKILLS_SQL
 from wagewise.schema import DEFAULT_SCALE, WAGE_KEY
+from wagewise.session import checkpointed
 from wagewise.sources.tables import read_wages
 
 _CHILD = r"^[0-9]{2}-[0-9]{4}\.[0-9]{2}\z"
@@ -35,10 +40,14 @@ def importance_ratings(skills: DataFrame) -> DataFrame:
     return skills.where((F.col("scale_id") == DEFAULT_SCALE) & F.col("element_id").isNotNull() & F.col("data_value").isNotNull())
 
 
+def mean_ratings(rows: DataFrame, code: str) -> DataFrame:
+    """(code, element_id, rating): the mean rating of each skill per code."""
+    return rows.where(F.col(code).isNotNull()).groupBy(F.col(code).alias("code"), "element_id").agg(exact_mean(F.col("data_value")).alias("rating"))
+
+
 def ratings_by(rows: DataFrame, code: str) -> DataFrame:
-    """(code, ratings): the mean rating of each skill per code, as a map; there are as many entries as skills."""
-    means = rows.where(F.col(code).isNotNull()).groupBy(F.col(code).alias("code"), "element_id").agg(F.avg(F.col("data_value").cast("decimal(38,10)")).cast("double").alias("rating"))
-    return means.groupBy("code").agg(F.map_from_entries(F.collect_list(F.struct("element_id", "rating"))).alias("ratings"))
+    """(code, ratings): the mean ratings of each code as a map, which has as many entries as there are skills."""
+    return mean_ratings(rows, code).groupBy("code").agg(F.map_from_entries(F.collect_list(F.struct("element_id", "rating"))).alias("ratings"))
 
 
 def like_for_like_wage_levels(latest: DataFrame) -> DataFrame:
@@ -68,6 +77,31 @@ def related_occupations(curated: DataFrame, skills: DataFrame, k: int = 10) -> D
                          F.col("shared").alias("shared_skills"), (F.col("other_wage") / F.col("own_wage")).alias("wage_ratio"))
 
 
+def complete_occupation_wages(curated: DataFrame, skills: DataFrame, donors: int = 10) -> DataFrame:
+    """Every rated occupation with its wage, or else the mean wage of the ``donors`` most similar occupations that have one."""
+    ratings = ratings_by(importance_ratings(skills).where(F.col("onet_soc_code").rlike(_CHILD)), "onet_soc_code")
+    wages = occupation_wages(curated).where("wage > 0")
+    valued = checkpointed(ratings.join(wages, parent_code(F.col("code")) == F.col("occ_code"), "left").select("code", "ratings", "wage"))
+    missing, paid = valued.where("wage IS NULL"), valued.where("wage IS NOT NULL")
+    near = nearest(missing, donors, among=paid).join(paid.select(F.col("code").alias("related"), "wage"), "related")
+    means = near.groupBy("code").agg(exact_mean(F.col("wage")).alias("estimate"), F.count("*").alias("donors"))
+    return valued.join(means, "code", "left").select(F.col("code").alias("onet_soc_code"), F.coalesce("wage", "estimate").alias("annual_wage"),
+                                                     F.col("wage").isNull().alias("estimated"), F.coalesce("donors", F.lit(0)).cast("long").alias("donors"))
+
+
+def state_skill_demand(latest: DataFrame, skills: DataFrame) -> DataFrame:
+    """The mean importance of each skill to the workers of each state and of all states, weighted by employment."""
+    rated = importance_ratings(skills).withColumn("parent", parent_code(F.col("onet_soc_code")))
+    workers = latest.where((F.col("tot_emp") > 0) & (F.col("prim_state") != NATIONAL)).groupBy("prim_state", "occ_code").agg(exact_sum(F.col("tot_emp")).alias("workers"))
+    joined = workers.join(mean_ratings(rated, "parent"), F.col("occ_code") == F.col("code"))
+    states = joined.groupBy("prim_state", "element_id").agg(F.sum("workers").alias("workers"), F.sum(F.col("rating") * F.col("workers")).alias("weighted"))
+    everywhere = Window.partitionBy("element_id")
+    named = rated.groupBy("element_id").agg(F.min("element_name").alias("element_name"))
+    compared = states.withColumn("all_states_importance", F.sum("weighted").over(everywhere) / F.sum("workers").over(everywhere))
+    return compared.join(named, "element_id").select("prim_state", "element_id", "element_name", "workers", (F.col("weighted") / F.col("workers")).alias("importance"),
+                                                     "all_states_importance")
+
+
 def _curated_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate_skill_frame(raw_skills(spark, data_dir))
 
@@ -85,3 +119,26 @@ def run_skill_pay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_related_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar occupations of each detailed occupation over a data folder."""
     return related_occupations(curated_wages(spark, data_dir), _curated_skills(spark, data_dir))
+
+
+def run_complete_occupation_wages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A wage for every rated occupation over a data folder."""
+    return complete_occupation_wages(curated_wages(spark, data_dir), _curated_skills(spark, data_dir))
+
+
+def run_state_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill demand of all states over a data folder."""
+    return state_skill_demand(latest_versions(clean_wage_rows(read_wages(spark, data_dir))), _curated_skills(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the skill demand of states.
+STATE_SKILL_DEMAND_SQL = f"""
+WITH latest AS ({UPSERT_WAGE_REVISIONS_SQL}),
+rated AS (SELECT * FROM ({CURATED_SKILLS_SQL}) WHERE scale_id = '{DEFAULT_SCALE}' AND element_id IS NOT NULL AND data_value IS NOT NULL),
+means AS (SELECT split_part(onet_soc_code, '.', 1) AS code, element_id, avg(data_value) AS rating FROM rated GROUP BY ALL),
+rows AS (SELECT * FROM latest JOIN means ON code = occ_code WHERE tot_emp > 0 AND prim_state != '{NATIONAL}')
+SELECT prim_state, r.element_id, any_value(n.name) AS element_name, sum(tot_emp) AS workers, sum(rating * tot_emp) / sum(tot_emp) AS importance,
+       any_value(a.importance) AS all_states_importance
+FROM rows r JOIN (SELECT element_id, min(element_name) AS name FROM rated GROUP BY ALL) n USING (element_id)
+JOIN (SELECT element_id, sum(rating * tot_emp) / sum(tot_emp) AS importance FROM rows GROUP BY ALL) a USING (element_id)
+GROUP BY prim_state, r.element_id"""
