@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_frames_close
-from wagewise.plans import landed_refresh, refresh, views
-from wagewise.plans.ingest import wage_archive_rows
+from wagewise.plans import ingest, landed_refresh, refresh, views
 from wagewise.plans.layers import curate_wage_frame, curated_wages, raw_skills
 from wagewise.plans.published import view_queries
 from wagewise.sources.tables import read_landed_files
@@ -38,7 +38,7 @@ def test_a_stopped_run_is_taken_up_where_it_stopped(spark, sf_small, tmp_path, m
     stop_after(100)
     found = landed_refresh.refresh_from_landed_files(spark, landed, log)
     assert len(written) == len(set(written)) == 11
-    wages = wage_archive_rows(landed)
+    wages = ingest.wage_archive_rows(landed)
     assert_frames_close(spark.table(refresh.RAW_WAGES), wages)
     assert_frames_close(found, views.weighted_avg_over_children(curate_wage_frame(wages), spark.table(refresh.RAW_SKILLS)))
     assert {tuple(r) for r in spark.table(landed_refresh.QUARANTINE).collect()} == {tuple(r) for r in quarantine_reasons(landed).collect()}
@@ -47,7 +47,6 @@ def test_a_stopped_run_is_taken_up_where_it_stopped(spark, sf_small, tmp_path, m
 
 
 def test_an_ingest_runs_again_beside_the_files_of_a_stopped_one(spark, sf_small):
-    from wagewise.plans import ingest
     first = ingest.run_ingest_wage_archives(spark, sf_small).count()
     folder = spark.sql("DESCRIBE NAMESPACE raw").where("info_name = 'Location'").first().info_value
     spark.sql("DROP TABLE raw.wage_sheet_rows_quarantine")
@@ -58,7 +57,6 @@ def test_an_ingest_runs_again_beside_the_files_of_a_stopped_one(spark, sf_small)
 
 @pytest.mark.parametrize("wage", [1e27, 1e30])
 def test_huge_wages_stop_neither_jobs_nor_views(spark, sf_small, wage):
-    from pyspark.sql import functions as F
     rows = curated_wages(spark, sf_small).withColumn("a_mean", F.when(F.col("occ_code") == "29-1141", F.lit(wage)).otherwise(F.col("a_mean")))
     rows.createOrReplaceTempView("huge_wages")
     skills = raw_skills(spark, sf_small)
