@@ -3,6 +3,7 @@
 * ``like_for_like_wage_levels``: the pay effect of each occupation, area, industry and ownership, with the other three alike.
 * ``skill_pay_factors``: how much more occupations pay for each further point of a skill's importance.
 * ``related_occupations``: the occupations with the most similar skill ratings, and how their wages compare.
+* ``career_paths``: the best-paid occupation within reach through moves between similar occupations that each raise pay.
 * ``complete_occupation_wages``: a wage for every rated occupation, from similar ones where none is published.
 * ``state_skill_demand``: how important each skill is to the workforce of each state.
 """
@@ -17,6 +18,7 @@ from wagewise.functions.numbers import safe_divide
 from wagewise.operators.aggregates import exact_mean, exact_sum
 from wagewise.operators.models import level_effects, variable_effects
 from wagewise.operators.neighbours import nearest
+from wagewise.operators.paths import best_reachable
 from wagewise.plans.industries import NATIONAL
 from wagewise.plans.layers import curate_skill_frame, curated_wages, raw_skills
 from wagewise.plans.revisions import UPSERT_WAGE_REVISIONS_SQL, clean_wage_rows, latest_versions
@@ -77,6 +79,18 @@ def related_occupations(curated: DataFrame, skills: DataFrame, k: int = 10) -> D
                          F.col("shared").alias("shared_skills"), (F.col("other_wage") / F.col("own_wage")).alias("wage_ratio"))
 
 
+def career_paths(curated: DataFrame, skills: DataFrame) -> DataFrame:
+    """The best-paid occupation that each occupation can reach through its related ones, each move raising the wage."""
+    related = checkpointed(related_occupations(curated, skills).select(F.col("onet_soc_code").alias("code"), F.col("related_code").alias("next")))
+    codes = related.select("code").union(related.select("next")).distinct()
+    wages = checkpointed(codes.join(occupation_wages(curated).where("wage > 0"), parent_code(F.col("code")) == F.col("occ_code")).select("code", F.col("wage").alias("value")))
+    following = wages.select(F.col("code").alias("next"), F.col("value").alias("next_value"))
+    moves = related.join(wages, "code").join(following, "next").where("next_value > value")
+    found = best_reachable(moves, wages).withColumnRenamed("value", "best_value").join(wages, "code")
+    return found.select(F.col("code").alias("onet_soc_code"), F.col("best").alias("best_code"), "moves",
+                        (F.col("best_value") / F.col("value")).alias("wage_ratio"), "path")
+
+
 def complete_occupation_wages(curated: DataFrame, skills: DataFrame, donors: int = 10) -> DataFrame:
     """Every rated occupation with its wage, or else the mean wage of the ``donors`` most similar occupations that have one."""
     ratings = ratings_by(importance_ratings(skills).where(F.col("onet_soc_code").rlike(_CHILD)), "onet_soc_code")
@@ -121,6 +135,11 @@ def run_related_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_occupations(curated_wages(spark, data_dir), _curated_skills(spark, data_dir))
 
 
+def run_career_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best career path of each occupation over a data folder."""
+    return career_paths(curated_wages(spark, data_dir), _curated_skills(spark, data_dir))
+
+
 def run_complete_occupation_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wage for every rated occupation over a data folder."""
     return complete_occupation_wages(curated_wages(spark, data_dir), _curated_skills(spark, data_dir))

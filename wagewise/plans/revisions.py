@@ -16,6 +16,7 @@ maximum is idempotent, re-merging a batch after a stop changes nothing.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,17 +33,21 @@ log = logging.getLogger(__name__)
 
 # Output columns of the latest-version table.
 LATEST_COLUMNS = [*WAGE_KEY, *[c for c in CURATED_WAGE_COLUMNS if c not in WAGE_KEY], "source_file", "loaded_at"]
+TOP_CODE = "#"
 
 
-def clean_wage_rows(landed: DataFrame) -> DataFrame:
+def clean_wage_rows(landed: DataFrame, top_coded: Sequence[str] = ()) -> DataFrame:
     """Landed wage rows cleaned as the curated layer cleans them, keeping key and landing columns.
 
-    Text is lower-cased and trimmed with blanks NULL; measures are parsed.
+    Text is lower-cased and trimmed with blanks NULL; measures are parsed. In the ``top_coded``
+    measures, the mark '#' for wages above the published range becomes NaN, which sorts above every number.
     """
     measures = set(WAGE_MEASURES)
     cleaned = []
     for c in dict.fromkeys([*WAGE_KEY, *CURATED_WAGE_COLUMNS]):
         expr = parse_number(F.lower(F.col(c))) if c in measures else clean_text(F.lower(F.col(c)))
+        if c in top_coded:
+            expr = F.coalesce(expr, F.when(clean_text(F.col(c)) == TOP_CODE, F.lit(float("nan"))))
         cleaned.append(expr.alias(c))
     return landed.select(*cleaned, "source_file", "sheet_row", "loaded_at")
 
@@ -51,8 +56,9 @@ def latest_versions(cleaned: DataFrame, keep_sheet_row: bool = False) -> DataFra
     """One row per key: the latest landed version; rows without an occupation code are left out.
 
     ``keep_sheet_row`` also returns the winner's sheet row, so that results can be merged again.
+    Measures and texts that ``cleaned`` lacks are left out, so callers can select the few they need.
     """
-    payload = [c for c in LATEST_COLUMNS if c not in WAGE_KEY and c not in ("source_file", "loaded_at")]
+    payload = [c for c in LATEST_COLUMNS if c in cleaned.columns and c not in WAGE_KEY and c not in ("source_file", "loaded_at")]
     rows = cleaned.where(F.col("occ_code").isNotNull())
     best = F.max(F.struct("loaded_at", "source_file", "sheet_row", *payload)).alias("best")
     per_key = rows.groupBy(*WAGE_KEY).agg(best)
