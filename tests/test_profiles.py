@@ -10,7 +10,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duckdb_rows
 from wagewise.operators import profiling as prof
-from wagewise.operators.stats import cramers_v, exact_quantiles, pairwise_spearman, value_positions
+from wagewise.operators.stats import MOST_VALUE_COUNTS, cramers_v, exact_quantiles, pairwise_spearman, value_positions
 from wagewise.plans import profiles
 from wagewise.plans.layers import curated_wages
 from wagewise.plans.sql_common import CURATED_WAGES_SQL
@@ -58,11 +58,12 @@ def test_value_positions_match_a_sort(spark):
         assert got[v] == int((vals < v).sum())
 
 
-def test_spearman_matches_pandas(spark, sf_small):
+@pytest.mark.parametrize("most_counts", [MOST_VALUE_COUNTS, 0])
+def test_spearman_matches_pandas(spark, sf_small, most_counts):
     cur = _curated_pandas(sf_small)
     cols = ["tot_emp", "a_mean", "h_mean", "pct_total", "pct_rpt"]
     got = {(r.column_a, r.column_b): r for r in
-           pairwise_spearman(curated_wages(spark, sf_small).select(*cols), cols).collect()}
+           pairwise_spearman(curated_wages(spark, sf_small).select(*cols), cols, most_counts).collect()}
     for i, a in enumerate(cols):
         for b in cols[i + 1:]:
             both = cur[[a, b]].dropna().astype(float)
@@ -75,6 +76,16 @@ def test_spearman_matches_pandas(spark, sf_small):
                 assert row.spearman == pytest.approx(float(np.corrcoef(ra, rb)[0, 1]), abs=1e-9)
 
 
+def test_spearman_of_ties_missing_and_constant_columns(spark):
+    rows = [(1.0, 2.0, 5.0, None), (2.0, 2.0, 5.0, None), (3.0, -0.0, 5.0, 1.0), (None, 0.0, 5.0, None), (3.0, 7.0, None, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    found = {(r.column_a, r.column_b): (r.n, r.spearman) for r in pairwise_spearman(df, df.columns).collect()}
+    ranks = [1, 2, 3.5, 3.5], [2.5, 2.5, 1, 4]
+    assert found.pop(("a", "b")) == (4, pytest.approx(float(np.corrcoef(*ranks)[0, 1])))
+    assert found == {("a", "c"): (3, None), ("a", "d"): (1, None), ("b", "c"): (4, None), ("b", "d"): (1, None), ("c", "d"): (1, None)}
+    assert {(r.n, r.spearman) for r in pairwise_spearman(df.limit(0), df.columns).collect()} == {(0, None)}
+
+
 def test_cramers_v_matches_contingency_table(spark, sf_mid):
     cat = profiles.categorical_view(spark.read.parquet(f"{sf_mid}/wage_estimates.parquet")).toPandas()
     got = {(r.column_a, r.column_b): r for r in cramers_v(spark.createDataFrame(cat), CATEGORICAL_WAGE_COLUMNS)

@@ -18,12 +18,19 @@ per-group split arrays and bucket offsets that are broadcast are bounded by
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagewise.session import checkpointed
+from wagewise.sources.workbooks import ship_code_with_tasks
+
 DEFAULT_BUCKETS = 256
+# Ranks for so many counts of values take about 150 MB in each task at 18 columns.
+MOST_VALUE_COUNTS = 1_000_000
 
 
 def value_positions(counts: DataFrame, group: Sequence[str], value: str, count: str,
@@ -155,11 +162,68 @@ def pair_long(df: DataFrame, columns: Sequence[str], cast: str | None = None) ->
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
 
 
-def pairwise_spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def pairwise_spearman(df: DataFrame, columns: Sequence[str], most_counts: int = MOST_VALUE_COUNTS) -> DataFrame:
     """Spearman correlation per column pair: Pearson of mid-ranks over rows where both are non-NULL.
 
-    Ranks depend on the pair's own rows, so they are computed per pair from
-    joint value counts; the data is never sorted as a whole.
+    A value's rank depends on the pair, since each pair has its own rows. All of
+    these ranks follow from how often each value occurs with each pattern of NULL columns.
+    Up to ``most_counts`` such counts, every task gets the ranks and adds up the products of its
+    rows, so nothing but sums is exchanged. Beyond it, each pair's values are ranked by :func:`spearman_of_pairs`.
+    """
+    cols = list(columns)
+    # Written once, so that parsing the numbers isn't repeated for every use of a column.
+    numbers = checkpointed(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    pattern = sum((F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)), F.lit(0)).cast("long")
+    cells = numbers.select(pattern.alias("pattern"), F.posexplode(F.array(*cols)).alias("column", "value")).where("value IS NOT NULL")
+    counts = checkpointed(cells.groupBy("column", "value", "pattern").agg(F.count("*").alias("n")))
+    if counts.count() > most_counts:
+        return spearman_of_pairs(numbers, cols)
+    ranks, sizes, squares = _centred_ranks(counts.toArrow(), len(cols))
+    ship_code_with_tasks()
+    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    first, second = np.triu_indices(len(cols), 1)
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(first))
+        for batch in batches:
+            own = np.stack([of[np.where(column.is_null().to_numpy(zero_copy_only=False), len(values), np.searchsorted(values, column.fill_null(0).to_numpy()))]
+                            for column, (values, of) in zip(batch.columns, shared.value)])
+            total += np.einsum("irj,jri->ij", own, own)[first, second]
+        yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(second), pa.array(total)], names=["i", "j", "sxy"])
+
+    summed = numbers.mapInArrow(products, "i long, j long, sxy double").groupBy("i", "j").agg(F.sum("sxy").alias("sxy"))
+    pairs = [(int(i), int(j), cols[i], cols[j], int(sizes[i, j]), float(squares[i, j]), float(squares[j, i])) for i, j in zip(first, second)]
+    known = df.sparkSession.createDataFrame(pairs, "i long, j long, column_a string, column_b string, n long, sxx double, syy double")
+    return known.join(F.broadcast(summed), ["i", "j"], "left").select(
+        "column_a", "column_b", "n", pearson_from_sums(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy")).alias("spearman"))
+
+
+def _centred_ranks(counts: pa.Table, width: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """Mid-ranks less their mean, from counts (column, value, pattern, n) of ``width`` columns.
+
+    Per column: its ascending values, and a row of ranks for each value with one entry per other column, which
+    says whose rows are ranked. One more row of zeros stands for NULL. Then, per two columns, the number of their rows and the sum of squared ranks.
+    """
+    column, value, pattern, n = (counts[name].to_numpy() for name in ("column", "value", "pattern", "n"))
+    ranks, sizes, squares = [], np.zeros((width, width), dtype=np.int64), np.zeros((width, width))
+    for i in range(width):
+        own = column == i
+        values, place = np.unique(value[own], return_inverse=True)
+        centred = np.zeros((len(values) + 1, width))
+        for j in range(width):
+            held = np.zeros(len(values), dtype=np.int64)
+            np.add.at(held, place, n[own] * (pattern[own] >> j & 1))
+            sizes[i, j] = held.sum()
+            centred[:-1, j] = held.cumsum() - held + (held - sizes[i, j]) / 2
+            squares[i, j] = (held * centred[:-1, j] ** 2).sum()
+        ranks.append((values, centred))
+    return ranks, sizes, squares
+
+
+def spearman_of_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same correlations for columns of very many different values.
+
+    Ranks are computed per pair from joint value counts; the data is never sorted as a whole.
     """
     pair = ["column_a", "column_b"]
     joint = pair_long(df, columns, "double").groupBy(*pair, "a", "b").agg(F.count(F.lit(1)).alias("_n"))
