@@ -48,34 +48,52 @@ def test_documents_encode_as_the_reference_does_and_decode_to_themselves(spark):
         assert bytes(row.back).decode() == texts[row.doc_id]
 
 
-def test_elias_fano_gives_its_numbers_back():
+def test_elias_fano_finds_its_numbers_and_no_others():
+    rnd = np.random.default_rng(1)
     for top in (1, 300, 1 << 20, 1 << 50, (1 << 64) - 1):
-        values = np.sort(np.random.default_rng(1).integers(0, top, 500, dtype=np.uint64, endpoint=True))
-        assert (ngram_lm.EliasFano(values).values() == values).all()
-    assert len(ngram_lm.EliasFano(np.zeros(0, np.uint64)).values()) == 0
+        values = np.unique(rnd.integers(0, top, 3000, dtype=np.uint64, endpoint=True))
+        asked = np.concatenate([values, values + np.uint64(1), rnd.integers(0, (1 << 64) - 1, 500, dtype=np.uint64, endpoint=True)])
+        level, place = ngram_lm.EliasFano(values), {int(v): i for i, v in enumerate(values)}
+        assert (level.at(np.arange(len(values))) == values).all()
+        assert level.find(asked).tolist() == [place.get(int(v), -1) for v in asked]
+    assert ngram_lm.EliasFano(np.zeros(0, np.uint64)).find(np.array([0, 5], np.uint64)).tolist() == [-1, -1]
 
 
-def test_scores_by_single_words_are_exact_and_the_model_is_a_distribution(spark):
+def test_the_trie_knows_its_pairs_only():
+    contexts, words = np.repeat(np.array([1, 2, 1 << 63], np.uint64), 5), np.tile(np.array([0, 1, 7, 1 << 20, (1 << 32) - 1], np.uint32), 3)
+    trie = ngram_lm.NgramTrie(contexts, words, np.arange(1, 16, dtype=np.uint16))
+    assert trie.look_up(contexts, words).tolist() == list(range(1, 16))
+    assert trie.look_up(np.array([2, 3, 0], np.uint64), np.array([77, 1, 0], np.uint32)).tolist() == [0, 0, 0]
+    assert trie.followers(np.array([2, 3], np.uint64)).tolist() == [5, 0]
+    shares = np.array([1, 0.3, 1e-9])
+    assert ngram_lm.shares_of(ngram_lm.codes_of(shares)) == pytest.approx(shares, rel=3e-4)
+
+
+def test_scores_equal_a_count_by_hand(spark):
     rows = documents(5)
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     tokens = {r[0]: [*WORD.findall((r[1] or "").translate(lower)), None] for r in rows}
     count = Counter(t for i, words in tokens.items() if i % 4 for t in words)
+    after = Counter(pair for i, words in tokens.items() if i % 4 for pair in zip([None, *words], words))
     total, vocabulary = sum(count.values()), len(count)
+
+    def single(word):
+        return (count[word] + 0.1) / (total + 0.1 * (vocabulary + 1))
+
+    def following(context, word):
+        others = 2 * count[context] ** 0.8
+        return (after[context, word] + others * single(word)) / (count[context] + others) if count[context] else single(word)
     out = ngram_lm.score_texts(spark.createDataFrame(rows, SCHEMA).withColumn("train", F.col("doc_id") % 4 != 0), "train").collect()
+    assert len(out) == len(rows)
     for row in out:
         words = tokens[row.doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(count[w] > 0 for w in words), total)
-        assert math.isclose(row.base_score, sum(math.log10((count[w] + 0.1) / (total + 0.1 * (vocabulary + 1))) for w in words), rel_tol=1e-9)
-        assert row.score <= 0
-    # What a context's successors leave over is its backoff weight.
-    contexts, words = np.repeat(np.arange(1, 4, dtype=np.uint64), 5), np.tile(np.arange(5, dtype=np.uint32), 3)
-    counts = np.tile([1, 1, 1, 2, 5], 3)
-    trie = ngram_lm.NgramTrie(contexts, words, counts)
-    seen, followers = trie.look_up(contexts, words)
-    discount = ngram_lm.discount_of(9, 3)
-    assert math.isclose(((seen[:5] - discount).sum() + discount * followers[0]) / 10, 1)
-    assert (seen == counts).all() and (followers == 5).all()
-    assert trie.look_up(np.array([2], np.uint64), np.array([77], np.uint32))[0][0] == 0
+        assert math.isclose(row.base_score, sum(math.log10(single(w)) for w in words), rel_tol=1e-9)
+        assert abs(row.score - sum(math.log10(following(c, w)) for c, w in zip([None, *words], words))) <= 1.3e-4 * len(words)
+
+
+def test_an_empty_table_has_no_scores(spark):
+    assert ngram_lm.score_texts(spark.createDataFrame([], f"{SCHEMA}, train boolean"), "train").count() == 0
 
 
 def test_scores_do_not_depend_on_how_contexts_are_dealt_out(spark, monkeypatch):

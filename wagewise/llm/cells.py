@@ -56,8 +56,7 @@ def column_of(table: pa.Table, name: str) -> pa.ChunkedArray:
 
 def bucket_edges(sorted_keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket begins in ascending 64-bit keys; buckets are equal ranges of the hash space."""
-    tops = ((np.arange(buckets + 1, dtype=object) << 64) + buckets - 1) // buckets
-    inner = np.array([int(t) for t in tops[1:-1]], dtype=np.uint64)
+    inner = ((np.arange(1, buckets, dtype=np.uint64) << np.uint64(32)) // np.uint64(buckets)) << np.uint64(32)
     return np.concatenate([[0], np.searchsorted(sorted_keys, inner), [len(sorted_keys)]]).astype(np.int64)
 
 

@@ -2,17 +2,20 @@
 
 The model is a trie of two levels: contexts, and the words that follow each.
 Both levels and the pointers between them are ascending numbers in Elias-Fano
-form (low bytes as they are, high bits as gaps), kept in a memory-mapped file
-with the count of each successor. A word is looked up among the successors of
-its context. Probabilities are smoothed by absolute discounting: what is taken from the
-words seen after a context goes to the smoothed frequency of single words.
+form (low bytes as they are, high bits as gaps), in a memory-mapped file with a
+16-bit code for the smoothed probability of each successor. Look-ups search
+the compact form itself: a word is sought only among the successors of its context.
+
+A word that followed its context c times out of n has the probability
+(c + m * p) / (n + m), where p is its smoothed frequency as a single word and
+m = 2 * n^0.8 stands for how many different words follow a context of that size. The
+weight thus depends on n alone, so no task needs to know what others saw of a context.
+A code keeps c / (n + m) to within 0.03%.
 
 The trie grows with the corpus and never stands in one place: contexts are dealt out by
 hash, each task builds the trie of its share and answers what the documents
-ask about it, so scoring is exact for the whole corpus. Contexts with more than
-``PART_TOKENS`` tokens are dealt out in parts by the following word. Every task also tells how
-many different words follow in such a part and how many pairs it saw once and twice, so that
-weights come from the sums of the whole corpus, however it was dealt out.
+ask about it, so scoring covers the whole corpus. Contexts with more than
+``PART_TOKENS`` tokens are dealt out in parts by the following word.
 
 Texts are lower-cased (A to Z) and end with an end token, which is also the context of the
 first word. NULL and empty texts are that token alone.
@@ -21,6 +24,7 @@ first word. NULL and empty texts are that token alone.
 from __future__ import annotations
 
 import tempfile
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -36,82 +40,132 @@ ADDED_COUNT = 0.1
 PART_TOKENS = 200_000
 _END = np.uint64(0x5DEECE66D1234567)
 
+CODES_PER_DECADE = 4096
+
 _WORDS = "bucket long, cell long, keys binary, counts binary"
 _TOTALS = "cell long, bucket long, totals binary, tokens long, words long"
 _PAIRS = "bucket long, cell long, keys binary, checks binary, counts binary, totals binary"
-_ANSWERS = "cell long, bucket long, seen binary, followers binary, once long, twice long, parts binary, part_followers binary"
+_ANSWERS = "cell long, bucket long, codes binary"
 
 
 class EliasFano:
-    """Ascending numbers: whole low bytes, and the high parts as a bit vector of gaps."""
+    """Ascending numbers: whole low bytes, and the high parts as a bit vector of gaps, where each number is a one after as many zeros as its high part says."""
 
     def __init__(self, values: np.ndarray) -> None:
         top, self.count = (int(values[-1]) if len(values) else 0), len(values)
         self.low_bytes = min(8, max(0, (top // max(1, self.count)).bit_length() + 7) // 8)
-        shift = 8 * self.low_bytes
-        high = (values >> np.uint64(shift)) if shift < 64 else np.zeros(len(values), np.uint64)
-        bits = np.zeros((int(high[-1]) if len(values) else 0) + self.count + 1, dtype=np.uint8)
-        bits[high.astype(np.int64) + np.arange(self.count)] = 1
-        self.parts = [np.packbits(bits), values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :self.low_bytes].ravel()]
-
-    def map_into(self, file) -> None:
-        """Move the parts into a file and read them from there on."""
-        mapped = []
-        for part in self.parts:
-            at = file.seek(0, 2)
-            file.write(part.tobytes() or b"\0")
-            file.flush()
-            mapped.append(np.memmap(file, np.uint8, "r", at, (len(part),)) if len(part) else part)
-        self.parts = mapped
-
-    def values(self) -> np.ndarray:
-        high = np.flatnonzero(np.unpackbits(self.parts[0]))[:self.count] - np.arange(self.count)
-        low = np.zeros((self.count, 8), dtype=np.uint8)
-        low[:, :self.low_bytes] = self.parts[1].reshape(self.count, self.low_bytes)
-        out = low.view("<u8").ravel()
-        return out | (high.astype(np.uint64) << np.uint64(8 * self.low_bytes)) if self.low_bytes < 8 else out
-
-
-def discount_of(once: int, twice: int) -> float:
-    """What absolute discounting takes from every count, given how many pairs were seen once and twice."""
-    return once / (once + 2 * twice) if once else 0.5
+        high = self._high(values).astype(np.int64)
+        self.top = int(high[-1]) if len(values) else 0
+        bits = np.zeros(-(-(self.top + self.count + 1) // 64) * 64, dtype=np.uint8)
+        bits[high + np.arange(self.count)] = 1
+        self.bits = np.packbits(bits)
+        self.low = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :self.low_bytes].ravel()
+        # How many ones stand before each 64 bits, which is where a search enters the bit vector.
+        self.ones = np.concatenate([[0], np.cumsum(bits.reshape(-1, 64).sum(axis=1, dtype=np.int64))])
+
+    def _high(self, values: np.ndarray) -> np.ndarray:
+        return values >> np.uint64(8 * self.low_bytes) if self.low_bytes < 8 else np.zeros(len(values), np.uint64)
+
+    def map_into(self, file: IO[bytes]) -> None:
+        """Move the numbers into a file and read them from there on."""
+        self.bits, self.low = mapped(file, self.bits), mapped(file, self.low)
+
+    def _select(self, nth: np.ndarray, ones: bool) -> np.ndarray:
+        """Where the nth one (or zero) stands in the bit vector, counted from 0."""
+        before = self.ones if ones else 64 * np.arange(len(self.ones)) - self.ones
+        block = np.searchsorted(before, nth, "right") - 1
+        octets = self.bits.reshape(-1, 8)[block]
+        octets = octets if ones else ~octets
+        left = (nth - before[block])[:, None]
+        counts = np.cumsum(np.bitwise_count(octets), axis=1, dtype=np.int64)
+        octet = (counts <= left).sum(axis=1, keepdims=True)
+        left -= np.where(octet > 0, np.take_along_axis(counts, np.maximum(octet - 1, 0), 1), 0)
+        within = np.cumsum(np.unpackbits(np.take_along_axis(octets, octet, 1), axis=1), axis=1, dtype=np.int64)
+        return 64 * block + 8 * octet[:, 0] + (within <= left).sum(axis=1)
+
+    def _low_at(self, places: np.ndarray) -> np.ndarray:
+        low = np.zeros((len(places), 8), dtype=np.uint8)
+        low[:, :self.low_bytes] = self.low.reshape(self.count, self.low_bytes)[places]
+        return low.view("<u8").ravel()
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The numbers at these places."""
+        high = (self._select(places, True) - places).astype(np.uint64)
+        return self._low_at(places) | (high << np.uint64(8 * self.low_bytes) if self.low_bytes < 8 else np.uint64(0))
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each of ``values``, -1 where it is missing. Only numbers with the same high part are compared."""
+        high = self._high(values)
+        within = high <= np.uint64(self.top) if self.count else np.zeros(len(values), bool)
+        out = np.full(len(values), -1)
+        high, sought = high[within].astype(np.int64), values[within] & np.uint64((1 << 8 * self.low_bytes) - 1)
+        start = np.where(high > 0, self._select(np.maximum(high - 1, 0), False) - high + 1, 0)
+        stop = end = self._select(high, False) - high
+        while (start < stop).any():
+            middle = (start + stop) // 2
+            less = (start < stop) & (self._low_at(np.minimum(middle, self.count - 1)) < sought)
+            start, stop = np.where(less, middle + 1, start), np.where(less, stop, np.minimum(middle, stop))
+        there = start < end
+        there[there] = self._low_at(start[there]) == sought[there]
+        out[within] = np.where(there, start, -1)
+        return out
+
+
+def mapped(file: IO[bytes], values: np.ndarray) -> np.ndarray:
+    """The same values, read from the end of ``file``."""
+    if not len(values):
+        return values
+    at = file.seek(0, 2)
+    file.write(values.tobytes())
+    file.flush()
+    return np.memmap(file, values.dtype, "r", at, values.shape)
+
+
+def other_words(totals: np.ndarray) -> np.ndarray:
+    """The weight of single-word frequencies after a context that occurs ``totals`` times, in tokens."""
+    return 2 * totals.astype(float) ** 0.8
+
+
+def codes_of(shares: np.ndarray) -> np.ndarray:
+    """Codes from 1 on for numbers above 0 and up to 1, in equal steps of their logarithm."""
+    return np.minimum(np.rint(-np.log10(shares) * CODES_PER_DECADE) + 1, 65535).astype(np.uint16)
+
+
+def shares_of(codes: np.ndarray) -> np.ndarray:
+    """The numbers behind codes; 0 behind code 0."""
+    return np.where(codes > 0, 10 ** ((1 - codes.astype(float)) / CODES_PER_DECADE), 0)
 
 
 class NgramTrie:
-    """Contexts and their successors, from distinct ascending (context, word) pairs with their counts. Words are 32-bit numbers."""
-
-    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> None:
-        first = np.flatnonzero(np.diff(contexts, prepend=np.uint64(0)) != 0) if len(contexts) else np.zeros(0, np.int64)
-        if len(contexts) and (not len(first) or first[0] != 0):
-            first = np.concatenate([[0], first])
-        followers = np.diff(np.append(first, len(contexts)))
-        rank = np.repeat(np.arange(len(first), dtype=np.uint64), followers)
-        self.contexts = EliasFano(contexts[first])
-        self.pointers = EliasFano(np.append(first, len(contexts)).astype(np.uint64))
+    """Contexts and their successors, from distinct ascending (context, word) pairs with their codes. Words are 32-bit numbers."""
+
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, codes: np.ndarray) -> None:
+        fresh = np.ones(len(contexts), dtype=bool)
+        fresh[1:] = contexts[1:] != contexts[:-1]
+        self.contexts = EliasFano(contexts[fresh])
+        self.pointers = EliasFano(np.append(np.flatnonzero(fresh), len(contexts)).astype(np.uint64))
         # Successors are numbered relative to their context's rank, which makes the level ascend.
+        rank = (np.cumsum(fresh) - 1).astype(np.uint64)
         self.successors = EliasFano((rank << np.uint64(32)) | words.astype(np.uint64))
         self._file = tempfile.TemporaryFile()
         for level in (self.contexts, self.pointers, self.successors):
             level.map_into(self._file)
-        at = self._file.seek(0, 2)
-        self._file.write(counts.astype("<u4").tobytes())
-        self._file.flush()
-        self.counts = np.memmap(self._file, "<u4", "r", at, (len(counts),)) if len(counts) else counts
-
-    def look_up(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each word follows its context, and how many different words do."""
-        seen, followers = np.zeros(len(contexts), np.uint32), np.zeros(len(contexts), np.uint32)
-        known, pointers, successors = self.contexts.values(), self.pointers.values().astype(np.int64), self.successors.values()
-        if not len(known):
-            return seen, followers
-        rank = np.minimum(np.searchsorted(known, contexts), len(known) - 1)
-        there = known[rank] == contexts
-        followers[there] = np.diff(pointers)[rank[there]]
-        place = np.searchsorted(successors, (rank.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64))
-        found = there & (place < pointers[rank + 1])
-        found[found] = (successors[place[found]] & np.uint64(0xFFFFFFFF)) == words[found]
-        seen[found] = self.counts[place[found]]
-        return seen, followers
+        self.codes = mapped(self._file, codes)
+
+    def look_up(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The code of each word after its context, 0 where it never followed."""
+        rank, out = self.contexts.find(contexts), np.zeros(len(contexts), np.uint16)
+        known = np.flatnonzero(rank >= 0)
+        place = self.successors.find((rank[known].astype(np.uint64) << np.uint64(32)) | words[known].astype(np.uint64))
+        out[known[place >= 0]] = self.codes[place[place >= 0]]
+        return out
+
+    def followers(self, contexts: np.ndarray) -> np.ndarray:
+        """How many different words follow each context."""
+        rank, out = self.contexts.find(contexts), np.zeros(len(contexts), np.int64)
+        known = rank[rank >= 0]
+        out[rank >= 0] = self.pointers.at(known + 1) - self.pointers.at(known)
+        return out
 
 
 def parts_of(total: np.ndarray) -> np.ndarray:
@@ -151,13 +205,18 @@ class _Tokens:
         return asked, seen[asked], Distinct(part_keys(self.contexts()[asked], part), word)
 
 
-def _sent(cell: int, buckets: range | np.ndarray, edges: np.ndarray, schema: str, **columns: np.ndarray) -> pa.Table:
-    """A row for each of ``buckets``, with its share of every column, compressed."""
-    rows = [{"bucket": int(b), "cell": cell} | {name: zstandard.compress(values[edges[b]:edges[b + 1]].tobytes(), 1) for name, values in columns.items()}
-            for b in buckets]
+def _sent(cell: int, buckets: int, schema: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """A row for each bucket that any of the ascending keys falls into, with its share of every column, compressed."""
+    edges, columns = bucket_edges(keys, buckets), {"keys": keys} | columns
+    rows = [{"bucket": int(b), "cell": cell} | {name: _compressed(values[edges[b]:edges[b + 1]]) for name, values in columns.items()}
+            for b in np.flatnonzero(np.diff(edges))]
     return pa.Table.from_pylist(rows, schema=_arrow(schema))
 
 
+def _compressed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
 def _received(table: pa.Table) -> list[dict]:
     return [{name: zstandard.decompress(value) if isinstance(value, bytes) else value for name, value in row.items()} for row in table.to_pylist()]
 
@@ -175,14 +234,14 @@ def _split(rows: list[dict], values: np.ndarray) -> list[np.ndarray]:
 
 
 def _count_words(table: pa.Table) -> pa.Table:
-    """How often each word of a bucket occurs in the training texts; every cell also learns the bucket's sums."""
+    """How often each word of a bucket occurs in the training texts; the first row also has the bucket's sums."""
     rows = _received(table)
     keys, counts = _gathered(rows, keys=np.uint64, counts=np.int64)
     _, kind = np.unique(keys, return_inverse=True)
     totals = np.bincount(kind, weights=counts).astype(np.int64)
-    tokens, words = int(totals.sum()), int((totals > 0).sum())
-    return pa.Table.from_pylist([{"cell": r["cell"], "bucket": r["bucket"], "totals": t.tobytes(), "tokens": tokens, "words": words}
-                                 for r, t in zip(rows, _split(rows, totals[kind]))], schema=_arrow(_TOTALS))
+    sums = [(int(totals.sum()), int((totals > 0).sum())), *[(0, 0)] * (len(rows) - 1)]
+    return pa.Table.from_pylist([{"cell": r["cell"], "bucket": r["bucket"], "totals": _compressed(t), "tokens": tokens, "words": words}
+                                 for r, t, (tokens, words) in zip(rows, _split(rows, totals[kind]), sums)], schema=_arrow(_TOTALS))
 
 
 def _ask_trie(table: pa.Table) -> pa.Table:
@@ -190,28 +249,12 @@ def _ask_trie(table: pa.Table) -> pa.Table:
     rows = _received(table)
     keys, checks, counts, totals = _gathered(rows, keys=np.uint64, checks=np.uint32, counts=np.uint32, totals=np.int64)
     pairs = Distinct(keys, checks)
-    summed = np.bincount(pairs.kind, weights=counts).astype(np.int64)
-    learnt = summed > 0
-    trie = NgramTrie(pairs.keys[learnt], pairs.checks[learnt], summed[learnt])
-    seen, followers = trie.look_up(pairs.keys, pairs.checks)
-    parts, at = np.unique(pairs.keys[learnt & (parts_of(totals[pairs.at]) > 1)], return_counts=True)
-    sums = {"once": int((summed == 1).sum()), "twice": int((summed == 2).sum()),
-            "parts": zstandard.compress(parts.tobytes(), 1), "part_followers": zstandard.compress(at.astype(np.int64).tobytes(), 1)}
-    return pa.Table.from_pylist([{"cell": r["cell"], "bucket": r["bucket"], "seen": zstandard.compress(s.tobytes(), 1), "followers": zstandard.compress(f.tobytes(), 1)} | sums
-                                 for r, s, f in zip(rows, _split(rows, seen[pairs.kind]), _split(rows, followers[pairs.kind]))], schema=_arrow(_ANSWERS))
-
-
-def _followers_of_split(contexts: np.ndarray, totals: np.ndarray, answers: list[dict]) -> np.ndarray:
-    """How many different words follow each context that was dealt out in parts, summed over its parts."""
-    keys, counts = _gathered(answers, parts=np.uint64, part_followers=np.int64)
-    order = np.argsort(keys)
-    keys, counts = np.append(keys[order], np.uint64(0)), np.append(counts[order], 0)
-    distinct, first, kind = np.unique(contexts, return_index=True, return_inverse=True)
-    parts = parts_of(totals[first])
-    owner = np.repeat(np.arange(len(distinct)), parts)
-    asked = part_keys(distinct[owner], np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts))
-    place = np.searchsorted(keys[:-1], asked)
-    return np.bincount(owner, weights=np.where(keys[place] == asked, counts[place], 0), minlength=len(distinct))[kind]
+    seen, whole = np.bincount(pairs.kind, weights=counts), totals[pairs.at]
+    learnt = seen > 0
+    trie = NgramTrie(pairs.keys[learnt], pairs.checks[learnt], codes_of((seen / (whole + other_words(whole)))[learnt]))
+    codes = trie.look_up(pairs.keys, pairs.checks)
+    return pa.Table.from_pylist([{"cell": r["cell"], "bucket": r["bucket"], "codes": _compressed(c)} for r, c in zip(rows, _split(rows, codes[pairs.kind]))],
+                                schema=_arrow(_ANSWERS))
 
 
 def score_texts(df: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -226,44 +269,33 @@ def score_texts(df: DataFrame, train_col: str, id_col: str = "doc_id", text_col:
     def send_words(table: pa.Table) -> pa.Table:
         t = _Tokens(table, text_col, train_col)
         counts = np.bincount(t.words.kind, weights=t.train, minlength=len(t.words.keys)).astype(np.int64)
-        # Every bucket hears from every cell, so that each cell gets all sums.
-        return _sent(table[CELL][0].as_py(), range(buckets), bucket_edges(t.words.keys, buckets), _WORDS, keys=t.words.keys, counts=counts)
+        return _sent(table[CELL][0].as_py(), buckets, _WORDS, t.words.keys, counts=counts)
 
     words = by_cell.applyInArrow(send_words, _WORDS).groupBy("bucket").applyInArrow(_count_words, _TOTALS)
 
     def send_pairs(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(table):
-            return _arrow(_PAIRS).empty_table()
         t = _Tokens(table, text_col, train_col)
-        asked, totals, pairs = t.pairs(t.words.answered(answers.to_pylist(), "totals", np.int64, buckets))
+        asked, totals, pairs = t.pairs(t.words.answered(_received(answers), "totals", np.int64, buckets))
         counts = np.bincount(pairs.kind, weights=t.train[asked], minlength=len(pairs.keys)).astype(np.uint32)
-        edges = bucket_edges(pairs.keys, buckets)
-        # Here too, every bucket hears from every cell.
-        return _sent(table[CELL][0].as_py(), range(buckets), edges, _PAIRS,
-                     keys=pairs.keys, checks=pairs.checks, counts=counts, totals=totals[pairs.at])
+        return _sent(table[CELL][0].as_py(), buckets, _PAIRS, pairs.keys, checks=pairs.checks, counts=counts, totals=totals[pairs.at])
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        t, told = _Tokens(table, text_col, train_col), answers.to_pylist()
+        t, told = _Tokens(table, text_col, train_col), _received(answers)
         counted = [r for r in told if r["totals"] is not None]
-        totals = t.words.answered(counted, "totals", np.int64, buckets)
-        tokens, vocabulary = (sum(r[name] for r in counted) for name in ("tokens", "words"))
+        totals, tokens, vocabulary = t.words.answered(counted, "totals", np.int64, buckets), counted[0]["tokens"], counted[0]["words"]
         asked, whole, pairs = t.pairs(totals)
-        told = [{k: zstandard.decompress(v) if isinstance(v, bytes) else v for k, v in r.items()} for r in told if r["seen"] is not None]
-        seen, followers = (pairs.answered(told, field, np.uint32, buckets)[pairs.kind].astype(float) for field in ("seen", "followers"))
-        split = parts_of(whole) > 1
-        if split.any():
-            followers[split] = _followers_of_split(t.contexts()[asked[split]], whole[split], told)
-        discount = discount_of(*(sum(r[name] for r in told) for name in ("once", "twice")))
-        count = totals[t.words.kind]
+        codes = pairs.answered([r for r in told if r["codes"] is not None], "codes", np.uint16, buckets)[pairs.kind]
+        count, others = totals[t.words.kind], other_words(whole)
         base = (count + ADDED_COUNT) / (tokens + ADDED_COUNT * (vocabulary + 1))
         model = base.copy()
-        model[asked] = (np.maximum(seen - discount, 0) + discount * followers * base[asked]) / whole
+        model[asked] = np.minimum(1, shares_of(codes) + others / (whole + others) * base[asked])
         per_text = [np.bincount(t.text, weights=w, minlength=len(t.size)) for w in (count > 0, np.log10(base), np.log10(model))]
         return pa.table({ROW: table[ROW], "n_tokens": t.size, "n_known": per_text[0].astype(np.int64),
                          "train_tokens": np.full(len(t.size), tokens), "base_score": per_text[1], "score": per_text[2]})
 
     pairs = by_cell.cogroup(words.groupBy(CELL)).applyInArrow(send_pairs, _PAIRS).groupBy("bucket").applyInArrow(_ask_trie, _ANSWERS)
-    answers = words.unionByName(pairs, allowMissingColumns=True)
+    sums = {name: words.agg(F.sum(name)).scalar() for name in ("tokens", "words")}
+    answers = words.withColumns(sums).unionByName(pairs, allowMissingColumns=True)
     added = [*[StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")], StructField("base_score", DoubleType()), StructField("score", DoubleType())]
     result = by_cell.cogroup(answers.groupBy(CELL)).applyInArrow(score, StructType([StructField(ROW, cells.rows.schema[ROW].dataType), *added]))
     names = {f.name for f in added}
