@@ -98,13 +98,17 @@ class EliasFano:
         high = self._high(values)
         within = high <= np.uint64(self.top) if self.count else np.zeros(len(values), bool)
         out = np.full(len(values), -1)
-        high, sought = high[within].astype(np.int64), values[within] & np.uint64((1 << 8 * self.low_bytes) - 1)
-        start = np.where(high > 0, self._select(np.maximum(high - 1, 0), False) - high + 1, 0)
-        stop = end = self._select(high, False) - high
-        while (start < stop).any():
-            middle = (start + stop) // 2
-            less = (start < stop) & (self._low_at(np.minimum(middle, self.count - 1)) < sought)
-            start, stop = np.where(less, middle + 1, start), np.where(less, stop, np.minimum(middle, stop))
+        high, kind = np.unique(high[within].astype(np.int64), return_inverse=True)
+        sought = values[within] & np.uint64((1 << 8 * self.low_bytes) - 1)
+        start = np.where(high > 0, self._select(np.maximum(high - 1, 0), False) - high + 1, 0)[kind]
+        end = (self._select(high, False) - high)[kind]
+        stop = end.copy()
+        unsure = np.flatnonzero(start < stop)
+        while len(unsure):
+            middle = (start[unsure] + stop[unsure]) // 2
+            less = self._low_at(middle) < sought[unsure]
+            start[unsure[less]], stop[unsure[~less]] = middle[less] + 1, middle[~less]
+            unsure = unsure[start[unsure] < stop[unsure]]
         there = start < end
         there[there] = self._low_at(start[there]) == sought[there]
         out[within] = np.where(there, start, -1)
@@ -154,7 +158,8 @@ class NgramTrie:
 
     def look_up(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The code of each word after its context, 0 where it never followed."""
-        rank, out = self.contexts.find(contexts), np.zeros(len(contexts), np.uint16)
+        distinct, kind = np.unique(contexts, return_inverse=True)
+        rank, out = self.contexts.find(distinct)[kind], np.zeros(len(contexts), np.uint16)
         known = np.flatnonzero(rank >= 0)
         place = self.successors.find((rank[known].astype(np.uint64) << np.uint64(32)) | words[known].astype(np.uint64))
         out[known[place >= 0]] = self.codes[place[place >= 0]]
