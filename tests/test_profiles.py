@@ -10,6 +10,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duckdb_rows
 from wagewise.operators import profiling as prof
+from wagewise.operators import stats
 from wagewise.operators.stats import MOST_VALUE_COUNTS, cramers_v, exact_quantiles, pairwise_spearman, value_positions
 from wagewise.plans import profiles
 from wagewise.plans.layers import curated_wages
@@ -234,3 +235,13 @@ def test_characters_and_histogram_pairs_by_brute_force(spark, sf_small):
 
         expected = Counter(zip(bins(both[x]), bins(both[y])))
         assert {(a, b): n for (xc, yc, a, b), n in cells.items() if (xc, yc) == (x, y)} == dict(expected)
+
+
+def test_rank_limit_counts_values_not_their_patterns(spark, monkeypatch):
+    """Values that occur beside many patterns of missing columns are still few, and are never expanded into pairs."""
+    monkeypatch.setattr(stats, "spearman_of_pairs", None)
+    rows = [tuple(float(i % 3 + c) if i >> c & 1 else None for c in range(4)) for i in range(64)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    found = {(r.column_a, r.column_b): r for r in stats.pairwise_spearman(df, df.columns, most_counts=12).collect()}
+    assert found["a", "b"].n == 16
+    assert found["a", "b"].spearman == pytest.approx(1.0)

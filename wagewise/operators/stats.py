@@ -25,12 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagewise.session import checkpointed
+from wagewise.session import checkpointed, stored
 from wagewise.sources.workbooks import ship_code_with_tasks
 
 DEFAULT_BUCKETS = 256
-# Ranks for so many counts of values take about 150 MB in each task at 18 columns.
+# Ranks for so many different values take about 150 MB in each task at 18 columns.
 MOST_VALUE_COUNTS = 1_000_000
+# Rows that a task turns into arrays at once; 18 columns of them take about 30 MB.
+ROWS_AT_ONCE = 200_000
 
 
 def value_positions(counts: DataFrame, group: Sequence[str], value: str, count: str,
@@ -162,24 +164,64 @@ def pair_long(df: DataFrame, columns: Sequence[str], cast: str | None = None) ->
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers (column by row, 0 where NULL) and whether they are there, for up to about ``ROWS_AT_ONCE`` rows at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= ROWS_AT_ONCE:
+            yield _matrix(held)
+            held = []
+    if held:
+        yield _matrix(held)
+
+
+def _matrix(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    columns = pa.Table.from_batches(batches).columns
+    return (np.stack([c.fill_null(0).to_numpy() for c in columns]), np.stack([c.is_valid().to_numpy() for c in columns]))
+
+
+def number_counts(df: DataFrame, columns: Sequence[str], beside: bool = False) -> DataFrame:
+    """(column, value, n): how often every number occurs in each column, given by its place; NULL has a row too.
+
+    ``beside`` adds ``n0``, ``n1`` and so on: how many of these rows have a number in the first, second ... column.
+    Tasks count their own rows first, so only different numbers are exchanged.
+    """
+    ship_code_with_tasks()
+    names = ["n", *[f"n{j}" for j in range(len(columns) if beside else 0)]]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, there in _chunks(batches):
+            for i, own in enumerate(there):
+                values, place, n = np.unique(numbers[i][own], return_inverse=True, return_counts=True)
+                counts = [n, *[np.bincount(place[there[j][own]], minlength=len(values)) for j in range(len(names) - 1)]]
+                missing = len(own) - int(n.sum())
+                if missing:
+                    values, counts = np.append(values, 0), [np.append(c, m) for c, m in zip(counts, [missing, *[0] * (len(names) - 1)])]
+                is_null = np.arange(len(values)) >= len(n)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), i, np.int32)), pa.array(values, mask=is_null), *[pa.array(c.astype(np.int64)) for c in counts]],
+                                                 names=["column", "value", *names])
+
+    parts = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).mapInArrow(
+        counted, ", ".join(["column int", "value double", *[f"{n} long" for n in names]]))
+    return parts.groupBy("column", "value").agg(*[F.sum(n).alias(n) for n in names])
+
+
 def pairwise_spearman(df: DataFrame, columns: Sequence[str], most_counts: int = MOST_VALUE_COUNTS) -> DataFrame:
     """Spearman correlation per column pair: Pearson of mid-ranks over rows where both are non-NULL.
 
     A value's rank depends on the pair, since each pair has its own rows. All of
-    these ranks follow from how often each value occurs with each pattern of NULL columns.
-    Up to ``most_counts`` such counts, every task gets the ranks and adds up the products of its
+    these ranks follow from how often each value occurs beside a number in each other column.
+    Up to ``most_counts`` different values of all columns, every task gets the ranks and adds up the products of its
     rows, so nothing but sums is exchanged. Beyond it, each pair's values are ranked by :func:`spearman_of_pairs`.
     """
     cols = list(columns)
     # Written once, so that parsing the numbers isn't repeated for every use of a column.
-    numbers = checkpointed(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
-    pattern = sum((F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)), F.lit(0)).cast("long")
-    cells = numbers.select(pattern.alias("pattern"), F.posexplode(F.array(*cols)).alias("column", "value")).where("value IS NOT NULL")
-    counts = checkpointed(cells.groupBy("column", "value", "pattern").agg(F.count("*").alias("n")))
+    numbers = stored(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    counts = checkpointed(number_counts(numbers, cols, beside=True).where("value IS NOT NULL"))
     if counts.count() > most_counts:
         return spearman_of_pairs(numbers, cols)
     ranks, sizes, squares = _centred_ranks(counts.toArrow(), len(cols))
-    ship_code_with_tasks()
     shared = df.sparkSession.sparkContext.broadcast(ranks)
     first, second = np.triu_indices(len(cols), 1)
 
@@ -199,24 +241,24 @@ def pairwise_spearman(df: DataFrame, columns: Sequence[str], most_counts: int =
 
 
 def _centred_ranks(counts: pa.Table, width: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
-    """Mid-ranks less their mean, from counts (column, value, pattern, n) of ``width`` columns.
+    """Mid-ranks less their mean, from the ``number_counts`` of ``width`` columns.
 
     Per column: its ascending values, and a row of ranks for each value with one entry per other column, which
     says whose rows are ranked. One more row of zeros stands for NULL. Then, per two columns, the number of their rows and the sum of squared ranks.
     """
-    column, value, pattern, n = (counts[name].to_numpy() for name in ("column", "value", "pattern", "n"))
+    column, value = counts["column"].to_numpy(), counts["value"].to_numpy()
+    beside = [counts[f"n{j}"].to_numpy() for j in range(width)]
     ranks, sizes, squares = [], np.zeros((width, width), dtype=np.int64), np.zeros((width, width))
     for i in range(width):
-        own = column == i
-        values, place = np.unique(value[own], return_inverse=True)
-        centred = np.zeros((len(values) + 1, width))
+        own = np.flatnonzero(column == i)
+        own = own[np.argsort(value[own])]
+        centred = np.zeros((len(own) + 1, width))
         for j in range(width):
-            held = np.zeros(len(values), dtype=np.int64)
-            np.add.at(held, place, n[own] * (pattern[own] >> j & 1))
+            held = beside[j][own]
             sizes[i, j] = held.sum()
             centred[:-1, j] = held.cumsum() - held + (held - sizes[i, j]) / 2
             squares[i, j] = (held * centred[:-1, j] ** 2).sum()
-        ranks.append((values, centred))
+        ranks.append((value[own], centred))
     return ranks, sizes, squares
 
 
