@@ -40,6 +40,12 @@ def row_counts(df: DataFrame, name: str = "occurrences") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits that stand for a row's values in all of the columns (NULL equals NULL), so that wide rows are compared without moving them."""
+    parts = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*parts).alias("first"), F.xxhash64(F.lit(1), *parts).alias("second"))
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Distinct rows occurring at least twice, with their occurrences."""
     return row_counts(df).where(F.col("occurrences") >= 2)
@@ -51,7 +57,7 @@ def check_duplicate_keys(df: DataFrame, keys: Sequence[str], file_column: str =
     Three aggregation levels -- full row, (key, file), key -- each combine
     partially before their shuffle.
     """
-    per_row = row_counts(df, "_row_count")
+    per_row = row_counts(df.select(*keys, file_column, row_digest(df.columns).alias("_row")), "_row_count")
     per_file = per_row.groupBy(*keys, file_column).agg(F.sum("_row_count").alias("_row_count"), F.count(F.lit(1)).alias("distinct"))
     per_key = per_file.groupBy(*keys).agg(
         F.sum("_row_count").alias("rows"),
