@@ -17,6 +17,7 @@ from wagewise.operators.checks import (
     check_key_pattern,
     check_non_numeric,
     row_counts,
+    row_digest,
 )
 from wagewise.plans.layers import raw_layer
 from wagewise.plans.sql_common import NUMBER_REGEX_SQL, WHITESPACE_SQL
@@ -39,13 +40,13 @@ def health_scorecard(raw: DataFrame, table_name: str, code_column: str, key: lis
     aggregation per key. Both results already carry the table size, so they
     are stacked, never joined.
     """
-    per_row = row_counts(raw, "_row_count")
-    bad = ~is_valid_code(F.col(code_column))
+    failing = [any_fails_number_rule(measures).alias("_non_numeric")] if measures else []
+    per_row = row_counts(raw.select(*key, (~is_valid_code(F.col(code_column))).alias("_bad"), *failing, row_digest(raw.columns).alias("_row")), "_row_count")
     row_stats = per_row.agg(
         F.sum("_row_count").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.when(bad, F.col("_row_count"))).alias("bad_code"),
-        *([F.sum(F.when(any_fails_number_rule(measures), F.col("_row_count"))).alias("non_numeric")] if measures else []),
+        F.sum(F.when(F.col("_bad"), F.col("_row_count"))).alias("bad_code"),
+        *([F.sum(F.when(F.col("_non_numeric"), F.col("_row_count"))).alias("non_numeric")] if measures else []),
     )
     checks = [("bad_code", F.col("bad_code")), ("duplicate_row", F.col("rows") - F.col("distinct_rows"))]
     if measures:
