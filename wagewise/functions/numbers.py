@@ -26,13 +26,15 @@ def is_number_text(col: Column) -> Column:
 def parse_number(col: Column) -> Column:
     """Trim, then parse text under the number rule to double; anything else is NULL."""
     trimmed = unicode_trim(col)
-    return F.when(is_number_text(trimmed), trimmed.try_cast("double"))
+    # Trimming costs more than the rest, and only text that has a digit but isn't yet a number can need it.
+    return F.when(is_number_text(col), col.try_cast("double")) \
+        .when(col.rlike("[0-9]"), F.when(is_number_text(trimmed), trimmed.try_cast("double")))
 
 
 def fails_number_rule(col: Column) -> Column:
     """True for non-blank text that the number rule would discard."""
     trimmed = unicode_trim(col)
-    return (trimmed != F.lit("")) & ~is_number_text(trimmed)
+    return F.when(is_number_text(col), F.lit(False)).otherwise((trimmed != F.lit("")) & ~is_number_text(trimmed))
 
 
 def cast_decimal(col: Column, precision: int = 38, scale: int = 10) -> Column:

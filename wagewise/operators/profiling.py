@@ -17,9 +17,10 @@ from pyspark.sql.types import StringType
 
 from wagewise.functions.numbers import is_number_text
 from wagewise.functions.text import characters, unicode_trim, words
-from wagewise.operators.checks import duplicate_rows, row_counts
+from wagewise.operators.checks import duplicate_rows, row_counts, row_digest
 from wagewise.operators.ranking import top_k_per_group
-from wagewise.operators.stats import exact_quantiles, pairwise_pearson
+from wagewise.operators.stats import number_counts, pairwise_pearson, quantiles_of_counts
+from wagewise.session import checkpointed, stored
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 QUANTILE_NAMES = ("p05", "p25", "p50", "p75", "p95")
@@ -44,6 +45,12 @@ def _long_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.explode(structs).alias("c")).select("c.*")
 
 
+def _number_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, value, _n): how often each number, or NULL, occurs in each column; counted once for all uses."""
+    names = F.array(*[F.lit(c) for c in columns])
+    return checkpointed(number_counts(df, columns).select(names[F.col("column")].alias("column_name"), "value", F.col("n").alias("_n")))
+
+
 # --------------------------------------------------------------------------------------
 # Table level
 # --------------------------------------------------------------------------------------
@@ -155,6 +162,29 @@ def _moment_stats(long: DataFrame) -> DataFrame:
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"), F.var_pop("value").alias("_m2"),
         g1.alias("_g1"), g2.alias("_g2"),
         F.count_if(F.col("value") == 0).alias("zeros"), F.count_if(F.col("value") < 0).alias("negatives"))
+    return _shape_stats(stats)
+
+
+def _moments_of_counts(counts: DataFrame) -> DataFrame:
+    """The same statistics from how often each value occurs."""
+    n, value = F.col("_n"), F.col("value")
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+    sums = counts.groupBy("column_name").agg(
+        rows(value.isNotNull()).alias("count"), rows(value.isNull()).alias("missing"), F.min("value").alias("min"), F.max("value").alias("max"),
+        F.sum(n * value).alias("sum"), rows(value == 0).alias("zeros"), rows(value < 0).alias("negatives")) \
+        .withColumn("mean", F.when(F.col("min") == F.col("max"), F.col("min")).otherwise(F.try_divide("sum", "count")))
+    off = value - F.col("mean")
+    central = counts.join(F.broadcast(sums.select("column_name", "mean")), "column_name").groupBy("column_name").agg(
+        *[F.sum(n * F.pow(off, F.lit(k))).alias(f"_s{k}") for k in (2, 3, 4)])
+    count, m2 = F.col("count"), F.try_divide("_s2", "count")
+    return _shape_stats(sums.join(F.broadcast(central), "column_name").select(
+        *sums.columns, F.when(count >= 2, F.sqrt(F.try_divide(F.col("_s2"), count - 1))).alias("std"), m2.alias("_m2"),
+        F.try_divide(F.try_divide("_s3", "count"), F.pow(m2, F.lit(1.5))).alias("_g1"), (F.try_divide(F.try_divide("_s4", "count"), m2 * m2) - 3).alias("_g2")))
+
+
+def _shape_stats(stats: DataFrame) -> DataFrame:
     cnt = F.col("count").cast("double")
     usable = (F.col("_m2") > 0) & ~F.isnan(F.col("_g1"))
     skew = F.when((F.col("count") >= 3) & usable,
@@ -172,14 +202,16 @@ def _moment_stats(long: DataFrame) -> DataFrame:
 def profile_numeric(df: DataFrame, columns: Sequence[str], approx: bool = False,
                     accuracy: int = 10000) -> DataFrame:
     """Summary statistics, quantiles (exact or approximate) and sample-corrected shape measures."""
-    long = _long_numbers(df, columns)
-    moments = _moment_stats(long)
     if approx:
+        long = _long_numbers(df, columns)
+        moments = _moment_stats(long)
         q = long.groupBy("column_name").agg(
             F.percentile_approx("value", list(QUANTILES), accuracy).alias("_q"))
         quant = q.select("column_name", *[F.col("_q")[i].alias(name) for i, name in enumerate(QUANTILE_NAMES)])
     else:
-        quant = exact_quantiles(long, "column_name", "value", QUANTILES, QUANTILE_NAMES)
+        counts = _number_counts(df, columns)
+        moments = _moments_of_counts(counts)
+        quant = quantiles_of_counts(counts.where("value IS NOT NULL"), "column_name", "value", QUANTILES, QUANTILE_NAMES)
     out = moments.join(F.broadcast(quant), on="column_name", how="left")
     return out.select("column_name", "count", "missing", "min", "max", "sum", "mean", "std",
                       *QUANTILE_NAMES, (F.col("p75") - F.col("p25")).alias("iqr"),

@@ -66,6 +66,11 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probabilities: Sequ
     Returns one row per group with one column per name.
     """
     counts = long.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    return quantiles_of_counts(counts, group, value, probabilities, names)
+
+
+def quantiles_of_counts(counts: DataFrame, group: str, value: str, probabilities: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """The same quantiles from one row per group and non-NULL value, with its multiplicity in ``_n``."""
     positioned = value_positions(counts, [group], value, "_n")
     sizes = counts.groupBy(group).agg(F.sum("_n").alias("_size"))
     probs = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p"))
