@@ -106,54 +106,48 @@ def pearson_from_sums(n, sxy, sxx, syy):
 def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every unordered column pair over rows where both are non-NULL.
 
-    Rows are grouped by their pattern of NULL columns; per pattern one pass
-    sums the mean-centred values and their pairwise products. A pair then
-    adds up the patterns in which both columns are present, which gives the
-    exact pairwise-complete sums without expanding rows into pairs. The
-    column means (one number per column) only centre the values for
-    numerical stability. A column varies within a pair's rows if its smallest
-    and largest values there differ; variation of less than about a ten-millionth
-    of their distance to the column's mean gives only two or three right digits.
+    Each task sums its rows' deviations from its own means, for all pairs at once;
+    the sums of the tasks are then moved to the common means, so the data is read once. A column varies within a
+    pair's rows if its smallest and largest values there differ; variation of less than about a
+    ten-millionth of their distance to the column's mean gives only two or three right digits.
     """
+    ship_code_with_tasks()
     cols = list(columns)
-    means = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    centred = [(F.col(c).cast("double") - F.lit(means[i] if means[i] is not None else 0.0)) for i, c in enumerate(cols)]
-    mask = sum((F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
-               F.lit(0))
-    prepared = df.select(mask.alias("_mask"), *[x.alias(f"c{i}") for i, x in enumerate(centred)])
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(f"c{i}").alias(f"s{i}") for i in range(len(cols))]
-    aggs += [f(f"c{i}").alias(f"{name}{i}") for name, f in (("lo", F.min), ("hi", F.max)) for i in range(len(cols))]
-    aggs += [F.sum(F.col(f"c{i}") * F.col(f"c{j}")).alias(f"q{i}_{j}")
-             for i in range(len(cols)) for j in range(i, len(cols))]
-    per_pattern = prepared.groupBy("_mask").agg(*aggs)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    rows = F.array(*[F.struct(
-        F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"),
-        F.when(((F.col("_mask").bitwiseAND(1 << i)) != 0) & ((F.col("_mask").bitwiseAND(1 << j)) != 0),
-               F.lit(True)).otherwise(F.lit(False)).alias("both"),
-        F.col("n").alias("n"), F.col(f"s{i}").alias("sx"), F.col(f"s{j}").alias("sy"),
-        *[F.col(f"{end}{k}").alias(f"{end}_{side}") for end in ("lo", "hi") for k, side in ((i, "x"), (j, "y"))],
-        F.col(f"q{i}_{i}").alias("qxx"), F.col(f"q{j}_{j}").alias("qyy"), F.col(f"q{i}_{j}").alias("qxy"))
-        for i, j in pairs])
-    long = per_pattern.select(F.explode(rows).alias("p")).select("p.*").where("both")
-    sums = long.groupBy("column_a", "column_b").agg(
-        (F.max("hi_x") > F.min("lo_x")).alias("x_varies"), (F.max("hi_y") > F.min("lo_y")).alias("y_varies"),
-        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
-        F.sum("qxx").alias("qxx"), F.sum("qyy").alias("qyy"), F.sum("qxy").alias("qxy"))
-    n = F.col("n").cast("double")
-    sxy = F.col("qxy") - F.col("sx") * F.col("sy") / n
-    sxx = F.when(F.col("x_varies"), F.col("qxx") - F.col("sx") * F.col("sx") / n).otherwise(F.lit(0.0))
-    syy = F.when(F.col("y_varies"), F.col("qyy") - F.col("sy") * F.col("sy") / n).otherwise(F.lit(0.0))
-    finished = sums.select("column_a", "column_b", F.col("n"), sxy.alias("sxy"), sxx.alias("sxx"), syy.alias("syy"))
-    every_pair = [(cols[i], cols[j]) for i, j in pairs]
-    all_pairs = df.sparkSession.createDataFrame(every_pair, "column_a string, column_b string")
-    out = all_pairs.join(finished, on=["column_a", "column_b"], how="left")
+    first, second = np.triu_indices(len(cols), 1)
+    names = ["n", "mx", "my", "sxx", "syy", "sxy", "lo_x", "lo_y", "hi_x", "hi_y"]
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, there in _chunks(batches):
+            held = there.astype(float)
+            with np.errstate(all="ignore"):
+                centre = (numbers.sum(axis=1) / np.maximum(held.sum(axis=1), 1))[:, None]
+                moved = np.where(there, numbers - centre, 0)
+                n, sums = held @ held.T, moved @ held.T
+                off = sums / np.maximum(n, 1)
+                squares, products = (moved ** 2) @ held.T - sums * off, moved @ moved.T - sums * off.T
+                # NaN counts as the largest number.
+                ordered = np.nan_to_num(numbers, nan=np.inf, posinf=np.finfo(float).max, neginf=np.finfo(float).min)
+                low, high = np.where(there, ordered, np.inf), np.where(there, ordered, -np.inf)
+                lows, highs = (np.stack([f(ends[:, rows], axis=1, initial=start) for rows in there], axis=1) for f, ends, start in ((np.min, low, np.inf), (np.max, high, -np.inf)))
+                means = centre + off
+            both = [n, means, means.T, squares, squares.T, products, lows, lows.T, highs, highs.T]
+            yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(second), *[pa.array(m[first, second]) for m in both]], names=["i", "j", *names])
+
+    parts = checkpointed(df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInArrow(
+        moments, ", ".join(["i long", "j long", *[f"{n} double" for n in names]])).where("n > 0"))
+    means = parts.groupBy("i", "j").agg(*[(F.sum(F.col("n") * F.col(m)) / F.sum("n")).alias(f"all_{m}") for m in ("mx", "my")])
+    dx, dy = F.col("mx") - F.col("all_mx"), F.col("my") - F.col("all_my")
+    sums = parts.join(F.broadcast(means), ["i", "j"]).groupBy("i", "j").agg(
+        F.sum("n").cast("long").alias("n"), F.sum(F.col("sxy") + F.col("n") * dx * dy).alias("sxy"),
+        *[F.when(F.max(f"hi_{side}") > F.min(f"lo_{side}"), F.sum(F.col(f"s{side}{side}") + F.col("n") * d * d)).otherwise(0.0).alias(f"s{side}{side}")
+          for side, d in (("x", dx), ("y", dy))])
+    every_pair = [(int(i), int(j), cols[i], cols[j]) for i, j in zip(first, second)]
+    known = df.sparkSession.createDataFrame(every_pair, "i long, j long, column_a string, column_b string")
     count = F.coalesce(F.col("n"), F.lit(0))
     pearson = pearson_from_sums(count, F.col("sxy"), F.col("sxx"), F.col("syy"))
-    return out.select("column_a", "column_b", count.cast("long").alias("n"),
-                      F.when(pearson.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
-                      .alias("pearson"))
+    return known.join(F.broadcast(sums), ["i", "j"], "left").select(
+        "column_a", "column_b", count.alias("n"),
+        F.when(pearson.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))).alias("pearson"))
 
 
 def pair_long(df: DataFrame, columns: Sequence[str], cast: str | None = None) -> DataFrame:
