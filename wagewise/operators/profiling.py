@@ -59,9 +59,9 @@ def profile_overview(df: DataFrame) -> DataFrame:
     """Rows, columns, missing cells and fully repeated rows (NULL equals NULL)."""
     ncols = len(df.columns)
     nulls_in_row = sum((F.col(c).isNull().cast("long") for c in df.columns), F.lit(0).cast("long"))
-    per_row = row_counts(df, "_row_count")
+    per_row = row_counts(df.select(nulls_in_row.alias("_nulls"), row_digest(df.columns).alias("_row")), "_row_count")
     stats = per_row.agg(F.sum("_row_count").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-                        F.sum(nulls_in_row * F.col("_row_count")).alias("missing_cells"))
+                        F.sum(F.col("_nulls") * F.col("_row_count")).alias("missing_cells"))
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
     missing = F.coalesce(F.col("missing_cells"), F.lit(0)).cast("long")
     duplicates = (rows - F.col("distinct_rows")).cast("long")
