@@ -266,11 +266,11 @@ def bin_of(value: Column, lo: Column, hi: Column, w: Column, bins: int) -> Colum
 
 def profile_histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Equal-width bin counts per column, empty bins included; one bin for a constant column."""
-    long = _long_numbers(df, columns).where(F.col("value").isNotNull())
-    stats = _bin_stats(long, bins)
-    binned = long.join(F.broadcast(stats), on="column_name") \
-        .select("column_name", bin_of(F.col("value"), F.col("lo"), F.col("hi"), F.col("w"), bins).alias("bin"))
-    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
+    values = _number_counts(df, columns).where(F.col("value").isNotNull())
+    stats = _bin_stats(values, bins)
+    binned = values.join(F.broadcast(stats), on="column_name") \
+        .select("column_name", "_n", bin_of(F.col("value"), F.col("lo"), F.col("hi"), F.col("w"), bins).alias("bin"))
+    counts = binned.groupBy("column_name", "bin").agg(F.sum("_n").alias("count"))
     frame = stats.select("column_name", "lo", "hi", "w", F.explode(
         F.when(F.col("hi") == F.col("lo"), F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins))))
         .alias("bin"))
