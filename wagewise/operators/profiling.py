@@ -359,9 +359,16 @@ def profile_alerts(df: DataFrame, measures: Sequence[str], thresholds: dict[str,
     """Flag empty, constant, unique, mostly missing, mostly zero, skewed and highly correlated columns."""
     t = {"missing": 0.2, "zeros": 0.1, "skewed": 20.0, "correlation": 0.9}
     t.update(thresholds or {})
-    cols = profile_columns(df).select("column_name", "nulls", "distinct", "null_share",
-                                      (F.col("nulls") + F.col("non_null")).alias("rows"))
-    nums = _moment_stats(_long_numbers(df, measures))
+    # Written once, so that parsing the numbers isn't repeated for every section.
+    df = stored(df)
+    counts = _number_counts(df, measures)
+    nums = _moments_of_counts(counts)
+    rows = F.sum("_n")
+    nulls = rows - F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))), F.lit(0))
+    cols = counts.groupBy("column_name").agg(nulls.alias("nulls"), F.count("value").alias("distinct"), F.try_divide(nulls, rows).alias("null_share"), rows.alias("rows"))
+    others = [c for c in df.columns if c not in measures]
+    if others:
+        cols = cols.unionByName(profile_columns(df.select(*others)).select("column_name", "nulls", "distinct", "null_share", (F.col("nulls") + F.col("non_null")).alias("rows")))
     rows_total = F.col("rows")
     basic = cols.select("column_name", F.explode(F.array(
         F.struct(F.lit("empty").alias("alert"), (F.col("distinct") == 0).alias("hit"),
