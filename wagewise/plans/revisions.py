@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from wagewise.functions.numbers import parse_number
 from wagewise.functions.text import clean_text
+from wagewise.operators.checks import row_digest
 from wagewise.schema import CURATED_WAGE_COLUMNS, WAGE_KEY, WAGE_MEASURES
 from wagewise.session import checkpointed
 from wagewise.sources.tables import read_wages, table_path
@@ -70,12 +71,12 @@ def latest_versions(cleaned: DataFrame, keep_sheet_row: bool = False) -> DataFra
 
 def revision_audit(cleaned: DataFrame) -> DataFrame:
     """Keys landed in two or more files: file count, first and last landing, distinct contents."""
-    rows = cleaned.where(F.col("occ_code").isNotNull())
+    rows = cleaned.where(F.col("occ_code").isNotNull()).withColumn("_contents", row_digest(CURATED_WAGE_COLUMNS))
     per_key = rows.groupBy(*WAGE_KEY).agg(
         F.count_distinct("source_file").alias("files"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        F.count_distinct(F.struct(*CURATED_WAGE_COLUMNS)).alias("contents"),
+        F.count_distinct("_contents").alias("contents"),
     )
     return per_key.where(F.col("files") >= 2)
 
