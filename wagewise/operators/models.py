@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagewise.session import checkpointed
+from wagewise.session import checkpointed, stored
 from wagewise.sources.workbooks import ship_code_with_tasks
 
 # The search for level effects ends when its error has shrunk by this factor.
@@ -28,6 +28,8 @@ def level_effects(rows: DataFrame, factors: Sequence[str], value: str) -> DataFr
     never the rows or a dense matrix. The driver holds one number per code, so factors should be code lists, not keys.
     """
     ship_code_with_tasks()
+    # Written once, since finding the rows can take far longer than summing them.
+    rows = stored(rows.select(*factors, value))
     codes = [F.struct(F.lit(f).alias("factor"), F.col(f).alias("code")) for f in factors]
     sums = rows.select(F.explode(F.array(*codes)).alias("c"), F.col(value).alias("value")).groupBy("c").agg(F.count("*").alias("rows"), F.sum("value").alias("sum"))
     levels = sums.select("c.factor", "c.code", "rows", "sum").orderBy("factor", "code").toPandas()

@@ -21,11 +21,10 @@ from wagewise.operators.neighbours import nearest
 from wagewise.operators.paths import best_reachable
 from wagewise.plans.industries import NATIONAL
 from wagewise.plans.layers import curate_skill_frame, curated_wages, raw_skills
-from wagewise.plans.revisions import UPSERT_WAGE_REVISIONS_SQL, clean_wage_rows, latest_versions
+from wagewise.plans.revisions import UPSERT_WAGE_REVISIONS_SQL, current_wages
 from wagewise.plans.sql_common import CURATED_SKILLS_SQL
 from wagewise.schema import DEFAULT_SCALE, WAGE_KEY
 from wagewise.session import checkpointed
-from wagewise.sources.tables import read_wages
 
 _CHILD = r"^[0-9]{2}-[0-9]{4}\.[0-9]{2}\z"
 
@@ -122,7 +121,7 @@ def _curated_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_like_for_like_wage_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay factors of all wage key codes over a data folder."""
-    return like_for_like_wage_levels(latest_versions(clean_wage_rows(read_wages(spark, data_dir))))
+    return like_for_like_wage_levels(current_wages(spark, data_dir, "a_mean"))
 
 
 def run_skill_pay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +146,7 @@ def run_complete_occupation_wages(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_state_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill demand of all states over a data folder."""
-    return state_skill_demand(latest_versions(clean_wage_rows(read_wages(spark, data_dir))), _curated_skills(spark, data_dir))
+    return state_skill_demand(current_wages(spark, data_dir, "prim_state", "tot_emp"), _curated_skills(spark, data_dir))
 
 
 # Reference SQL (DuckDB) for the skill demand of states.

@@ -69,6 +69,11 @@ def latest_versions(cleaned: DataFrame, keep_sheet_row: bool = False) -> DataFra
                           *([F.col("best.sheet_row").alias("sheet_row")] if keep_sheet_row else []))
 
 
+def current_wages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The latest version of every wage key of a data folder, with only the named measures and texts."""
+    return latest_versions(clean_wage_rows(read_wages(spark, data_dir)).select(*WAGE_KEY, *columns, "source_file", "sheet_row", "loaded_at"))
+
+
 def revision_audit(cleaned: DataFrame) -> DataFrame:
     """Keys landed in two or more files: file count, first and last landing, distinct contents."""
     rows = cleaned.where(F.col("occ_code").isNotNull()).withColumn("_contents", row_digest(CURATED_WAGE_COLUMNS))
