@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagewise.functions.codes import is_valid_code, major_group
 from wagewise.operators.aggregates import exact_sum
-from wagewise.plans.revisions import CLEANED_WAGE_ROWS_SQL, UPSERT_WAGE_REVISIONS_SQL, clean_wage_rows, latest_versions
+from wagewise.plans.revisions import CLEANED_WAGE_ROWS_SQL, UPSERT_WAGE_REVISIONS_SQL, clean_wage_rows, current_wages
 from wagewise.schema import WAGE_KEY
 from wagewise.sources.catalog import ensure_namespace, write_table
 from wagewise.sources.tables import read_wages
@@ -50,7 +50,7 @@ def repair_occupation_codes(cleaned: DataFrame) -> DataFrame:
 
 def run_reconcile_occupation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment totals against their details, from the latest version of every wage key of a data folder."""
-    return reconcile_occupation_totals(latest_versions(clean_wage_rows(read_wages(spark, data_dir))))
+    return reconcile_occupation_totals(current_wages(spark, data_dir, "tot_emp"))
 
 
 def run_repair_occupation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
