@@ -27,7 +27,8 @@ def wage_history(cleaned: DataFrame) -> DataFrame:
     file name, then sheet row, counts. Landings that change nothing extend the version before them.
     """
     best = F.max(F.struct("source_file", "sheet_row", F.struct(*_VALUES).alias("values"))).alias("best")
-    landings = cleaned.where(F.col("occ_code").isNotNull()).groupBy(*WAGE_KEY, "loaded_at").agg(best)
+    # Dealt by key at once, so that the rows move a single time for all steps.
+    landings = cleaned.where(F.col("occ_code").isNotNull()).repartition(*WAGE_KEY).groupBy(*WAGE_KEY, "loaded_at").agg(best)
     in_order = Window.partitionBy(*WAGE_KEY).orderBy("loaded_at")
     # The first landing has none before it, and a struct never equals NULL.
     changed = landings.select(*WAGE_KEY, F.col("loaded_at").alias("valid_from"), F.col("best.values").alias("values"),
