@@ -4,8 +4,8 @@ Writing keeps outer whitespace (Spark trims it by default), doubles quotes,
 keeps microseconds of timestamps and quotes values holding line breaks.
 Reading uses the table's schema (no inference), multi-line records, and then
 turns the missing-value tokens '', 'n/a', 'null' and 'nan' (any case) into
-NULL. Each table is its own folder of part files, so reads stay parallel
-across files even though a multi-line file is not split.
+NULL. Each table is its own folder of part files of a limited number of rows, so
+reads stay parallel across files even though a multi-line file is not split.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "lineSep": "\n",
+    # About 70 MB of wage rows.
+    "maxRecordsPerFile": "250000",
 }
 
 _READ_OPTIONS = {
@@ -46,10 +48,10 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write one headed CSV folder, replacing it. ``single_file`` is for small sorted reports."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False, compressed: bool = False) -> None:
+    """Write one headed CSV folder, replacing it. ``single_file`` is for small sorted reports, ``compressed`` gives gzip files."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**_WRITE_OPTIONS, compression="gzip" if compressed else "none").csv(path)
 
 
 def count_csv_rows(spark: SparkSession, path: str) -> int:
