@@ -3,7 +3,7 @@
 Tables live in two namespaces, ``raw`` and ``curated``; every write replaces
 its table whole, so running a step again -- or again after a stop at any
 point -- leaves the same tables and never duplicates rows. Each layer table
-is also exported as a headed CSV folder. The four analysis views are
+is also exported as a folder of headed, gzip-compressed CSV files. The four analysis views are
 persistent views over the catalog tables (never over session-only views);
 their SQL is in :mod:`wagewise.plans.published`.
 """
@@ -37,12 +37,12 @@ VIEW_MANIFEST_SCHEMA = StructType([
 
 def _write_layer_table(spark: SparkSession, df: DataFrame, qualified: str,
                        partition_by: list[str] | None = None) -> DataFrame:
-    """Replace one layer table whole and export it as a headed CSV folder; returns the written table."""
+    """Replace one layer table whole and export it as compressed CSV; returns the written table."""
     namespace, _, table = qualified.partition(".")
     ensure_namespace(spark, namespace)
     write_table(df, qualified, "replace", partition_by)
     written = spark.table(qualified).select(*df.columns)
-    write_csv(written, new_run_folder(spark, f"exports/{namespace}/{table}"))
+    write_csv(written, new_run_folder(spark, f"exports/{namespace}/{table}"), compressed=True)
     return written
 
 
