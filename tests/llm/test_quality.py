@@ -131,3 +131,13 @@ def test_names_around_the_article_do_not_hide_it(spark, wrapper):
     rows = [(i, f"https://site.example/{i}", f"<body><nav>Menu</nav>{wrapper.format(f'<p>Text {i}</p><div class=comments>First!</div>')}</div>") for i in range(3)]
     found = html_extract.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(3)}
+
+
+def test_the_template_tells_the_article_from_teasers(spark):
+    # Made-up pages: each ends with a teaser that is marked as an article too.
+    page = """<body><nav>Menu</nav><div><article class="story"><h1>Title {0}</h1><p>All of the long story {0}</article></div>
+        <section><article class="teaser">Next: {0}</article></section>"""
+    other = '<body><article class="photo">Photo 9</article>'
+    rows = [(i, f"https://site.example/{i}", page.format(i)) for i in range(8)] + [(9, "https://site.example/9", other)]
+    found = html_extract.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i}\nAll of the long story {i}" for i in range(8)} | {9: "Photo 9"}

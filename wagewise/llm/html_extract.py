@@ -1,12 +1,14 @@
 """Main text of web pages, with each host's template deduced from equivalence classes of page tokens.
 
-A page's tokens are its containers (by their path of tags and classes) and its
-short texts outside the article. Tokens that occur equally often on every page
-of a host form an equivalence class; a class of several tokens that most pages
-have, once each, belongs to the template. Containers of the template nest by
-their paths: the innermost one that still holds most of the changing text is
-the slot of the main text, for pages that don't mark their article. Texts of
-the template are dropped as boilerplate.
+A page's tokens are the start and end tags of its containers (known by their path
+of tags and classes) and its texts outside ``article`` and ``main``. Tokens that occur
+on the same pages of a host form an equivalence class; a class of several tokens
+that most pages have belongs to the template. Containers of the template nest by
+their paths: the innermost one that still holds most of the text is the slot of
+the main text. Texts of the template are dropped as boilerplate.
+
+A page's own ``article`` or ``main`` checks the slot: what the slot holds beside it is
+left out, and it stands in where the page has no such slot or its host no template.
 
 What names itself a menu, footer, sidebar, notice, advert, form or comment
 section is left out on every page, with or without a template. Text inside
@@ -56,7 +58,7 @@ _TOKENS_TYPE = pa.list_(pa.struct([("token", pa.int64()), ("main", pa.bool_()),
 
 
 def blocks_of(page: str) -> list[tuple[str, tuple[str, ...], bool]]:
-    """Blocks of readable text in page order: text, path of containers, and whether it is inside the article.
+    """Blocks of readable text in page order: text, path of containers down to the article, and whether it is inside the article.
 
     A class such as ``has-sidebar`` on a container around the article speaks of
     the page, not of the container. So if no article is left, names outside it are not judged.
@@ -78,7 +80,7 @@ def _blocks(page: str, judge_outside: bool) -> Iterator[tuple[str, tuple[str, ..
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield text, tuple(label for _, label, _, _ in stack), bool(stack and stack[-1][3])
+            yield text, tuple(label for _, label, _, _ in stack if label), bool(stack and stack[-1][3])
 
     while at < len(page):
         found = _TAG.search(page, at)
@@ -104,7 +106,7 @@ def _blocks(page: str, judge_outside: bool) -> Iterator[tuple[str, tuple[str, ..
                     judged = name not in ARTICLE and (judge_outside or above[3])
                     other = name in OTHER_PARTS or (name == "header" and not above[3]) or judged and not OTHER_WORDS.isdisjoint(
                         w.lower() for w in _WORD.findall(names))
-                    stack.append((name, f"{name} {names}", above[2] or other, above[3] or name in ARTICLE))
+                    stack.append((name, "" if above[3] else f"{name} {names}", above[2] or other, above[3] or name in ARTICLE))
         elif name == "br":
             pieces.append(" ")
     yield from block()
@@ -124,21 +126,20 @@ def _text_token(path: tuple[str, ...], text: str) -> str:
 
 
 def token_column(page: Column) -> Column:
-    """The template candidates of each page that doesn't mark its article: containers with their text length, and texts."""
+    """The template candidates of each page: containers with their text length, and texts outside the article."""
     @F.arrow_udf(_TOKENS)
     def tokens(pages: pa.Array) -> pa.Array:
-        out = []
+        found: list[dict[str, dict]] = []
         for page in pages.to_pylist():
-            found: dict[str, dict] = {}
-            blocks = blocks_of(page or "")
-            if not any(inside for _, _, inside in blocks):
-                for text, path, _ in blocks:
-                    found[_text_token(path, text)] = {"main": False, "chars": len(text), "depth": len(path)}
-                    for depth in range(len(path) + 1):
-                        entry = found.setdefault(_path_token(path[:depth]), {"main": True, "chars": 0, "depth": depth})
-                        entry["chars"] += len(text)
-            out.append([entry | {"token": token} for token, entry in zip(_hashes(list(found)), found.values())])
-        return pa.array(out, _TOKENS_TYPE)
+            found.append(own := {})
+            for text, path, inside in blocks_of(page or ""):
+                if not inside:
+                    own[_text_token(path, text)] = {"main": False, "chars": len(text), "depth": len(path)}
+                for depth in range(len(path) + 1):
+                    entry = own.setdefault(_path_token(path[:depth]), {"main": True, "chars": 0, "depth": depth})
+                    entry["chars"] += len(text)
+        hashes = iter(_hashes([token for own in found for token in own]))
+        return pa.array([[entry | {"token": next(hashes)} for entry in own.values()] for own in found], _TOKENS_TYPE)
     return tokens(page)
 
 
@@ -147,11 +148,12 @@ def host_templates(pages: DataFrame) -> DataFrame:
     tokens = pages.select("host", "page_id", F.explode(token_column(F.col("html"))).alias("t")).select("host", "page_id", "t.*")
     # The sum of one random number for each page with the token stands for its occurrence vector.
     vector = F.sum(F.xxhash64("page_id").cast("decimal(38,0)")).alias("vector")
-    known = tokens.groupBy("host", "token", "main", "depth").agg(vector, F.count("*").alias("pages"), F.sum("chars").alias("chars"))
+    known = checkpointed(tokens.groupBy("host", "token", "main", "depth").agg(vector, F.count("*").alias("pages"), F.sum("chars").alias("chars"))
+                         .where(F.col("pages") >= TEMPLATE_PAGES))
     classes = known.groupBy("host", "vector", "pages").agg(
-        F.collect_list(F.struct("main", "chars", "depth", "token")).alias("members"), F.max("chars").alias("most"))
-    per_host = tokens.where("main and depth = 0").groupBy(F.col("host").alias("owner")).agg(F.count("*").alias("all"), F.sum("chars").alias("total"))
-    valid = classes.where((F.size("members") >= CLASS_TOKENS) & (F.col("pages") >= TEMPLATE_PAGES)).join(
+        F.collect_list(F.struct("main", "chars", "depth", "token")).alias("members"), F.sum(F.when(F.col("main"), 2).otherwise(1)).alias("tokens"))
+    per_host = known.where("main and depth = 0").select(F.col("host").alias("owner"), F.col("pages").alias("all"), F.col("chars").alias("total"))
+    valid = classes.where(F.col("tokens") >= CLASS_TOKENS).join(
         per_host, F.col("host").eqNullSafe(F.col("owner"))).where(F.col("pages") >= TEMPLATE_SHARE * F.col("all"))
     member = valid.select("owner", "total", F.explode("members").alias("m")).select("owner", "total", "m.*")
     slot = F.max_by(F.col("token"), F.when(F.col("main") & (F.col("chars") >= MAIN_SHARE * F.col("total")), F.col("depth")))
@@ -162,20 +164,21 @@ def text_column(page: Column, slot: Column, texts: Column) -> Column:
     """The main text of each page, given its host's template (NULL without one)."""
     @F.arrow_udf("string")
     def extract(pages: pa.Array, slots: pa.Array, template_texts: pa.Array) -> pa.Array:
-        out = []
+        out, containers = [], {}
         for page, slot_token, repeated in zip(pages.to_pylist(), slots.to_pylist(), template_texts):
             blocks = blocks_of(page or "")
-            if any(inside for _, _, inside in blocks):
-                kept = [text for text, _, inside in blocks if inside]
-            elif slot_token is None and not repeated.is_valid:
-                kept = [text for text, _, _ in blocks]
+            for path in {path for _, path, _ in blocks} - containers.keys():
+                containers[path] = _hashes([_path_token(path[:depth]) for depth in range(len(path) + 1)])
+            kept = [block for block in blocks if slot_token in containers[block[1]]]
+            marked = [block for block in blocks if block[2]]
+            if marked:
+                kept = [block for block in kept if block[2]] or marked
+            elif repeated.is_valid:
+                known, kept = set(repeated.as_py()), kept or blocks
+                kept = [block for block, token in zip(kept, _hashes([_text_token(path, text) for text, path, _ in kept])) if token not in known]
             else:
-                known = set(repeated.as_py() or ())
-                inner = {path: slot_token in _hashes([_path_token(path[:d]) for d in range(len(path) + 1)]) for path in {b[1] for b in blocks}}
-                any_inner = any(inner.values())
-                own = _hashes([_text_token(path, text) for text, path, _ in blocks])
-                kept = [b[0] for b, token in zip(blocks, own) if token not in known and (inner[b[1]] or not any_inner)]
-            out.append("\n".join(kept))
+                kept = blocks
+            out.append("\n".join(text for text, _, _ in kept))
         return pa.array(out, pa.string())
     return extract(page, slot, texts)
 
