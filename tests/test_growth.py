@@ -60,6 +60,11 @@ def test_history_moves_its_rows_once(spark, sf_small):
     assert plan_of(versions).count("Exchange hashpartitioning") == 1
 
 
+def test_versions_are_compared_only_after_their_rows_have_moved(spark, sf_small):
+    plan = plan_of(revisions.latest_versions(revisions.clean_wage_rows(read_wages(spark, sf_small))))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
 def test_one_merged_batch_is_returned_as_it_is(spark, sf_small, scratch_dir):
     store = revisions.RevisionStore(spark, f"{scratch_dir}/one-batch")
     store.merge(read_wages(spark, sf_small))

@@ -3,8 +3,8 @@
 A wage key is (area, naics, own_code, occ_code) after cleaning. The latest
 version of a key is its row with the greatest (loaded_at, source_file,
 sheet_row); rows equal in those are copies. Picking it is one ``max`` over a
-struct per key, which Spark aggregates partially on the map side, so late
-files, repeated files and any arrival order give the same table.
+struct per key, so late files, repeated files and any arrival order give the
+same table.
 
 :class:`RevisionStore` keeps that table incrementally in a folder without a
 table format: every merge appends the batch's per-key winners to a log
@@ -62,7 +62,8 @@ def latest_versions(cleaned: DataFrame, keep_sheet_row: bool = False) -> DataFra
     payload = [c for c in LATEST_COLUMNS if c in cleaned.columns and c not in WAGE_KEY and c not in ("source_file", "loaded_at")]
     rows = cleaned.where(F.col("occ_code").isNotNull())
     best = F.max(F.struct("loaded_at", "source_file", "sheet_row", *payload)).alias("best")
-    per_key = rows.groupBy(*WAGE_KEY).agg(best)
+    # A file has most keys once, so combining rows before they move would sort each file's rows and save nothing.
+    per_key = rows.repartition(*WAGE_KEY).groupBy(*WAGE_KEY).agg(best)
     return per_key.select(*WAGE_KEY, *[F.col(f"best.{c}").alias(c) for c in payload],
                           F.col("best.source_file").alias("source_file"),
                           F.col("best.loaded_at").alias("loaded_at"),
