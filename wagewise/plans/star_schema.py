@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewise.functions.text import clean_text
+from wagewise.operators.cleaning import EmptyInputError
 from wagewise.plans.revisions import clean_wage_rows, latest_versions
 from wagewise.plans.sql_common import clean_text_sql
 from wagewise.session import checkpointed
@@ -47,7 +48,11 @@ def run_build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact table and the three tables of codes from a data folder, replacing them; returns the rows of the latter."""
     landed = read_wages(spark, data_dir)
     ensure_namespace(spark, NAMESPACE)
-    write_table(latest_versions(clean_wage_rows(landed)).drop("occ_title"), FACTS_TABLE)
+    coded = clean_wage_rows(landed).where(F.col("occ_code").isNotNull())
+    # Looking for a first fact would move the keys of all rows.
+    if coded.isEmpty():
+        raise EmptyInputError(f"table {FACTS_TABLE} would be empty; nothing to load")
+    write_table(latest_versions(coded).drop("occ_title"), FACTS_TABLE, require_rows=False)
     codes = checkpointed(code_titles(landed))
     for dimension, (_, table) in DIMENSIONS.items():
         write_table(codes.where(F.col("dimension") == dimension).drop("dimension"), table, require_rows=False)
