@@ -7,7 +7,7 @@ import re
 import pytest
 
 from wagewise.operators import checks, profiling
-from wagewise.plans import comparisons, data_checks, history, occupations, refresh, revisions
+from wagewise.plans import comparisons, data_checks, history, occupations, profiles, refresh, revisions
 from wagewise.sources.csv_io import write_csv
 from wagewise.sources.tables import read_wages
 
@@ -55,6 +55,28 @@ def test_number_profiles_read_the_table_once(spark, scratch_dir, job):
     assert "numbers-" not in plan_of(job(spark.read.parquet(path), ["a", "b"]))
 
 
+def test_report_sections_share_one_count_of_the_values(spark, scratch_dir):
+    path = f"{scratch_dir}/report-rows"
+    spark.range(50).selectExpr("id", "string(id % 7) a", "string(id % 5) b").write.parquet(path)
+    report = profiles.profile_table(spark.read.parquet(path), "t", ["id"], ["a", "b"])
+    # Only the missing patterns and both ends of the sample still read the table; a plan prints the subquery for each end twice.
+    assert plan_of(report).count("report-rows") == 1 + 2 * (1 + 2)
+    # No row is repeated, so one of the 11 sections is empty.
+    assert report.select("section").distinct().count() == 10
+
+
+@pytest.mark.parametrize("section", [
+    profiling.profile_columns, lambda df, **known: profiling.profile_columns(df, approx=True, **known), profiling.profile_types, profiling.profile_frequencies,
+    lambda df, **known: profiling.profile_text(df, ["a", "b", "c"], **known),
+    lambda df, **known: profiling.profile_overview(df, **known, **({"repeated": profiling.profile_duplicate_rows(df)} if known else {}))],
+    ids=["columns", "approx_columns", "types", "frequencies", "text", "overview"])
+def test_sections_are_the_same_from_counted_values(spark, monkeypatch, section):
+    monkeypatch.setattr(profiling, "BYTES_AT_ONCE", 1)
+    rows = spark.createDataFrame([(" x", "1", None, 1.5), ("x", "2", None, None), ("\u00e9t\u00e9", "2", None, 0.1), ("", None, None, 0.1), ("x", "2", None, None)] * 3,
+                                 "a string, b string, c string, d double")
+    assert sorted(map(str, section(rows, counts=profiling.value_counts(rows)).collect())) == sorted(map(str, section(rows).collect()))
+
+
 def test_history_moves_its_rows_once(spark, sf_small):
     versions = history.wage_history(revisions.clean_wage_rows(read_wages(spark, sf_small)))
     assert plan_of(versions).count("Exchange hashpartitioning") == 1

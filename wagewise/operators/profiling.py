@@ -9,8 +9,10 @@ exact answer needs a distinct count or an order statistic.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -21,10 +23,13 @@ from wagewise.operators.checks import duplicate_rows, row_counts, row_digest
 from wagewise.operators.ranking import top_k_per_group
 from wagewise.operators.stats import number_counts, pairwise_pearson, quantiles_of_counts
 from wagewise.session import checkpointed, stored
+from wagewise.sources.workbooks import ship_code_with_tasks
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 QUANTILE_NAMES = ("p05", "p25", "p50", "p75", "p95")
 BOOLEAN_WORDS = ("true", "false", "t", "f")
+# Bytes of table rows whose values a task counts at once.
+BYTES_AT_ONCE = 64 << 20
 
 
 def _text_columns(df: DataFrame) -> list[str]:
@@ -51,17 +56,60 @@ def _number_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return checkpointed(number_counts(df, columns).select(names[F.col("column")].alias("column_name"), "value", F.col("n").alias("_n")))
 
 
+def value_counts(df: DataFrame) -> DataFrame:
+    """(column_name, value, _n): how often each value as text, or NULL, occurs in each column; counted once for all uses.
+
+    Tasks count their own rows first, so only different values are exchanged.
+    """
+    ship_code_with_tasks()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counts(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for i, column in enumerate(pa.Table.from_batches(rows).columns):
+                values, n = column.value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), i, np.int32)), values, n], names=["column", "value", "_n"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) >= BYTES_AT_ONCE:
+                yield from counts(held)
+                held = []
+        if held:
+            yield from counts(held)
+
+    names = F.array(*[F.lit(c) for c in df.columns])
+    parts = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]).mapInArrow(counted, "column int, value string, _n long")
+    return stored(parts.groupBy("column", "value").agg(F.sum("_n").alias("_n")).select(names[F.col("column")].alias("column_name"), "value", "_n"))
+
+
+def _values(df: DataFrame, columns: Sequence[str], counts: DataFrame | None) -> DataFrame:
+    """(column_name, value, _n) of the listed columns: their ``value_counts`` where known, else a row for each cell."""
+    if counts is None:
+        return _long_text(df, columns).select("column_name", "value", F.lit(1).cast("long").alias("_n"))
+    return counts.where(F.col("column_name").isin(*columns))
+
+
 # --------------------------------------------------------------------------------------
 # Table level
 # --------------------------------------------------------------------------------------
 
-def profile_overview(df: DataFrame) -> DataFrame:
-    """Rows, columns, missing cells and fully repeated rows (NULL equals NULL)."""
+def profile_overview(df: DataFrame, counts: DataFrame | None = None, repeated: DataFrame | None = None) -> DataFrame:
+    """Rows, columns, missing cells and fully repeated rows (NULL equals NULL).
+
+    They follow from the table's ``value_counts`` and its repeated rows, where both are known.
+    """
     ncols = len(df.columns)
-    nulls_in_row = sum((F.col(c).isNull().cast("long") for c in df.columns), F.lit(0).cast("long"))
-    per_row = row_counts(df.select(nulls_in_row.alias("_nulls"), row_digest(df.columns).alias("_row")), "_row_count")
-    stats = per_row.agg(F.sum("_row_count").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-                        F.sum(F.col("_nulls") * F.col("_row_count")).alias("missing_cells"))
+    if counts is not None and repeated is not None:
+        cells = counts.agg(F.sum(F.when(F.col("column_name") == df.columns[0], F.col("_n"))).alias("rows"),
+                           F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("missing_cells"))
+        copies = repeated.agg(F.coalesce(F.sum(F.col("occurrences") - 1), F.lit(0)).alias("copies"))
+        stats = cells.crossJoin(copies).withColumn("distinct_rows", F.coalesce("rows", F.lit(0)) - F.col("copies"))
+    else:
+        nulls_in_row = sum((F.col(c).isNull().cast("long") for c in df.columns), F.lit(0).cast("long"))
+        per_row = row_counts(df.select(nulls_in_row.alias("_nulls"), row_digest(df.columns).alias("_row")), "_row_count")
+        stats = per_row.agg(F.sum("_row_count").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                            F.sum(F.col("_nulls") * F.col("_row_count")).alias("missing_cells"))
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
     missing = F.coalesce(F.col("missing_cells"), F.lit(0)).cast("long")
     duplicates = (rows - F.col("distinct_rows")).cast("long")
@@ -72,9 +120,15 @@ def profile_overview(df: DataFrame) -> DataFrame:
 
 
 def profile_sample(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
-    """The first and last ``n`` rows under an order; rank 1 is the very first / very last row."""
-    head = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
-    tail = df.orderBy(*[F.col(c).desc_nulls_last() for c in order_by]).limit(n)
+    """The first and last ``n`` rows under an order; rank 1 is the very first / very last row.
+
+    The order's columns alone tell which rows can be among them, so only these rows are computed whole.
+    """
+    key = F.struct(*order_by)
+    first, last = [F.col(c).asc_nulls_first() for c in order_by], [F.col(c).desc_nulls_last() for c in order_by]
+    keys = df.select(*order_by)
+    head = df.where(key <= keys.orderBy(*first).limit(n).agg(F.max(key)).scalar()).orderBy(*first).limit(n)
+    tail = df.where(key >= keys.orderBy(*last).limit(n).agg(F.min(key)).scalar()).orderBy(*last).limit(n)
     from wagewise.operators.ranking import rank_small
     h = rank_small(head, [F.col(c).asc_nulls_first() for c in order_by]).withColumn("end", F.lit("head"))
     t = rank_small(tail, [F.col(c).desc_nulls_last() for c in order_by]).withColumn("end", F.lit("tail"))
@@ -91,24 +145,23 @@ def profile_duplicate_rows(df: DataFrame) -> DataFrame:
 # Column level
 # --------------------------------------------------------------------------------------
 
-def profile_columns(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def profile_columns(df: DataFrame, approx: bool = False, rsd: float = 0.01, counts: DataFrame | None = None) -> DataFrame:
     """Per column: type, non-NULL and NULL counts and shares, distinct non-NULL values.
 
     The exact variant counts (column, value) groups; the approximate one keeps
     one HyperLogLog sketch per column (relative standard deviation ``rsd``)
-    and shuffles only the sketches.
+    and shuffles only the sketches. ``counts`` are the table's ``value_counts``, where known.
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     positions = {c: i + 1 for i, c in enumerate(df.columns)}
     if approx:
-        long = _long_text(df, df.columns)
-        per_col = long.groupBy("column_name").agg(
-            F.count("value").alias("non_null"),
+        per_col = _values(df, df.columns, counts).groupBy("column_name").agg(
+            F.sum(F.when(F.col("value").isNotNull(), F.col("_n")).otherwise(0)).alias("non_null"),
             F.approx_count_distinct("value", rsd).alias("distinct"),
-            F.count(F.lit(1)).alias("rows"))
+            F.sum("_n").alias("rows"))
     else:
-        counts = _long_text(df, df.columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-        per_col = counts.groupBy("column_name").agg(
+        per_value = _values(df, df.columns, counts).groupBy("column_name", "value").agg(F.sum("_n").alias("_n"))
+        per_col = per_value.groupBy("column_name").agg(
             F.sum(F.when(F.col("value").isNotNull(), F.col("_n")).otherwise(0)).alias("non_null"),
             F.count("value").alias("distinct"),
             F.sum("_n").alias("rows"))
@@ -125,14 +178,16 @@ def profile_columns(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> D
 
 
 def profile_types(df: DataFrame, columns: Sequence[str] | None = None, max_categories: int = 50,
-                  numeric_threshold: float = 0.95) -> DataFrame:
-    """Classify text columns (values trimmed first) as empty, boolean, numeric, categorical or text."""
+                  numeric_threshold: float = 0.95, counts: DataFrame | None = None) -> DataFrame:
+    """Classify text columns (values trimmed first) as empty, boolean, numeric, categorical or text.
+
+    ``counts`` are the table's ``value_counts``, where known.
+    """
     cols = list(columns or _text_columns(df))
-    long = _long_text(df, cols).select("column_name", unicode_trim(F.col("value")).alias("value"))
-    counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value") \
-        .agg(F.count(F.lit(1)).alias("_n"))
+    trimmed = _values(df, cols, counts).select("column_name", unicode_trim(F.col("value")).alias("value"), "_n")
+    per_value = trimmed.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.sum("_n").alias("_n"))
     filled = F.col("value") != ""
-    per_col = counts.groupBy("column_name").agg(
+    per_col = per_value.groupBy("column_name").agg(
         F.sum(F.when(filled, F.col("_n")).otherwise(0)).alias("non_blank"),
         F.sum(F.when(filled & is_number_text(F.col("value")), F.col("_n")).otherwise(0)).alias("numeric"),
         F.sum(F.when(filled & ~F.lower(F.col("value")).isin(*BOOLEAN_WORDS), F.col("_n")).otherwise(0))
@@ -218,17 +273,15 @@ def profile_numeric(df: DataFrame, columns: Sequence[str], approx: bool = False,
                       "skewness", "kurtosis", "zeros", "negatives")
 
 
-def _value_counts(df: DataFrame, columns: Sequence[str], value: Column | None = None) -> DataFrame:
-    long = _long_text(df, columns)
-    v = value if value is not None else F.col("value")
-    return long.groupBy("column_name", v.alias("value")).agg(F.count(F.lit(1)).alias("count"))
+def _value_counts(df: DataFrame, columns: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+    return _values(df, columns, counts).groupBy("column_name", "value").agg(F.sum("_n").alias("count"))
 
 
-def profile_frequencies(df: DataFrame, columns: Sequence[str] | None = None, k: int = 10) -> DataFrame:
-    """The ``k`` most common values of each column with counts and shares of all rows."""
-    counts = _value_counts(df, list(columns or _text_columns(df)))
-    totals = counts.groupBy("column_name").agg(F.sum("count").alias("_rows"))
-    top = top_k_per_group(counts.where(F.col("value").isNotNull()), ["column_name"], k,
+def profile_frequencies(df: DataFrame, columns: Sequence[str] | None = None, k: int = 10, counts: DataFrame | None = None) -> DataFrame:
+    """The ``k`` most common values of each column with counts and shares of all rows; ``counts`` are the table's ``value_counts``, where known."""
+    per_value = _value_counts(df, list(columns or _text_columns(df)), counts)
+    totals = per_value.groupBy("column_name").agg(F.sum("count").alias("_rows"))
+    top = top_k_per_group(per_value.where(F.col("value").isNotNull()), ["column_name"], k,
                           [F.col("count").desc(), F.col("value").asc()])
     return top.join(F.broadcast(totals), on="column_name").select(
         "column_name", "rank", "value", F.col("count").cast("long").alias("count"),
@@ -305,15 +358,15 @@ def profile_histogram_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], bin
 # Text
 # --------------------------------------------------------------------------------------
 
-def profile_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Length statistics (in code points) per text column over its non-NULL values."""
-    long = _long_text(df, columns).where(F.col("value").isNotNull())
-    length = F.char_length("value")
-    return long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("non_null"),
-        F.count_if(unicode_trim(F.col("value")) == "").alias("blank"),
+def profile_text(df: DataFrame, columns: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+    """Length statistics (in code points) per text column over its non-NULL values; ``counts`` are the table's ``value_counts``, where known."""
+    values = _values(df, columns, counts).where(F.col("value").isNotNull())
+    length, n = F.char_length("value"), F.col("_n")
+    return values.groupBy("column_name").agg(
+        F.sum(n).alias("non_null"),
+        F.sum(F.when(unicode_trim(F.col("value")) == "", n).otherwise(0)).alias("blank"),
         F.min(length).cast("int").alias("min_length"), F.max(length).cast("int").alias("max_length"),
-        F.avg(length).alias("mean_length"))
+        (F.sum(length * n) / F.sum(n)).alias("mean_length"))
 
 
 def _top_tokens(df: DataFrame, columns: Sequence[str], tokens, name: str, k: int) -> DataFrame:
@@ -347,9 +400,11 @@ def profile_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def profile_missing_patterns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Counts of each distinct list of NULL columns (in column order) and its share of rows."""
     cols = list(columns or df.columns)
-    names = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
-    patterns = df.select(names.alias("missing_columns")).groupBy("missing_columns") \
-        .agg(F.count(F.lit(1)).alias("rows"))
+    # Rows are counted by bits that stand for up to 60 columns each; only the different patterns are spelled out.
+    bits = [sum((F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(0).cast("long") for i, c in enumerate(cols[at:at + 60])), F.lit(0).cast("long")).alias(f"_bits{at // 60}")
+            for at in range(0, len(cols), 60)]
+    names = F.filter(F.array(*[F.when(F.getbit(F.col(f"_bits{i // 60}"), F.lit(i % 60)) == 1, F.lit(c)) for i, c in enumerate(cols)]), lambda x: x.isNotNull())
+    patterns = df.select(*bits).groupBy(*[f"_bits{i}" for i in range(len(bits))]).agg(F.count(F.lit(1)).alias("rows")).select(names.alias("missing_columns"), "rows")
     total = df.count()
     return patterns.select("missing_columns", F.col("rows").cast("long").alias("rows"),
                            (F.col("rows") / F.lit(total)).alias("share"))

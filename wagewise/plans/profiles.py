@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagewise.functions.numbers import parse_number
 from wagewise.functions.text import unicode_trim
 from wagewise.operators import profiling as prof
 from wagewise.operators.stats import cramers_v, pairwise_spearman
@@ -18,6 +19,7 @@ from wagewise.schema import (
     WAGE_MEASURES,
     WAGE_TABLE,
 )
+from wagewise.session import stored
 from wagewise.sources.tables import read_skills, read_wages
 
 HISTOGRAM_PAIRS = (("tot_emp", "a_mean"), ("a_mean", "h_mean"))
@@ -124,24 +126,30 @@ def _as_report(table: str, section: str, df: DataFrame) -> DataFrame:
                      F.to_json(F.struct(*df.columns)).alias("row"))
 
 
-def profile_table(df: DataFrame, table: str, order_by: list[str], numeric: DataFrame | None = None,
-                  measures: list[str] | None = None) -> DataFrame:
-    """Every profile section of one table as (table_name, section, row as JSON)."""
+def profile_table(df: DataFrame, table: str, order_by: list[str], measures: list[str] | None = None) -> DataFrame:
+    """Every profile section of one table as (table_name, section, row as JSON).
+
+    ``measures`` are text columns to read as numbers; without them, the table's own number columns are profiled.
+    The values of all columns are counted once, and most sections follow from these counts.
+    """
     texts = _text_cols(df)
-    numbers = numeric if numeric is not None else df
-    num_cols = measures or [f.name for f in df.schema.fields
-                            if f.dataType.simpleString() in ("double", "int", "bigint", "float")]
+    kinds = dict(df.dtypes)
+    num_cols = measures or [c for c, kind in kinds.items() if kind in ("double", "int", "bigint", "float")]
+    counts = prof.value_counts(df)
+    repeated = stored(prof.profile_duplicate_rows(df))
     sections = [
-        ("overview", prof.profile_overview(df)),
+        ("overview", prof.profile_overview(df, counts, repeated)),
         ("sample", prof.profile_sample(df, order_by)),
-        ("duplicate_rows", prof.profile_duplicate_rows(df)),
-        ("columns", prof.profile_columns(df, approx=True)),
-        ("types", prof.profile_types(df, texts)),
-        ("frequencies", prof.profile_frequencies(df, texts)),
-        ("text", prof.profile_text(df, texts)),
+        ("duplicate_rows", repeated),
+        ("columns", prof.profile_columns(df, approx=True, counts=counts)),
+        ("types", prof.profile_types(df, texts, counts=counts)),
+        ("frequencies", prof.profile_frequencies(df, texts, counts=counts)),
+        ("text", prof.profile_text(df, texts, counts=counts)),
         ("missing_patterns", prof.profile_missing_patterns(df)),
     ]
     if num_cols:
+        # Written once, so that parsing the numbers isn't repeated for every section.
+        numbers = stored(df.select(*[(parse_number(F.col(c)) if c in texts else F.col(c).cast("double")).alias(c) for c in num_cols]))
         sections += [
             ("numeric", prof.profile_numeric(numbers, num_cols, approx=True)),
             ("histogram", prof.profile_histogram(numbers, num_cols)),
@@ -158,8 +166,7 @@ def run_profile_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploratory profile of both raw tables as one long report (one job per action)."""
     wages = raw_layer(read_wages(spark, data_dir))
     skills = raw_layer(read_skills(spark, data_dir))
-    wage_report = profile_table(wages, WAGE_TABLE, ["source_file", "sheet_row"],
-                                numeric=curated_wages(spark, data_dir), measures=WAGE_MEASURES)
+    wage_report = profile_table(wages, WAGE_TABLE, ["source_file", "sheet_row"], measures=WAGE_MEASURES)
     skill_report = profile_table(skills, SKILL_TABLE, ["source_file", "onet_soc_code", "element_id", "scale_id"])
     return wage_report.unionByName(skill_report)
 
