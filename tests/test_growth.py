@@ -33,6 +33,10 @@ def test_layer_exports_are_compressed(spark, sf_small, monkeypatch, scratch_dir)
     assert read.count() == rows
 
 
+def test_layer_tables_are_compressed_with_zstd(spark, sf_small):
+    assert all(name.endswith(".zstd.parquet") for name in refresh.build_raw_skill_layer(spark, sf_small).inputFiles())
+
+
 @pytest.mark.parametrize("job", [
     lambda wages: checks.check_duplicate_keys(wages, ["area"]),
     lambda wages: data_checks.health_scorecard(wages, "w", "occ_code", ["area"], ["a_mean"]),

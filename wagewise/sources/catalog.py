@@ -62,7 +62,8 @@ def write_table(df: DataFrame, qualified_name: str, mode: str = "replace",
     if partition_by:
         # Large partitions are split over tasks and small ones share a task, so files follow the data's size.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.format("parquet").mode(WRITE_MODES[mode])
+    # The large tables are written once and read often; zstd makes them smaller than the default codec does.
+    writer = df.write.format("parquet").option("compression", "zstd").mode(WRITE_MODES[mode])
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if mode != "append":
